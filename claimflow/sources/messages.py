@@ -82,7 +82,7 @@ def to_messages(df: DataFrame, key: Column | None, value_columns: list[str] | No
     """
     cols = value_columns or df.columns
     value = F.to_json(F.struct(*[F.col(c) for c in cols]),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
                        "ignoreNullFields": "false"})
     hdrs = F.array(*[F.struct(F.lit(n).alias("key"), F.encode(v, "UTF-8").alias("value"))
                      for n, v in (headers or [])])
