@@ -63,7 +63,7 @@ def header_value(headers: Column | str, name: str) -> Column:
     """Text of header ``name`` (UTF-8); with a repeated name the last one wins."""
     h = F.col(headers) if isinstance(headers, str) else headers
     matches = F.filter(h, lambda x: x["key"] == F.lit(name))
-    return F.element_at(matches, -1)["value"].cast("string")
+    return F.try_element_at(matches, F.lit(-1))["value"].cast("string")
 
 
 def message_key_text(key: Column | str) -> Column:
