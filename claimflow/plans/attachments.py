@@ -389,3 +389,29 @@ def write_result_archive(outcomes: DataFrame, path: str) -> None:
 def result_archive(spark: SparkSession, root: str) -> DataFrame:
     """Transfer outcomes laid out as archive records (outcome and UTC date of the attempt)."""
     return result_archive_rows(transfer_verification(spark, root))
+
+
+# ------------------------------------------------------------------- filtered reads
+
+DEFAULT_SPECS = (("http_status", "=", 200), ("bytes_downloaded", "<", 1000))
+
+
+def filter_attempts(spark: SparkSession, root: str, specs=DEFAULT_SPECS) -> DataFrame:
+    """Download attempts matching every (column, operator, value) spec; repeats kept."""
+    from claimflow.operators.reads import filter_by_specs
+
+    return filter_by_specs(read_table(spark, root, "transfer_attempts"), list(specs))
+
+
+def read_attempts(spark: SparkSession, root: str,
+                  predicate=None, columns=("created_at", "media_id", "retry_count",
+                                           "attachment_url", "http_status"),
+                  order_by=("created_at", "media_id", "retry_count"), descending: bool = True,
+                  limit: int = 100) -> DataFrame:
+    """Filtered, projected, sorted and limited attempts (a limit of 0 means all rows)."""
+    from claimflow.operators.reads import read_filtered
+
+    if predicate is None:
+        predicate = F.col("status_subtype") == "estimatePackageReceived"
+    return read_filtered(read_table(spark, root, "transfer_attempts"), predicate,
+                         list(columns), list(order_by), descending, limit)
