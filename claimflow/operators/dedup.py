@@ -5,30 +5,39 @@ time-to-live rule of the ingesters: a message is accepted unless an earlier *acc
 with the same key arrived less than ``ttl`` before it. Dropped copies do not extend the window,
 so arrivals at 0, 20, 30 and 54 h keep 0, 30 and 54.
 
-The TTL rule is a chain per key (each accepted arrival decides where the next may start), so it
-cannot be answered by one window. It is evaluated as a short fixed-point loop of aggregations:
-
-1. per key, the first arrival is accepted (``min`` of the arrival order; partial aggregation
-   makes a hot key cost no more than any other);
-2. only keys whose arrivals span at least ``ttl`` need more work; their later arrivals are
-   joined to the key's last accepted time and the next accepted one is again a ``min``.
-
-Each round is a join against one row per key plus a grouped ``min``; the number of rounds is
-the longest chain of accepted copies of one key (a few for redeliveries), not the data size.
-No key's rows are ever gathered into one task or one array.
+The TTL rule is a chain per key (each accepted arrival decides where the next may start), so
+no single window or aggregation answers it. It is evaluated over time buckets of width ``ttl``
+aligned to the epoch, using two facts:
+
+* a key has at most one accepted arrival per bucket (a second one would lie ``ttl`` later);
+* only the accepted arrival of the previous bucket can cover an arrival, so a bucket whose key
+  had no arrivals in the previous bucket accepts its first arrival outright.
+
+Pass one is a grouped ``min`` per (key, bucket), which partial aggregation combines map-side,
+so a key holding a third of all rows costs no more than any other. Only (key, bucket) pairs
+that follow a non-empty bucket of the same key need more work; they are resolved bucket after
+bucket in a few rounds (the longest run of consecutive non-empty buckets of one key), each a
+join of the pending arrivals with one row per active key. Round state is cut from the lineage
+with ``checkpoint()`` into the session's checkpoint folder. No key's rows are gathered into one
+task or one array.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import checkpoint_root
+
 DAY_SECONDS = 86_400
 
+# Largest row count of a per-key state table that is broadcast to a join instead of shuffled.
+# State rows are a key, a bucket number and one arrival (well under 100 bytes each).
+BROADCAST_STATE_ROWS = 1_000_000
+
 
 def dedup_first(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
-    """Keep the first row per ``keys`` in ``order`` (T1). ``order`` must be a total order."""
+    """Keep the first row per ``keys`` in ``order``. ``order`` must be a total order."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -45,44 +54,68 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
               .select(*keys, *[F.col("_first")[c].alias(c) for c in order + rest]))
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _checkpointed(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _maybe_broadcast(state: DataFrame, rows: int) -> DataFrame:
+    """``state`` marked for broadcast when its counted size is within the bound."""
+    return F.broadcast(state) if rows <= BROADCAST_STATE_ROWS else state
+
+
+def _bucket(ts: str, ttl_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(ttl_seconds * 1_000_000)).cast("bigint")
 
 
 def ttl_accepted(df: DataFrame, key: str, ts: str, tiebreak: list[str],
                  ttl_seconds: int = DAY_SECONDS) -> DataFrame:
-    """The accepted arrivals under the TTL rule (T2 ``dedup_ttl``, batch form).
+    """The accepted arrivals under the TTL rule (batch form).
 
     ``df`` holds one row per message with ``key`` (non-NULL), arrival time ``ts`` and the
     ``tiebreak`` columns that complete the arrival order. Returns one row per accepted message:
     ``key, ts, *tiebreak``.
     """
+    return _accepted_in_buckets(df, key, ts, tiebreak, ttl_seconds).drop("_bucket")
+
+
+def _accepted_in_buckets(df: DataFrame, key: str, ts: str, tiebreak: list[str],
+                         ttl_seconds: int) -> DataFrame:
+    """``ttl_accepted`` with the bucket number ``_bucket`` of each accepted arrival."""
     order = [ts, *tiebreak]
-    base = df.select(key, *order)
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
-
-    def earliest(frame: DataFrame) -> DataFrame:
-        return (frame.groupBy(key).agg(F.min(F.struct(*order)).alias("_a"))
-                .select(key, *[F.col("_a")[c].alias(c) for c in order]))
-
-    spans = base.groupBy(key).agg(F.min(F.struct(*order)).alias("_a"), F.max(ts).alias("_last"))
-    first = spans.select(key, *[F.col("_a")[c].alias(c) for c in order])
-    accepted = [first]
-
-    # Keys whose copies span at least one TTL may accept more than one arrival.
-    state = _persist(spans.where(F.col("_last") >= F.col("_a")[ts] + ttl)
-                     .select(key, F.col("_a")[ts].alias("_cur")))
-    pending = _persist(base.join(state, key)
-                       .where(F.col(ts) >= F.col("_cur") + ttl).drop("_cur"))
-    while not pending.isEmpty():
-        nxt = _persist(earliest(pending.join(state, key)
-                                .where(F.col(ts) >= F.col("_cur") + ttl).drop("_cur")))
-        if nxt.isEmpty():
-            break
-        accepted.append(nxt)
-        state = _persist(nxt.select(key, F.col(ts).alias("_cur")))
-        pending = _persist(pending.join(state, key)
-                           .where(F.col(ts) >= F.col("_cur") + ttl).drop("_cur"))
+    base = df.select(key, *order).withColumn("_bucket", _bucket(ts, ttl_seconds))
+
+    # Pass one: earliest arrival per (key, bucket); flag buckets that follow a non-empty one.
+    firsts = _checkpointed(base.groupBy(key, "_bucket")
+                           .agg(F.min(F.struct(*order)).alias("_a")))
+    prev = firsts.select(key, (F.col("_bucket") + 1).alias("_bucket"), F.lit(True).alias("_p"))
+    kb = _checkpointed(firsts.join(prev, [key, "_bucket"], "left")
+                       .select(key, "_bucket", "_a", F.coalesce("_p", F.lit(False)).alias("_cont")))
+    flat = [F.col("_a")[c].alias(c) for c in order]
+    starts = kb.where(~F.col("_cont")).select(key, *flat, "_bucket")
+    cont = kb.where(F.col("_cont")).select(key, "_bucket")
+    accepted = [starts]
+    if not cont.isEmpty():
+        # Arrivals in continuation buckets, resolved bucket by bucket from each run's start.
+        pending = _checkpointed(base.join(cont, [key, "_bucket"], "left_semi"))
+        frontier = _checkpointed(
+            kb.where(~F.col("_cont"))
+            .select(key, (F.col("_bucket") + 1).alias("_bucket"), F.col("_a")[ts].alias("_prev"))
+            .join(cont, [key, "_bucket"], "left_semi"))
+        rows = frontier.count()
+        while rows > 0:
+            cands = (pending.join(_maybe_broadcast(frontier, rows), [key, "_bucket"])
+                     .where(F.col("_prev").isNull() | (F.col(ts) >= F.col("_prev") + ttl)))
+            won = _checkpointed(cands.groupBy(key, "_bucket")
+                                .agg(F.min(F.struct(*order)).alias("_a")))
+            accepted.append(won.select(key, *flat, "_bucket"))
+            frontier = _checkpointed(
+                frontier.join(won, [key, "_bucket"], "left")
+                .select(key, (F.col("_bucket") + 1).alias("_bucket"),
+                        F.col("_a")[ts].alias("_prev"))
+                .join(cont, [key, "_bucket"], "left_semi"))
+            rows = frontier.count()
     out = accepted[0]
     for part in accepted[1:]:
         out = out.unionByName(part)
@@ -94,18 +127,24 @@ def ttl_label(df: DataFrame, key: str, ts: str, tiebreak: list[str],
     """Label every row of ``df`` with its TTL verdict.
 
     Adds ``ttl_accepted`` (boolean) and ``ttl_accepted_ts``: the arrival time of the accepted
-    copy whose window covers the row (the row's own time when it is accepted). Exactly one
-    accepted copy covers each row, so the join yields one row per input row.
+    copy whose window covers the row (the row's own time when it is accepted). That copy is the
+    accepted one of the row's bucket when it comes no later than the row, else the one of the
+    previous bucket; both are found with one equi-join on (key, bucket).
     """
-    acc = ttl_accepted(df, key, ts, tiebreak, ttl_seconds)
-    ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
-    a = acc.select(F.col(key).alias("_k"), F.col(ts).alias("_ats"),
-                   *[F.col(c).alias(f"_a_{c}") for c in tiebreak])
-    joined = df.join(a, (F.col(key) == F.col("_k")) & (F.col("_ats") <= F.col(ts))
-                     & (F.col(ts) < F.col("_ats") + ttl))
-    same = F.col("_ats") == F.col(ts)
-    for c in tiebreak:
-        same = same & (F.col(f"_a_{c}") == F.col(c))
-    return (joined.withColumn("ttl_accepted", same)
-            .withColumnRenamed("_ats", "ttl_accepted_ts")
-            .drop("_k", *[f"_a_{c}" for c in tiebreak]))
+    order = [ts, *tiebreak]
+    acc = _checkpointed(_accepted_in_buckets(df, key, ts, tiebreak, ttl_seconds)
+                        .select(key, "_bucket", F.struct(*order).alias("_acc")))
+    same = acc.withColumnRenamed("_acc", "_same")
+    before = acc.select(key, (F.col("_bucket") + 1).alias("_bucket"),
+                        F.col("_acc").alias("_before"))
+    pairs = _checkpointed(same.join(before, [key, "_bucket"], "full_outer"))
+    rows = pairs.count()
+    own = F.struct(*[F.col(c) for c in order])
+    labelled = (df.withColumn("_bucket", _bucket(ts, ttl_seconds))
+                .join(_maybe_broadcast(pairs, rows), [key, "_bucket"], "left"))
+    cover = F.when(F.col("_same").isNotNull() & (F.col("_same") <= own), F.col("_same")) \
+        .otherwise(F.col("_before"))
+    return (labelled.withColumn("_cover", cover)
+            .withColumn("ttl_accepted", F.coalesce(F.col("_cover") == own, F.lit(False)))
+            .withColumn("ttl_accepted_ts", F.col("_cover")[ts])
+            .drop("_bucket", "_same", "_before", "_cover"))
