@@ -18,7 +18,7 @@ so a key holding a third of all rows costs no more than any other. Only (key, bu
 that follow a non-empty bucket of the same key need more work; they are resolved bucket after
 bucket in a few rounds (the longest run of consecutive non-empty buckets of one key), each a
 join of the pending arrivals with one row per active key. Round state is cut from the lineage
-with ``checkpoint()`` into the session's checkpoint folder. No key's rows are gathered into one
+by writing it as a table under the session's checkpoint folder. No key's rows are gathered into one
 task or one array.
 """
 
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.session import checkpoint_root
+from claimflow.operators.materialize import materialize
 
 DAY_SECONDS = 86_400
 
@@ -55,8 +55,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "dedup-state")
 
 
 def _maybe_broadcast(state: DataFrame, rows: int) -> DataFrame:
@@ -86,35 +85,38 @@ def _accepted_in_buckets(df: DataFrame, key: str, ts: str, tiebreak: list[str],
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
     base = df.select(key, *order).withColumn("_bucket", _bucket(ts, ttl_seconds))
 
-    # Pass one: earliest arrival per (key, bucket); flag buckets that follow a non-empty one.
-    firsts = _checkpointed(base.groupBy(key, "_bucket")
-                           .agg(F.min(F.struct(*order)).alias("_a")))
-    prev = firsts.select(key, (F.col("_bucket") + 1).alias("_bucket"), F.lit(True).alias("_p"))
-    kb = _checkpointed(firsts.join(prev, [key, "_bucket"], "left")
-                       .select(key, "_bucket", "_a", F.coalesce("_p", F.lit(False)).alias("_cont")))
+    # Pass one: earliest arrival per (key, bucket), and whether the key's previous bucket is
+    # non-empty. The window runs over the (key, bucket) table, which holds at most one row per
+    # bucket of a key, so even the hottest key adds only a few rows to one task.
+    firsts = base.groupBy(key, "_bucket").agg(F.min(F.struct(*order)).alias("_a"))
+    w = Window.partitionBy(key).orderBy("_bucket")
+    kb = _checkpointed(firsts.withColumn(
+        "_cont", F.coalesce(F.lag("_bucket").over(w) == F.col("_bucket") - 1, F.lit(False))))
     flat = [F.col("_a")[c].alias(c) for c in order]
-    starts = kb.where(~F.col("_cont")).select(key, *flat, "_bucket")
+    accepted = [kb.where(~F.col("_cont")).select(key, *flat, "_bucket")]
     cont = kb.where(F.col("_cont")).select(key, "_bucket")
-    accepted = [starts]
-    if not cont.isEmpty():
+
+    def step_from(resolved: DataFrame) -> DataFrame:
+        """Next buckets to resolve: (key, bucket + 1, accepted time or NULL) for the keys whose
+        following bucket is a continuation."""
+        return (resolved.select(key, (F.col("_bucket") + 1).alias("_bucket"),
+                                F.col("_a")[ts].alias("_prev"))
+                .join(cont, [key, "_bucket"], "left_semi"))
+
+    frontier = step_from(kb.where(~F.col("_cont")))
+    rows = frontier.count()
+    if rows:
         # Arrivals in continuation buckets, resolved bucket by bucket from each run's start.
         pending = _checkpointed(base.join(cont, [key, "_bucket"], "left_semi"))
-        frontier = _checkpointed(
-            kb.where(~F.col("_cont"))
-            .select(key, (F.col("_bucket") + 1).alias("_bucket"), F.col("_a")[ts].alias("_prev"))
-            .join(cont, [key, "_bucket"], "left_semi"))
-        rows = frontier.count()
-        while rows > 0:
+        while rows:
             cands = (pending.join(_maybe_broadcast(frontier, rows), [key, "_bucket"])
                      .where(F.col("_prev").isNull() | (F.col(ts) >= F.col("_prev") + ttl)))
-            won = _checkpointed(cands.groupBy(key, "_bucket")
-                                .agg(F.min(F.struct(*order)).alias("_a")))
-            accepted.append(won.select(key, *flat, "_bucket"))
-            frontier = _checkpointed(
-                frontier.join(won, [key, "_bucket"], "left")
-                .select(key, (F.col("_bucket") + 1).alias("_bucket"),
-                        F.col("_a")[ts].alias("_prev"))
-                .join(cont, [key, "_bucket"], "left_semi"))
+            won = cands.groupBy(key, "_bucket").agg(F.min(F.struct(*order)).alias("_a"))
+            resolved = _checkpointed(frontier.join(won, [key, "_bucket"], "left")
+                                     .select(key, "_bucket", "_a"))
+            accepted.append(resolved.where(F.col("_a").isNotNull())
+                            .select(key, *flat, "_bucket"))
+            frontier = step_from(resolved)
             rows = frontier.count()
     out = accepted[0]
     for part in accepted[1:]:
@@ -132,8 +134,8 @@ def ttl_label(df: DataFrame, key: str, ts: str, tiebreak: list[str],
     previous bucket; both are found with one equi-join on (key, bucket).
     """
     order = [ts, *tiebreak]
-    acc = _checkpointed(_accepted_in_buckets(df, key, ts, tiebreak, ttl_seconds)
-                        .select(key, "_bucket", F.struct(*order).alias("_acc")))
+    acc = (_accepted_in_buckets(df, key, ts, tiebreak, ttl_seconds)
+           .select(key, "_bucket", F.struct(*order).alias("_acc")))
     same = acc.withColumnRenamed("_acc", "_same")
     before = acc.select(key, (F.col("_bucket") + 1).alias("_bucket"),
                         F.col("_acc").alias("_before"))

@@ -396,11 +396,18 @@ def result_archive(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_SPECS = (("http_status", "=", 200), ("bytes_downloaded", "<", 1000))
 
 
-def filter_attempts(spark: SparkSession, root: str, specs=DEFAULT_SPECS) -> DataFrame:
+# Columns of the attempt report the spec filter returns.
+FILTER_REPORT_COLUMNS = ("trace_id", "media_id", "http_status", "bytes_downloaded", "retry_count",
+                         "created_at")
+
+
+def filter_attempts(spark: SparkSession, root: str, specs=DEFAULT_SPECS,
+                    columns=FILTER_REPORT_COLUMNS) -> DataFrame:
     """Download attempts matching every (column, operator, value) spec; repeats kept."""
     from claimflow.operators.reads import filter_by_specs
 
-    return filter_by_specs(read_table(spark, root, "transfer_attempts"), list(specs))
+    return filter_by_specs(read_table(spark, root, "transfer_attempts"), list(specs)).select(
+        *columns)
 
 
 def read_attempts(spark: SparkSession, root: str,
