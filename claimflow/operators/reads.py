@@ -1,4 +1,4 @@
-"""Incremental and filtered reads of a table (S4, S5, P6, O1, A2).
+"""Incremental and filtered reads of a table.
 
 All of these are declarative ``where`` / ``select`` / ``orderBy`` / ``limit`` plans: Catalyst
 pushes the predicates into the Parquet scan, prunes columns, and turns sort + limit into a
@@ -36,7 +36,7 @@ def spec_predicate(column: str, op: str, value) -> Column:
 
 
 def filter_by_specs(df: DataFrame, specs: list[tuple[str, str, object]]) -> DataFrame:
-    """AND of the specs (P6)."""
+    """AND of the specs."""
     cond = F.lit(True)
     for column, op, value in specs:
         cond = cond & spec_predicate(column, op, value)
@@ -46,7 +46,7 @@ def filter_by_specs(df: DataFrame, specs: list[tuple[str, str, object]]) -> Data
 def read_filtered(df: DataFrame, predicate: Column | None = None,
                   columns: list[str] | None = None, order_by: list[str] | None = None,
                   descending: bool = False, limit: int = 0) -> DataFrame:
-    """Filter, sort, project and limit (O1); a limit of 0 means all rows."""
+    """Filter, sort, project and limit; a limit of 0 means all rows."""
     if predicate is not None:
         df = df.where(predicate)
     if order_by:
@@ -60,7 +60,7 @@ def read_filtered(df: DataFrame, predicate: Column | None = None,
 
 def after_watermark(df: DataFrame, ts: str, watermark, order_by: list[str],
                     limit: int = 0) -> DataFrame:
-    """Rows strictly after ``watermark`` in ``ts``, oldest first (S4). NULL times never match."""
+    """Rows strictly after ``watermark`` in ``ts``, oldest first. NULL times never match."""
     out = df.where(F.col(ts) > F.lit(watermark).cast("timestamp"))
     out = out.orderBy(*[F.col(c).asc() for c in order_by])
     return out.limit(limit) if limit and limit > 0 else out
@@ -70,7 +70,7 @@ def by_subtypes(df: DataFrame, subtypes: list[str], watermark, as_of,
                 require_attachments: bool = False, order_by: list[str] | None = None,
                 limit: int = 0, ts: str = "ingested_at", date_col: str = "event_date",
                 subtype_col: str = "status_subtype") -> DataFrame:
-    """Incremental read by subtype (S5).
+    """Incremental read by subtype.
 
     The date bound derived from the timestamp bound (``event_date`` from the watermark's date
     to ``as_of``'s date) lets the reader prune date partitions before the row filter runs.
@@ -87,5 +87,5 @@ def by_subtypes(df: DataFrame, subtypes: list[str], watermark, as_of,
 
 
 def high_watermark(df: DataFrame, ts: str) -> DataFrame:
-    """Maximum of ``ts``; NULL when empty (A2). One row."""
+    """Maximum of ``ts``; NULL when empty. One row."""
     return df.agg(F.max(ts).alias("high_watermark"))

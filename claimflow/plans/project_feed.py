@@ -78,7 +78,7 @@ def _pick(v: Column, j: Column, snake: str, camel: str) -> Column:
 
 
 def parse_project_messages(messages: DataFrame) -> DataFrame:
-    """Decode, validate and fingerprint project messages (P2 + F1).
+    """Decode, validate and fingerprint project messages.
 
     One row per distinct log position with the event fields, ``trace_id`` and
     ``reject_reason`` (``invalid_json``, ``missing_type`` or ``missing_project_id``).
@@ -136,7 +136,7 @@ EVENT_COLUMNS = ["partition", "offset", "trace_id", "event_type", "project_id",
 
 
 def event_log(accepted: DataFrame, as_of) -> DataFrame:
-    """The ten-column audit log of accepted events (P5)."""
+    """The ten-column audit log of accepted events."""
     return (accepted.where(F.col("trace_id").isNotNull() & F.col("event_type").isNotNull())
             .select("trace_id", "event_type", "project_id", "media_id", "task_assignment_id",
                     "video_collaboration_id", "master_file_name", "ingested_at",
@@ -145,7 +145,7 @@ def event_log(accepted: DataFrame, as_of) -> DataFrame:
 
 
 def patches(accepted: DataFrame) -> DataFrame:
-    """Sparse project updates from policyholder, linking and file-name events (P18)."""
+    """Sparse project updates from policyholder, linking and file-name events."""
     et = F.col("event_type")
     df = accepted.where(et.isin("POLICYHOLDER_INVITED", "POLICYHOLDER_JOINED",
                                 "PROJECT_AUTO_XA_LINKING_UNSUCCESSFUL", "PROJECT_MFN_ADDED"))
@@ -196,7 +196,7 @@ def event_dispatch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unseen_projects(spark: SparkSession, root: str) -> DataFrame:
-    """Project ids named by accepted events with no successful project document (J1)."""
+    """Project ids named by accepted events with no successful project document."""
     from claimflow.sources.tables import read_table
 
     ev = accepted_project_events(spark, root).select(strip("project_id").alias("project_id"))
@@ -209,7 +209,7 @@ def unseen_projects(spark: SparkSession, root: str) -> DataFrame:
 
 def known_project_keys(spark: SparkSession, root: str,
                        previous: DataFrame | None = None) -> DataFrame:
-    """Known project ids: successful documents united with a previous set (U2)."""
+    """Known project ids: successful documents united with a previous set."""
     from claimflow.sources.tables import read_table
 
     docs = (read_table(spark, root, "project_docs", ["project_id", "http_status"])
@@ -223,7 +223,7 @@ def known_project_keys(spark: SparkSession, root: str,
 
 def read_after_watermark(spark: SparkSession, root: str, watermark="2024-03-20 00:00:00",
                          limit: int = 0, as_of="2024-04-01 00:00:00") -> DataFrame:
-    """Event-log rows strictly after a cursor, oldest first, optionally limited (S4)."""
+    """Event-log rows strictly after a cursor, oldest first, optionally limited."""
     from claimflow.operators.reads import after_watermark
 
     log = event_log(accepted_project_events(spark, root), as_of)

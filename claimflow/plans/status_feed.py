@@ -57,7 +57,7 @@ def _is_json_object(text, parsed):
 
 
 def parse_status_messages(messages: DataFrame) -> DataFrame:
-    """Decode and validate status messages (P1). One row per distinct log position.
+    """Decode and validate status messages. One row per distinct log position.
 
     Adds ``trace_id``, ``event_type``, ``event_subtype``, ``version``, ``utc_date_time``,
     ``data_json``, ``value_text`` and ``reject_reason`` (NULL for a valid event). The value must
@@ -132,7 +132,7 @@ EVENT_TABLE_COLUMNS = [
 
 
 def flatten_status_events(accepted: DataFrame) -> DataFrame:
-    """The 28-column status event table (P4) from accepted events.
+    """The 28-column status event table from accepted events.
 
     Only events with a non-empty ``assignmentId`` are written; an unparseable ``utcDateTime``
     drops the row (see ``event_table_rejects``). Payload values are kept as text, untrimmed.
@@ -182,7 +182,7 @@ def event_table_rejects(accepted: DataFrame) -> DataFrame:
 
 
 def status_change_records(accepted: DataFrame) -> DataFrame:
-    """Status-change events (type containing ``.xn.status.``) as flat records (P20)."""
+    """Status-change events (type containing ``.xn.status.``) as flat records."""
     df = with_data(accepted).where(F.col("event_type").contains(".xn.status."))
     d = F.col("d")
     orig = d["originalAssignmentId"]
@@ -204,7 +204,7 @@ def status_change_records(accepted: DataFrame) -> DataFrame:
 
 
 def assignment_notes(accepted: DataFrame) -> DataFrame:
-    """Note-added events as note records (P21)."""
+    """Note-added events as note records."""
     df = with_data(accepted).where(F.col("event_subtype") == "assignmentNoteAdded")
     d = F.col("d")
     return df.select(
@@ -218,7 +218,7 @@ def assignment_notes(accepted: DataFrame) -> DataFrame:
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
-    """Rejected messages wrapped for a dead-letter table (T4)."""
+    """Rejected messages wrapped for a dead-letter table."""
     key_text = F.col("key").cast("string")
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset",
@@ -259,7 +259,7 @@ def assignment_note_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_first_in_batch(spark: SparkSession, root: str) -> DataFrame:
-    """First occurrence of each trace id within each UTC arrival day (T1 per batch)."""
+    """First occurrence of each trace id within each UTC arrival day."""
     from claimflow.operators.dedup import first_per_key
 
     ev = (valid_status_events(status_messages(spark, root))
@@ -301,7 +301,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def seen_key_ledger(spark: SparkSession, root: str, ttl_seconds: int = DAY_SECONDS,
                     ledger: DataFrame | None = None) -> DataFrame:
-    """Verdict per parsed message against a seen-key ledger with a TTL (T3).
+    """Verdict per parsed message against a seen-key ledger with a TTL.
 
     A message is ``new`` when no live ledger entry (age below ``ttl``) holds its trace id; the
     ledger then stores its arrival. This is the TTL rule, so the ``new`` set equals the accepted

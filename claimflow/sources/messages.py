@@ -32,7 +32,7 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def read_messages(spark: SparkSession, root: str, name: str, start: str | None = None,
                   start_time=None) -> DataFrame:
-    """Batch read of a message log (S1 ``read_messages``).
+    """Batch read of a message log.
 
     ``start`` is ``"earliest"`` (default), ``"latest"`` (nothing already stored) or a timestamp
     given as ``start_time``: messages whose arrival time is at or after it are read.
@@ -75,7 +75,7 @@ def message_key_text(key: Column | str) -> Column:
 def to_messages(df: DataFrame, key: Column | None, value_columns: list[str] | None = None,
                 headers: list[tuple[str, Column]] | None = None,
                 topic: str | None = None) -> DataFrame:
-    """Rows as keyed JSON messages (S2 ``write_messages``).
+    """Rows as keyed JSON messages.
 
     ``value`` is a JSON object of ``value_columns`` (all columns by default) with times as
     ISO UTC text; ``key`` is UTF-8 bytes; ``headers`` are (name, text column) pairs.

@@ -31,7 +31,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Scan a table, optionally projected to ``columns`` (S3 ``scan_table``)."""
+    """Scan a table, optionally projected to ``columns``."""
     prepare(spark)
     df = spark.read.parquet(table_path(root, name))
     if columns:
