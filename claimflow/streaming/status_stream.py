@@ -75,6 +75,37 @@ def _read_batches(spark: SparkSession, root: str, table: str, before: int | None
     return df
 
 
+def accept_against_ledger(valid: DataFrame, out: str, batch_id: int,
+                          ttl_seconds: int = DAY_SECONDS) -> DataFrame:
+    """The TTL-accepted messages of one micro-batch, given the ledger of earlier batches.
+
+    ``valid`` holds the batch's valid messages with ``trace_id`` and the arrival order. The
+    ledger rows of earlier batches that can still cover this batch (accepted within ``ttl``
+    before its first arrival, for keys it contains) join the TTL evaluation; the batch's own
+    accepted keys are written as ledger batch ``batch_id`` and the accepted messages returned.
+    """
+    spark = valid.sparkSession
+    arrivals = valid.select("trace_id", *ARRIVAL_ORDER)
+    first = arrivals.agg(F.min("timestamp")).first()[0]
+    if first is None:
+        accepted_keys = arrivals.limit(0)
+    else:
+        known = _read_batches(spark, out, "ledger", before=batch_id)
+        combined = arrivals
+        if known is not None:
+            horizon = F.timestamp_add("SECOND", F.lit(-ttl_seconds), F.lit(first))
+            live = (known.where(F.col("timestamp") >= horizon)
+                    .select("trace_id", *ARRIVAL_ORDER)
+                    .join(arrivals.select("trace_id").distinct(), "trace_id", "left_semi"))
+            combined = arrivals.unionByName(live)
+        accepted_keys = ttl_accepted(combined, "trace_id", "timestamp", ["partition", "offset"],
+                                     ttl_seconds).join(arrivals, ["trace_id", *ARRIVAL_ORDER],
+                                                       "left_semi")
+    accepted_keys.write.mode("overwrite").parquet(_batch_path(out, "ledger", batch_id))
+    return valid.join(spark.read.parquet(_batch_path(out, "ledger", batch_id)),
+                      ["trace_id", *ARRIVAL_ORDER], "left_semi")
+
+
 class StatusTables:
     """Processing of one status-log micro-batch into the tables under ``out``."""
 
@@ -83,35 +114,12 @@ class StatusTables:
         self.ttl_seconds = ttl_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_status_messages(batch).persist()
         try:
             dead_letters(parsed).write.mode("overwrite").parquet(
                 _batch_path(self.out, "dead_letters", batch_id))
             valid = parsed.where(F.col("reject_reason").isNull())
-            arrivals = valid.select("trace_id", *ARRIVAL_ORDER)
-            first = arrivals.agg(F.min("timestamp")).first()[0]
-            if first is None:
-                accepted_keys = arrivals.limit(0)
-            else:
-                known = _read_batches(spark, self.out, "ledger", before=batch_id)
-                combined = arrivals
-                if known is not None:
-                    horizon = F.timestamp_add("SECOND", F.lit(-self.ttl_seconds),
-                                              F.lit(first))
-                    live = (known.where(F.col("timestamp") >= horizon)
-                            .select("trace_id", *ARRIVAL_ORDER)
-                            .join(arrivals.select("trace_id").distinct(), "trace_id",
-                                  "left_semi"))
-                    combined = arrivals.unionByName(live)
-                accepted_keys = ttl_accepted(combined, "trace_id", "timestamp",
-                                             ["partition", "offset"], self.ttl_seconds).join(
-                    arrivals, ["trace_id", *ARRIVAL_ORDER], "left_semi")
-            accepted_keys.write.mode("overwrite").parquet(
-                _batch_path(self.out, "ledger", batch_id))
-            accepted = valid.join(
-                spark.read.parquet(_batch_path(self.out, "ledger", batch_id)),
-                ["trace_id", *ARRIVAL_ORDER], "left_semi")
+            accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
             flatten_status_events(accepted).write.mode("overwrite").parquet(
                 _batch_path(self.out, "events", batch_id))
         finally:

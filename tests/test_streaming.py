@@ -58,3 +58,17 @@ def test_attempt_stream_equals_batch(spark, small_root, scratch):
                  attachments.status_attachment_inventory(spark, small_root))
     assert _same(S.failed_table(spark, out),
                  attachments.failed_attachment_table(spark, small_root))
+
+
+def test_project_stream_equals_batch_job(spark, odd_root, scratch):
+    from claimflow.plans.project_job import ENTITY_TABLES, ProjectJob
+    from claimflow.streaming import project_stream as P
+
+    counts = {r["table"]: r["rows"] for r in P.project_enrichment_stream(
+        spark, odd_root, batches=3, work_dir=scratch).collect()}
+    batch = ProjectJob(spark, odd_root).entity_rows()
+    for table in ENTITY_TABLES:
+        streamed = P.entity_table(spark, f"{scratch}/tables", table)
+        assert counts[table] == batch[table].count()
+        if streamed is not None:
+            assert _same(streamed.select(*batch[table].columns), batch[table])
