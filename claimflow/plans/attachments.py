@@ -400,6 +400,15 @@ DEFAULT_SPECS = (("http_status", "=", 200), ("bytes_downloaded", "<", 1000))
 FILTER_REPORT_COLUMNS = ("trace_id", "media_id", "http_status", "bytes_downloaded", "retry_count",
                          "created_at")
 
+# Reference SQL (DuckDB) of the spec filter with its default specs: numeric comparisons read
+# the column leniently, with NULL and non-numbers counting as 0.
+FILTER_BY_SPECS_SQL = """
+SELECT trace_id, media_id, http_status, bytes_downloaded, retry_count, created_at
+FROM transfer_attempts
+WHERE coalesce(try_cast(CAST(http_status AS VARCHAR) AS DOUBLE), 0) = 200
+  AND coalesce(try_cast(CAST(bytes_downloaded AS VARCHAR) AS DOUBLE), 0) < 1000
+"""
+
 
 def filter_attempts(spark: SparkSession, root: str, specs=DEFAULT_SPECS,
                     columns=FILTER_REPORT_COLUMNS) -> DataFrame:

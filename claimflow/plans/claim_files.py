@@ -72,6 +72,18 @@ def path_segment(path, i: int):
     return F.when(F.size(parts) >= i, F.get(parts, i - 1))
 
 
+# Reference SQL (DuckDB) of the whole-folder, recursive file scan.
+CLAIM_FILE_SCAN_SQL = """
+SELECT path,
+       list_extract(string_split(path, '/'), 1) AS subtype,
+       list_extract(string_split(path, '/'), 2) AS assignment_id,
+       list_extract(string_split(path, '/'), 3) AS trace_id,
+       list_extract(string_split(path, '/'), -1) AS file_name,
+       size, modified_at
+FROM claim_files
+"""
+
+
 # ------------------------------------------------------------------------- file scan
 
 

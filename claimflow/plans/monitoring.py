@@ -19,6 +19,49 @@ from claimflow.sources.tables import read_table
 
 STATUS_TOPIC = "status-events"
 
+# Reference SQL (DuckDB, tables as views under their names) for the lag and partition jobs;
+# the tests compare the jobs with it.
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+    SELECT * FROM lag_snapshots
+    QUALIFY row_number() OVER (PARTITION BY topic, consumer_group, "partition"
+                               ORDER BY captured_at DESC) = 1
+), lagged AS (
+    SELECT topic, consumer_group, "partition", captured_at, head_offset, checkpoint_offset,
+           CASE WHEN head_offset IS NULL THEN 0
+                WHEN checkpoint_offset IS NULL THEN NULL
+                ELSE greatest(0, head_offset - checkpoint_offset) END AS lag
+    FROM latest
+)
+SELECT *, CASE WHEN count(*) FILTER (WHERE lag IS NULL) OVER w = 0
+               THEN sum(lag) OVER w END AS group_total_lag
+FROM lagged
+WINDOW w AS (PARTITION BY topic, consumer_group)
+"""
+
+LAG_ROLLUP_SQL = """
+WITH lagged AS (""" + CONSUMER_LAG_SQL + """)
+SELECT CASE grouping(consumer_group, topic, "partition")
+            WHEN 0 THEN 'partition' WHEN 1 THEN 'topic' WHEN 3 THEN 'group' ELSE 'all' END
+           AS level,
+       consumer_group, topic, "partition", sum(lag) AS total_lag,
+       count(*) FILTER (WHERE lag IS NULL) AS null_partitions
+FROM lagged
+GROUP BY ROLLUP (consumer_group, topic, "partition")
+"""
+
+PARTITION_SUMMARY_SQL = """
+WITH m AS (
+    SELECT topic, "partition", "offset", "timestamp" FROM status_messages
+    UNION ALL
+    SELECT topic, "partition", "offset", "timestamp" FROM project_messages
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS messages, arg_max("timestamp", "offset") AS last_arrival
+FROM m
+GROUP BY topic, "partition"
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

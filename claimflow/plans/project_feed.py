@@ -17,10 +17,18 @@ from pyspark.sql import types as T
 
 from claimflow.functions.text import iso_utc_text, parse_instant, strip
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
+from claimflow.operators.materialize import materialize
 from claimflow.sources.messages import distinct_messages, read_messages
 
 PROJECT_LOG = "project_messages"
 
+# Reference SQL (DuckDB) of the known project keys with an empty previous set.
+KNOWN_PROJECT_KEYS_SQL = """
+SELECT DISTINCT CAST(project_id AS VARCHAR) AS project_id
+FROM project_docs
+WHERE http_status = 200 AND project_id IS NOT NULL
+"""
+
 # (output name, snake_case field, camelCase field)
 FIELDS = [
     ("event_type", "event_type", "eventType"),
@@ -124,7 +132,8 @@ def parse_project_messages(messages: DataFrame) -> DataFrame:
 
 def ingest_project(messages: DataFrame, ttl_seconds: int = DAY_SECONDS) -> DataFrame:
     """Accepted project events: valid, fingerprinted, TTL-deduplicated on ``trace_id``."""
-    events = parse_project_messages(messages).where(F.col("reject_reason").isNull())
+    events = materialize(parse_project_messages(messages).where(
+        F.col("reject_reason").isNull()).drop("value"), "project-events")
     acc = ttl_accepted(events, "trace_id", "timestamp", ["partition", "offset"], ttl_seconds)
     return events.join(acc.select("trace_id", "timestamp", "partition", "offset"),
                        ["trace_id", "timestamp", "partition", "offset"], "left_semi")

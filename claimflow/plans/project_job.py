@@ -11,6 +11,7 @@ tables, which are upserted on their keys.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,21 +204,45 @@ class ProjectJob:
 
     def __init__(self, spark: SparkSession, root: str, events: DataFrame | None = None):
         self.spark = spark
-        events = events if events is not None else accepted_project_events(spark, root)
-        self.events = materialize(events, "project-events")
+        self.root = root
+        self._events = events
         self.docs = {kind: _load(spark, root, table, key)
                      for kind, (table, key) in DOCUMENTS.items()}
-        self.dispatched = dispatch(self.events)
-        self.requests = lookup_requests(self.dispatched)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """Accepted events, written once: every later stage starts from them."""
+        events = self._events
+        if events is None:
+            events = accepted_project_events(self.spark, self.root)
+        return materialize(events, "project-events")
+
+    @cached_property
+    def dispatched(self) -> DataFrame:
+        return dispatch(self.events)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return lookup_requests(self.dispatched)
+
+    @cached_property
+    def answered(self) -> DataFrame:
         responses = None
         for kind, (_, key) in DOCUMENTS.items():
             part = self.docs[kind].select(F.lit(kind).alias("kind"),
                                           F.col(key).cast("bigint").alias("key"),
                                           "fetched_at", "http_status", "body")
             responses = part if responses is None else responses.unionByName(part)
-        self.answered = answer_lookups(self.requests, responses)
-        self.media_items = media_items(self.docs["media"])
-        self.outcomes = materialize(
+        return answer_lookups(self.requests, responses)
+
+    @cached_property
+    def media_items(self) -> DataFrame:
+        return media_items(self.docs["media"])
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Per-event outcomes, written once (one narrow row per event)."""
+        return materialize(
             event_outcomes(self.dispatched, self.answered.drop("body"), self.media_items),
             "event-outcomes")
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from claimflow.functions.text import clean_text, parse_instant, strip
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted, ttl_label
+from claimflow.operators.materialize import materialize
 from claimflow.sources.messages import ARRIVAL_ORDER, distinct_messages, read_messages
 
 STATUS_LOG = "status_messages"
@@ -93,7 +94,9 @@ def valid_status_events(messages: DataFrame) -> DataFrame:
 
 def ingest_status(messages: DataFrame, ttl_seconds: int = DAY_SECONDS) -> DataFrame:
     """Accepted status events: valid messages that survive the TTL dedup on ``trace_id``."""
-    events = valid_status_events(messages)
+    # Parsed once and written, so the dedup passes and the final selection read columns
+    # instead of parsing the log again.
+    events = materialize(valid_status_events(messages).drop("value"), "status-events")
     acc = ttl_accepted(events, "trace_id", "timestamp", ["partition", "offset"], ttl_seconds)
     return events.join(acc.select("trace_id", "timestamp", "partition", "offset"),
                        ["trace_id", "timestamp", "partition", "offset"], "left_semi")
