@@ -409,6 +409,26 @@ WHERE coalesce(try_cast(CAST(http_status AS VARCHAR) AS DOUBLE), 0) = 200
   AND coalesce(try_cast(CAST(bytes_downloaded AS VARCHAR) AS DOUBLE), 0) < 1000
 """
 
+HTTP_FAILURE_CLASSES_SQL = """
+WITH codes AS (
+    SELECT http_status FROM transfer_attempts UNION SELECT http_status FROM project_docs
+    UNION SELECT http_status FROM task_docs UNION SELECT http_status FROM media_docs
+    UNION SELECT http_status FROM video_docs
+)
+SELECT CAST(http_status AS INTEGER) AS http_status,
+       CASE WHEN http_status IN (302, 401) THEN 'auth'
+            WHEN http_status = 429 THEN 'transient'
+            WHEN http_status BETWEEN 400 AND 499 THEN 'permanent'
+            WHEN http_status >= 500 THEN 'transient'
+            ELSE 'unknown' END AS general_category,
+       CASE WHEN http_status = 401 THEN 'auth'
+            WHEN http_status = 429 THEN 'transient'
+            WHEN http_status BETWEEN 400 AND 499 THEN 'permanent'
+            ELSE 'transient' END AS lookup_category,
+       http_status = 429 OR http_status NOT BETWEEN 400 AND 499 AS lookup_retryable
+FROM codes WHERE http_status IS NOT NULL
+"""
+
 
 def filter_attempts(spark: SparkSession, root: str, specs=DEFAULT_SPECS,
                     columns=FILTER_REPORT_COLUMNS) -> DataFrame:

@@ -83,6 +83,21 @@ SELECT path,
 FROM claim_files
 """
 
+ROUGH_DRAFT_EXTRACT_SQL = """
+WITH f AS (
+    SELECT *, list_extract(string_split(path, '/'), -1) AS name FROM claim_files
+)
+SELECT path,
+       coalesce(nullif(regexp_extract(name, '^([^_]+)_([0-9]+)__?GENERIC_ROUGHDRAFT\\.xml$', 1), ''),
+                regexp_extract(name, '^([^_]+)__GENERIC_ROUGHDRAFT\\.xml$', 1)) AS assignment_id,
+       coalesce(nullif(regexp_extract(name, '^([^_]+)_([0-9]+)__?GENERIC_ROUGHDRAFT\\.xml$', 2), ''),
+                '0') AS version,
+       content, size, modified_at
+FROM f
+WHERE regexp_matches(name, '^[^_]+_[0-9]+__?GENERIC_ROUGHDRAFT\\.xml$')
+   OR regexp_matches(name, '^[^_]+__GENERIC_ROUGHDRAFT\\.xml$')
+"""
+
 
 # ------------------------------------------------------------------------- file scan
 

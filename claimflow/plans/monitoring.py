@@ -62,6 +62,51 @@ FROM m
 GROUP BY topic, "partition"
 """
 
+LAG_TRENDS_SQL = """
+WITH snaps AS (SELECT DISTINCT * FROM lag_snapshots),
+per_time AS (
+    SELECT topic, consumer_group, captured_at,
+           CASE WHEN count(*) FILTER (WHERE head_offset IS NOT NULL
+                                      AND checkpoint_offset IS NULL) = 0
+                THEN sum(CASE WHEN head_offset IS NULL THEN 0
+                              ELSE greatest(0, head_offset - checkpoint_offset) END)
+           END AS total_lag
+    FROM snaps GROUP BY topic, consumer_group, captured_at
+)
+SELECT topic, consumer_group,
+       CAST(row_number() OVER (PARTITION BY topic, consumer_group ORDER BY captured_at DESC)
+            AS INTEGER) AS rank,
+       captured_at, total_lag
+FROM per_time
+QUALIFY rank <= 30
+"""
+
+# Restart offsets for the status topic and the ingester group without a rewind time: the head.
+OFFSETS_AT_TIME_SQL = """
+WITH heads AS (
+    SELECT "partition", max("offset") + 1 AS new_offset
+    FROM status_messages WHERE topic = 'status-events' GROUP BY "partition"
+), ckpt AS (
+    SELECT "partition", checkpoint_offset AS old_offset FROM lag_snapshots
+    WHERE topic = 'status-events' AND consumer_group = 'ingester'
+    QUALIFY row_number() OVER (PARTITION BY "partition" ORDER BY captured_at DESC) = 1
+)
+SELECT h."partition", c.old_offset, h.new_offset, CAST(NULL AS TIMESTAMP) AS new_offset_time
+FROM heads h LEFT JOIN ckpt c USING ("partition")
+"""
+
+# The ten highest offsets of each partition.
+SAMPLE_PARTITIONS_SQL = """
+WITH m AS (
+    SELECT * FROM status_messages
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+)
+SELECT "partition", "offset", "timestamp", decode(key) AS key,
+       decode(value) AS value
+FROM m
+QUALIFY row_number() OVER (PARTITION BY "partition" ORDER BY "offset" DESC) <= 10
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

@@ -18,6 +18,11 @@ CASES = [
     (claim_files.claim_file_scan, claim_files.CLAIM_FILE_SCAN_SQL),
     (project_feed.known_project_keys, project_feed.KNOWN_PROJECT_KEYS_SQL),
     (attachments.filter_attempts, attachments.FILTER_BY_SPECS_SQL),
+    (monitoring.lag_trends, monitoring.LAG_TRENDS_SQL),
+    (monitoring.offsets_at_time, monitoring.OFFSETS_AT_TIME_SQL),
+    (monitoring.sample_partitions, monitoring.SAMPLE_PARTITIONS_SQL),
+    (claim_files.rough_draft_extract, claim_files.ROUGH_DRAFT_EXTRACT_SQL),
+    (attachments.http_failure_classes, attachments.HTTP_FAILURE_CLASSES_SQL),
 ]
 
 
