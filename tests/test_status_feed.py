@@ -88,3 +88,19 @@ def test_hourly_distribution_matches_event_table(spark, small_root):
     hourly = audit.hourly_distribution(spark, small_root)
     assert hourly.agg(F.sum("rows")).collect()[0][0] <= events.count()
     assert hourly.where(F.col("distinct_trace_ids") > F.col("rows")).count() == 0
+
+
+def test_ingest_matches_brute_force_on_stored_log(spark, odd_root):
+    from claimflow.operators.dedup import DAY_SECONDS
+
+    valid = status_feed.valid_status_events(status_feed.status_messages(spark, odd_root))
+    rows = valid.select("trace_id", "timestamp", "partition", "offset").collect()
+    last, want = {}, set()
+    for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        prev = last.get(r["trace_id"])
+        if prev is None or (r["timestamp"] - prev).total_seconds() >= DAY_SECONDS:
+            want.add((r["partition"], r["offset"]))
+            last[r["trace_id"]] = r["timestamp"]
+    got = {(r["partition"], r["offset"]) for r in status_feed.ingest_status(
+        status_feed.status_messages(spark, odd_root)).select("partition", "offset").collect()}
+    assert got == want
