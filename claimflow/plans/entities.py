@@ -18,6 +18,7 @@ from claimflow.functions.lenient import (
     as_long, as_text, lenient_bool, lenient_int, lenient_text, parse_doc, unwrap)
 from claimflow.functions.text import empty_to_null, normalize_iso_text, parse_instant
 from claimflow.operators.collapse import collapse_by_key, latest_by_key
+from claimflow.operators.conform import conform_to_schema
 from claimflow.sources.tables import read_table
 
 AS_OF = datetime(2024, 4, 1)
@@ -247,13 +248,19 @@ def media_transfer_tasks_of(media: DataFrame) -> DataFrame:
         (F.col("_n") > 1).alias("path_collision"))
 
 
+# Declared schema of the typed media table.
+MEDIA_TYPED_SCHEMA = {
+    "media_id": "bigint", "project_id": "bigint", "media_type": "string",
+    "media_name": "string", "latitude": "double", "longitude": "double",
+    "taken_at": "timestamp", "expires_at": "timestamp",
+}
+
+
 def media_typed_of(media: DataFrame) -> DataFrame:
-    return media.select(
-        "media_id", "project_id", "media_type", "media_name",
-        F.col("latitude").try_cast("double").alias("latitude"),
-        F.col("longitude").try_cast("double").alias("longitude"),
-        parse_instant("taken_date").alias("taken_at"),
-        parse_instant("expires_at").alias("expires_at"))
+    """Media rows conformed to the declared schema: undeclared columns dropped, coordinates
+    and times coerced leniently (bad text gives NULL)."""
+    return conform_to_schema(media.withColumnRenamed("taken_date", "taken_at"),
+                             MEDIA_TYPED_SCHEMA)
 
 
 def time_normalization_of(media: DataFrame, as_of) -> DataFrame:

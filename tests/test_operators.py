@@ -154,3 +154,37 @@ def test_high_watermark_null_when_empty(spark):
     assert high_watermark(df, "ts").collect()[0][0] is None
     df = spark.createDataFrame([(T0,), (T0 + timedelta(hours=1),)], "ts timestamp")
     assert high_watermark(df, "ts").collect()[0][0] == T0 + timedelta(hours=1)
+
+
+def test_conform_to_schema_lenient(spark):
+    from claimflow.operators.conform import conform_to_schema
+
+    df = spark.createDataFrame(
+        [("1", " 12 ", "4.5", "yes", "2024-03-01T10:00:00Z", "x"),
+         ("2", "12.5", "bad", "No", "2024-03-01T12:00:00+02:00", "y"),
+         ("3", "", None, "maybe", "junk", "z")],
+        "id string, n string, f string, b string, t string, extra string")
+    out = conform_to_schema(df, {"id": "bigint", "n": "int", "f": "double", "b": "boolean",
+                                 "t": "timestamp", "missing": "string"}, fill_missing=True)
+    assert out.columns == ["id", "n", "f", "b", "t", "missing"]
+    rows = out.orderBy("id").collect()
+    assert [r["n"] for r in rows] == [12, None, None]
+    assert [r["f"] for r in rows] == [4.5, None, None]
+    assert [r["b"] for r in rows] == [True, False, None]
+    assert rows[0]["t"] == rows[1]["t"] == datetime(2024, 3, 1, 10)
+    assert rows[2]["t"] is None and rows[0]["missing"] is None
+    kept = conform_to_schema(df, {"id": "bigint", "missing": "string"})
+    assert kept.columns == ["id"]
+
+
+def test_align_to_target_keeps_extras_last(spark):
+    from pyspark.sql import types as T
+
+    from claimflow.operators.conform import align_to_target
+
+    df = spark.createDataFrame([("7", "new", "a")], "b string, extra string, a string")
+    target = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType()),
+                           T.StructField("c", T.DoubleType())])
+    out = align_to_target(df, target)
+    assert out.columns == ["a", "b", "c", "extra"]
+    assert tuple(out.collect()[0]) == ("a", 7, None, "new")
