@@ -265,8 +265,9 @@ def http_failure_classes(spark: SparkSession, root: str) -> DataFrame:
                         E.http_lookup_retryable("http_status").alias("lookup_retryable"))
 
 
-def error_classification(spark: SparkSession, root: str) -> DataFrame:
-    """Category, retryability and error kind of every distinct failure text.
+def error_classification(spark: SparkSession, root: str, profile: str = "general") -> DataFrame:
+    """Category, retryability and error kind of every distinct failure text under one rule set
+    (``general``, ``table_write``, ``flush`` or ``transport``).
 
     Inputs are the failed download attempts and the error lines of the worker logs.
     """
@@ -280,7 +281,7 @@ def error_classification(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit("worker_logs").alias("source"), "error_type",
                     F.col("error").alias("error_message")))
     failures = att.unionByName(logs).distinct()
-    category = E.classify_error("error_type", "error_message")
+    category = E.classify_with_profile("error_type", "error_message", profile)
     return failures.select("source", "error_type", "error_message", category.alias("category"),
                            E.is_retryable(category).alias("retryable"),
                            E.error_kind("error_message").alias("error_kind"))

@@ -111,3 +111,22 @@ def test_fingerprint_is_sha256_of_joined_parts(spark):
     want = hashlib.sha256("12|PROJECT_FILE_ADDED|2024-03-02T00:00:00Z|media:77".encode())
     assert row["trace_id"] == want.hexdigest()
     assert row["project_id"] == "12" and row["reject_reason"] is None
+
+
+def test_rule_sets(spark):
+    df = spark.createDataFrame([
+        ("ValueError", "Schema mismatch on column x"),
+        ("OSError", "lock timeout while committing"),
+        ("RuntimeError", "something else"),
+        ("KafkaTimeoutError", "request timed out"),
+        ("TopicAuthorizationFailedError", ""),
+        ("JSONDecodeError", "Expecting value"),
+        ("Weird", "broker went away"),
+        ("HTTPError", "401 Unauthorized"),
+    ], "t string, m string")
+    got = df.select(*[E.classify_with_profile(F.col("t"), F.col("m"), p).alias(p)
+                      for p in ("table_write", "flush", "transport")]).collect()
+    assert [r["table_write"] for r in got[:3]] == [E.PERMANENT, E.TRANSIENT, E.UNKNOWN]
+    assert got[0]["flush"] == E.PERMANENT and got[7]["flush"] == E.AUTH
+    assert got[2]["flush"] == E.TRANSIENT
+    assert [r["transport"] for r in got[3:7]] == [E.TRANSIENT, E.AUTH, E.PERMANENT, E.TRANSIENT]
