@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import DAY_SECONDS
 from claimflow.operators.upsert import read_current, upsert
-from claimflow.plans.project_feed import parse_project_messages
+from claimflow.plans.project_feed import handler_of, parse_project_messages
 from claimflow.plans.project_job import ENTITY_KEYS, ENTITY_TABLES, ProjectJob
 from claimflow.plans.status_feed import dead_letters
 from claimflow.session import checkpoint_root, scratch_path
@@ -57,8 +57,9 @@ class ProjectTables:
         tables = ProjectJob(spark, self.root, events=events).entity_rows()
         # A task template is shared by tasks of many projects and its row depends on every
         # task document naming it, so it is rebuilt from all accepted events so far.
+        task_events = so_far.drop("batch_id").where(handler_of(F.col("event_type")) == "task")
         tables["task_templates"] = ProjectJob(
-            spark, self.root, events=so_far.drop("batch_id")).entity_rows()["task_templates"]
+            spark, self.root, events=task_events).entity_rows()["task_templates"]
         for table, rows in tables.items():
             upsert(spark, f"{self.out}/{table}", rows, ENTITY_KEYS[table], collapse=False)
 
