@@ -107,6 +107,63 @@ FROM m
 QUALIFY row_number() OVER (PARTITION BY "partition" ORDER BY "offset" DESC) <= 10
 """
 
+# Valid exposition lines as (scraped_at, instance, name, labels, value), shared by the two
+# metric queries below.
+_METRIC_SAMPLES_SQL = r"""
+SELECT scraped_at, instance, name, labels, value FROM (
+    SELECT scraped_at, instance,
+           regexp_extract(line, '^\s*([A-Za-z_:][A-Za-z0-9_:]*)\{([^}]*)\}\s+(\S+)\s*$', 1)
+               AS name,
+           regexp_extract(line, '^\s*([A-Za-z_:][A-Za-z0-9_:]*)\{([^}]*)\}\s+(\S+)\s*$', 2)
+               AS labels,
+           TRY_CAST(regexp_extract(
+               line, '^\s*([A-Za-z_:][A-Za-z0-9_:]*)\{([^}]*)\}\s+(\S+)\s*$', 3) AS DOUBLE)
+               AS value
+    FROM metric_lines
+    WHERE regexp_matches(line, '^\s*([A-Za-z_:][A-Za-z0-9_:]*)\{([^}]*)\}\s+(\S+)\s*$')
+) WHERE value IS NOT NULL AND NOT isnan(value)
+"""
+
+TOPIC_METRICS_SQL = """
+WITH latest AS (
+    SELECT instance, name, labels, max_by(value, (scraped_at, value)) AS value
+    FROM (""" + _METRIC_SAMPLES_SQL + """)
+    GROUP BY instance, name, labels
+), flow AS (
+    SELECT *, regexp_extract(labels, '(^|,)\\s*topic="([^"]*)"', 2) AS topic,
+           CASE WHEN regexp_matches(labels, '(^|,)\\s*partition="')
+                THEN regexp_extract(labels, '(^|,)\\s*partition="([^"]*)"', 2) END AS part
+    FROM latest
+    WHERE name IN ('consumer_lag', 'messages_consumed_total', 'messages_produced_total')
+      AND regexp_matches(labels, '(^|,)\\s*topic="')
+)
+SELECT topic,
+       sum(value) FILTER (WHERE name = 'consumer_lag') AS lag,
+       sum(value) FILTER (WHERE name = 'messages_consumed_total') AS consumed,
+       sum(value) FILTER (WHERE name = 'messages_produced_total') AS produced,
+       count(DISTINCT part) AS partitions
+FROM flow GROUP BY topic
+"""
+
+COUNTER_RATES_SQL = """
+WITH pts AS (
+    SELECT instance, labels, scraped_at, max(value) AS value
+    FROM (""" + _METRIC_SAMPLES_SQL + """)
+    WHERE name = 'messages_consumed_total'
+    GROUP BY instance, labels, scraped_at
+), steps AS (
+    SELECT *, lag(value) OVER w AS pv, lag(scraped_at) OVER w AS pt
+    FROM pts WINDOW w AS (PARTITION BY instance, labels ORDER BY scraped_at)
+)
+SELECT instance, labels, scraped_at,
+       CASE WHEN value < pv THEN value ELSE value - pv END AS delta,
+       epoch(scraped_at) - epoch(pt) AS seconds,
+       CASE WHEN epoch(scraped_at) - epoch(pt) = 0 THEN NULL
+            ELSE (CASE WHEN value < pv THEN value ELSE value - pv END)
+                 / (epoch(scraped_at) - epoch(pt)) END AS rate
+FROM steps WHERE pt IS NOT NULL
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

@@ -23,14 +23,17 @@ CASES = [
     (monitoring.sample_partitions, monitoring.SAMPLE_PARTITIONS_SQL),
     (claim_files.rough_draft_extract, claim_files.ROUGH_DRAFT_EXTRACT_SQL),
     (attachments.http_failure_classes, attachments.HTTP_FAILURE_CLASSES_SQL),
+    (monitoring.topic_metrics, monitoring.TOPIC_METRICS_SQL),
+    (monitoring.counter_rates, monitoring.COUNTER_RATES_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
+    if isinstance(v, float):
+        # sums of doubles may differ in the last bits between engines
+        return int(v) if v.is_integer() else round(v, 4)
     return v
 
 
