@@ -193,12 +193,16 @@ def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
 
 def failed_batch_packages(spark: SparkSession, root: str,
                           max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
-    """Failed transfer attempts packaged per UTC day into envelopes under ``max_bytes``."""
+    """Failed transfer attempts packaged into envelopes under ``max_bytes``.
+
+    A write batch is one UTC hour of attempts: the ranking that cuts a batch into equal-count
+    chunks runs per batch, so batches must stay bounded (an hour, not a day, of failures).
+    """
     from claimflow.plans.attachments import transfer_outcomes
 
     failed = transfer_outcomes(spark, root).where(
         F.col("status").isin("failed", "failed_permanent"))
     failed = failed.withColumn("batch", F.concat(F.lit("failed-"),
-                                                 F.date_format("created_at", "yyyy-MM-dd")))
+                                                 F.date_format("created_at", "yyyy-MM-dd'T'HH")))
     return package_failed_rows(failed, "batch", ["created_at", "media_id", "retry_count"],
                                max_bytes)
