@@ -78,7 +78,7 @@ def entity_table(spark: SparkSession, out: str, table: str) -> DataFrame | None:
     return read_current(spark, f"{out}/{table}")
 
 
-def project_enrichment_stream(spark: SparkSession, root: str, batches: int = 6,
+def project_enrichment_stream(spark: SparkSession, root: str, batches: int = 4,
                               work_dir: str | None = None) -> DataFrame:
     """Run the project stream over the stored project log under ``root`` in ``batches``
     arrival-ordered micro-batches; returns the final row count of each entity table."""
