@@ -38,6 +38,18 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    """One past every version folder present, committed or not, so a write never lands on
+    the remains of an interrupted one."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 1
+    numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
+               if st.isDirectory() and st.getPath().getName().startswith(_VERSION)
+               and st.getPath().getName()[len(_VERSION):].isdigit()]
+    return max(numbers, default=0) + 1
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of an upserted table, or None when it does not exist yet."""
     vs = versions(spark, path)
@@ -104,9 +116,8 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
     obs = Observation("upsert")
     merged = merged.observe(obs, F.count_if(F.col("_merge") == "insert").alias("inserted"),
                             F.count_if(F.col("_merge") == "update").alias("updated"))
-    vs = versions(spark, path)
-    nxt = (vs[-1] + 1) if vs else 1
-    merged.drop("_merge").write.mode("overwrite").parquet(f"{path}/{_VERSION}{nxt}")
+    nxt = _next_version(spark, path)
+    merged.drop("_merge").write.parquet(f"{path}/{_VERSION}{nxt}")
     got = obs.get
     return {"inserted": int(got.get("inserted", 0) or 0),
             "updated": int(got.get("updated", 0) or 0), "version": nxt}

@@ -526,7 +526,7 @@ def csv_export_rows(messages: DataFrame, start=None, end=None) -> DataFrame:
 
 def write_csv_export(rows: DataFrame, path: str) -> None:
     """Write export rows as CSV with a header row into folder ``path``."""
-    rows.write.mode("overwrite").option("header", "true").csv(path)
+    rows.write.option("header", "true").csv(path)
 
 
 def message_csv_export(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

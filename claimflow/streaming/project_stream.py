@@ -2,7 +2,7 @@
 
 Each micro-batch of the project log is parsed (rejects go to a dead-letter table), deduplicated
 with the TTL rule against the ledger of earlier batches, and appended to the accepted-event
-log (one ``batch_id=<n>`` folder per batch, overwritten on replay). The entity rows of every
+log (one ``batch_id=<n>`` folder per batch, kept as committed when a batch is replayed). The entity rows of every
 project the batch touches are then rebuilt from *all* accepted events of those projects so far
 and upserted into the tables on their keys. Rebuilding per touched key, rather than merging
 only the batch's events, makes the final tables independent of where batch boundaries fall,
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import DAY_SECONDS
+from claimflow.operators.materialize import write_once
 from claimflow.operators.upsert import read_current, upsert
 from claimflow.plans.project_feed import handler_of, parse_project_messages
 from claimflow.plans.project_job import ENTITY_KEYS, ENTITY_TABLES, ProjectJob
@@ -42,12 +43,11 @@ class ProjectTables:
         spark = batch.sparkSession
         parsed = parse_project_messages(batch).persist()
         try:
-            dead_letters(parsed).write.mode("overwrite").parquet(
-                _batch_path(self.out, "dead_letters", batch_id))
+            write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
             valid = parsed.where(F.col("reject_reason").isNull())
             accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
-            accepted.drop("value_text", "reject_reason").write.mode("overwrite").parquet(
-                _batch_path(self.out, "events", batch_id))
+            write_once(accepted.drop("value_text", "reject_reason"),
+                       _batch_path(self.out, "events", batch_id))
         finally:
             parsed.unpersist()
         so_far = _read_batches(spark, self.out, "events").where(F.col("batch_id") <= batch_id)

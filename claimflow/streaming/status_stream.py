@@ -9,9 +9,9 @@ Two streams, each with its own checkpoint, survive stops and restarts:
   attachment inventory (partitioned by ``event_date``) and permanent failures are upserted into
   the failed-attachment table, keeping the latest failure per media id.
 
-Writes are idempotent per micro-batch: each batch writes its own ``batch_id=<n>`` folder in
-overwrite mode, so a batch replayed after a crash replaces its own output instead of adding to
-it, and the ledger a batch reads holds only earlier batches. The failed table is a keyed upsert
+Writes are idempotent per micro-batch: each batch writes its own ``batch_id=<n>`` folders, and
+a batch replayed after a crash keeps the folders its earlier attempt committed (the rows are
+the same) instead of adding to them; the ledger a batch reads holds only earlier batches. The failed table is a keyed upsert
 whose condition keeps the latest failure, so replaying a batch changes nothing.
 
 Micro-batches must follow arrival order, as a broker topic delivers them. ``stage_in_order``
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
+from claimflow.operators.materialize import write_once
 from claimflow.operators.upsert import read_current, upsert
 from claimflow.plans.attachments import attachment_inventory_rows, verify_transfers
 from claimflow.plans.defaults import AS_OF
@@ -45,8 +46,7 @@ def stage_in_order(df: DataFrame, path: str, order: list[str], files: int) -> st
     increasing in that order. Returns ``path``."""
     spark = df.sparkSession
     keys = order + [c for c in df.columns if c not in order]
-    (df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-       .write.mode("overwrite").parquet(path))
+    df.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.parquet(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -101,7 +101,7 @@ def accept_against_ledger(valid: DataFrame, out: str, batch_id: int,
         accepted_keys = ttl_accepted(combined, "trace_id", "timestamp", ["partition", "offset"],
                                      ttl_seconds).join(arrivals, ["trace_id", *ARRIVAL_ORDER],
                                                        "left_semi")
-    accepted_keys.write.mode("overwrite").parquet(_batch_path(out, "ledger", batch_id))
+    write_once(accepted_keys, _batch_path(out, "ledger", batch_id))
     return valid.join(spark.read.parquet(_batch_path(out, "ledger", batch_id)),
                       ["trace_id", *ARRIVAL_ORDER], "left_semi")
 
@@ -116,12 +116,11 @@ class StatusTables:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_status_messages(batch).persist()
         try:
-            dead_letters(parsed).write.mode("overwrite").parquet(
-                _batch_path(self.out, "dead_letters", batch_id))
+            write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
             valid = parsed.where(F.col("reject_reason").isNull())
             accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
-            flatten_status_events(accepted).write.mode("overwrite").parquet(
-                _batch_path(self.out, "events", batch_id))
+            write_once(flatten_status_events(accepted),
+                       _batch_path(self.out, "events", batch_id))
         finally:
             parsed.unpersist()
 
@@ -140,8 +139,8 @@ class AttemptTables:
         spark = batch.sparkSession
         outcomes = verify_transfers(batch.distinct()).persist()
         try:
-            (attachment_inventory_rows(outcomes, self.as_of).write.mode("overwrite")
-             .partitionBy("event_date").parquet(_batch_path(self.out, "inventory", batch_id)))
+            write_once(attachment_inventory_rows(outcomes, self.as_of),
+                       _batch_path(self.out, "inventory", batch_id), ["event_date"])
             failed = failed_attachment_rows(outcomes, self.as_of)
             newer = (F.struct(F.col("s.failed_at"), F.col("s.retry_count"))
                      >= F.struct(F.col("t.failed_at"), F.col("t.retry_count")))

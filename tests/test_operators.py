@@ -188,3 +188,31 @@ def test_align_to_target_keeps_extras_last(spark):
     out = align_to_target(df, target)
     assert out.columns == ["a", "b", "c", "extra"]
     assert tuple(out.collect()[0]) == ("a", 7, None, "new")
+
+
+def test_write_once_keeps_committed_and_refuses_partial(spark, scratch):
+    import os
+
+    import pytest as _pytest
+
+    from claimflow.operators.materialize import write_once
+
+    df = spark.createDataFrame([(1,), (2,)], "v int")
+    path = f"{scratch}/batch_id=0"
+    assert write_once(df, path) is True
+    assert write_once(spark.createDataFrame([(9,)], "v int"), path) is False
+    assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [1, 2]
+    os.makedirs(f"{scratch}/batch_id=1")
+    with _pytest.raises(RuntimeError):
+        write_once(df, f"{scratch}/batch_id=1")
+
+
+def test_upsert_skips_unfinished_version_folders(spark, scratch):
+    import os
+
+    path = f"{scratch}/t"
+    upsert(spark, path, spark.createDataFrame([(1, "a")], "id int, s string"), ["id"])
+    os.makedirs(f"{path}/version=2")  # left by an interrupted write: no _SUCCESS marker
+    got = upsert(spark, path, spark.createDataFrame([(2, "b")], "id int, s string"), ["id"])
+    assert got["version"] == 3
+    assert sorted(r["id"] for r in read_current(spark, path).collect()) == [1, 2]

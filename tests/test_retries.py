@@ -21,6 +21,7 @@ def _retry(offset, **headers):
 
 
 def test_release_checks_in_order(spark):
+    # made-up retry messages for the test, with missing and malformed headers
     ok = {"target_topic": "downloads-pending", "trace_id": "t"}
     rows = [
         _retry(1, retry_count="1", scheduled_retry_time="2024-03-10T11:00:00Z", **ok),

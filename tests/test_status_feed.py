@@ -31,6 +31,7 @@ def _event(trace, data=None, type_="claims.property.xn.status.Assigned", **extra
 
 
 def test_parse_reasons_and_fallbacks(spark):
+    # made-up messages for the test, some deliberately malformed
     log = _log(spark, [
         (1, 0, _event("t1")),
         (2, 0, "{not json"),
