@@ -164,6 +164,16 @@ SELECT instance, labels, scraped_at,
 FROM steps WHERE pt IS NOT NULL
 """
 
+# Replay of partition 0 over March 2024 to the replay topic, bytes unchanged.
+REPLAY_RANGE_SQL = """
+SELECT 'status-events-replay' AS topic, "offset" AS source_offset, key, value
+FROM status_messages
+WHERE "partition" = 0
+  AND "timestamp" BETWEEN TIMESTAMP '2024-03-01 00:00:00'
+                      AND TIMESTAMP '2024-03-31 23:59:59.999999'
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

@@ -25,10 +25,13 @@ CASES = [
     (attachments.http_failure_classes, attachments.HTTP_FAILURE_CLASSES_SQL),
     (monitoring.topic_metrics, monitoring.TOPIC_METRICS_SQL),
     (monitoring.counter_rates, monitoring.COUNTER_RATES_SQL),
+    (monitoring.replay_range, monitoring.REPLAY_RANGE_SQL),
 ]
 
 
 def _norm(v):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
