@@ -176,6 +176,24 @@ def flatten_status_events(accepted: DataFrame) -> DataFrame:
     )
 
 
+def append_event_batch(events: DataFrame, table: str, batch_id: str | int) -> bool:
+    """Append one batch of event-table rows to the table at ``table``, partitioned by
+    ``event_date``, as the folder ``batch_id=<id>``.
+
+    Re-running a batch keeps the rows its first committed run wrote instead of adding them
+    again; a batch with new columns extends the table when read with ``read_event_table``.
+    Returns True when the batch was written by this call.
+    """
+    from claimflow.operators.materialize import write_once
+
+    return write_once(events, f"{table}/batch_id={batch_id}", ["event_date"])
+
+
+def read_event_table(spark: SparkSession, table: str) -> DataFrame:
+    """The appended event table, schemas of all batches merged."""
+    return spark.read.option("mergeSchema", "true").parquet(table).drop("batch_id")
+
+
 def event_table_rejects(accepted: DataFrame) -> DataFrame:
     """Accepted events with an assignment id whose time cannot be read (not written)."""
     df = with_data(accepted)

@@ -105,3 +105,16 @@ def test_ingest_matches_brute_force_on_stored_log(spark, odd_root):
     got = {(r["partition"], r["offset"]) for r in status_feed.ingest_status(
         status_feed.status_messages(spark, odd_root)).select("partition", "offset").collect()}
     assert got == want
+
+
+def test_event_table_append_is_idempotent_and_extends_schema(spark, scratch):
+    log = _log(spark, [(1, 0, _event("a")), (2, 30, _event("b"))])
+    rows = status_feed.flatten_status_events(status_feed.ingest_status(log))
+    table = f"{scratch}/events"
+    assert status_feed.append_event_batch(rows, table, 1) is True
+    assert status_feed.append_event_batch(rows, table, 1) is False
+    wider = rows.withColumn("source", F.lit("replay"))
+    status_feed.append_event_batch(wider, table, 2)
+    out = status_feed.read_event_table(spark, table)
+    assert out.count() == 4 and "source" in out.columns
+    assert out.where(F.col("source").isNull()).count() == 2
