@@ -177,6 +177,11 @@ def url_audit_reason(url: Column | str, allowed_hosts=DEFAULT_ALLOWED_HOSTS) ->
     return _audit_reason(u, url_host(u), url_scheme(u), allowed_hosts)
 
 
+def audit_reason_of(u: Column, host: Column, scheme: Column, allowed_hosts) -> Column:
+    """``url_audit_reason`` from a trimmed URL and its already computed host and scheme."""
+    return _audit_reason(u, host, scheme, allowed_hosts)
+
+
 def _audit_reason(u: Column, host: Column, scheme: Column, allowed_hosts) -> Column:
     allowed = [h.lower() for h in allowed_hosts]
     return (F.when(u.isNull() | (u == F.lit("")), F.lit("empty"))

@@ -94,10 +94,15 @@ def url_redaction(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- transfer tasks
 
 
-def attachment_candidates(accepted: DataFrame) -> DataFrame:
-    """One row per non-empty attachment item of transfer-bearing events, before the URL audit.
-
-    ``position`` is the 0-based index among all items of the event.
+def attachment_candidates(accepted: DataFrame,
+                          allowed_hosts=U.DEFAULT_ALLOWED_HOSTS) -> DataFrame:
+    """One row per non-empty attachment item of transfer-bearing events, with the first URL
+    policy rule it fails (``_reason``, NULL when it passes).
+
+    ``position`` is the 0-based index among all items of the event. The policy verdict is
+    computed per array item before the explode: a filter on it then stays above the
+    generator instead of being pushed below the projection that computes it, so the URL rules
+    run once per item.
     """
     d = F.from_json("data_json", DATA_SCHEMA)
     ev = (accepted.withColumn("d", d)
@@ -106,14 +111,26 @@ def attachment_candidates(accepted: DataFrame) -> DataFrame:
         U.percent_decode(U.last_segment(strip(u))), U.last_segment(strip(u))))
     reinspection = (F.col("event_subtype") == "estimatePackageReceived") & F.exists(
         decoded, lambda n: F.upper(n).endswith("REINSPECTION_FORM.XML"))
+    # Item -> trimmed URL -> host and scheme -> verdict, one array step at a time so that
+    # each part is computed once per item.
+    trimmed = F.transform(F.col("d")["attachments"],
+                          lambda u: F.struct(u.alias("url"), strip(u).alias("u")))
+    parts = F.transform(trimmed, lambda x: F.struct(
+        x["url"].alias("url"), x["u"].alias("u"), U.url_host(x["u"]).alias("host"),
+        U.url_scheme(x["u"]).alias("scheme")))
+    audited = F.transform(parts, lambda x: F.struct(
+        x["url"].alias("url"),
+        U.audit_reason_of(x["u"], x["host"], x["scheme"], allowed_hosts).alias("reason")))
     ev = ev.select(
         "trace_id", F.col("event_subtype").alias("status_subtype"),
         F.col("d")["assignmentId"].alias("assignment_id"),
         F.col("d")["estimateVersion"].alias("estimate_version"),
         F.coalesce(reinspection, F.lit(False)).alias("is_reinspection"),
         parse_instant("utc_date_time").alias("original_timestamp"),
-        F.posexplode(F.col("d")["attachments"]).alias("position", "attachment_url"))
-    return ev.where(F.col("attachment_url").isNotNull() & (F.col("attachment_url") != F.lit("")))
+        F.posexplode(audited).alias("position", "_item"))
+    return (ev.select("*", F.col("_item")["url"].alias("attachment_url"),
+                      F.col("_item")["reason"].alias("_reason")).drop("_item")
+            .where(F.col("attachment_url").isNotNull() & (F.col("attachment_url") != F.lit(""))))
 
 
 def plan_tasks(cands: DataFrame, namespace=MEDIA_ID_NAMESPACE) -> DataFrame:
@@ -147,15 +164,14 @@ def plan_tasks(cands: DataFrame, namespace=MEDIA_ID_NAMESPACE) -> DataFrame:
         uuid5(namespace, F.concat_ws(":", F.col("trace_id"), url)).alias("media_id"),
         "attachment_url", path.alias("blob_path"), "status_subtype",
         file_type.alias("file_type"), "assignment_id", "estimate_version", "is_reinspection",
-        F.lit(0).alias("retry_count"), "original_timestamp")
+        F.lit(0).alias("retry_count"), "original_timestamp",
+        *(["_reason"] if "_reason" in cands.columns else []))
 
 
 def fan_out_attachments(accepted: DataFrame, allowed_hosts=U.DEFAULT_ALLOWED_HOSTS,
                         namespace=MEDIA_ID_NAMESPACE) -> tuple[DataFrame, DataFrame]:
     """(tasks, url failures): URLs failing the policy become permanent failures, not tasks."""
-    planned = U.with_url_audit(plan_tasks(attachment_candidates(accepted), namespace),
-                               "attachment_url", allowed_hosts, reason="_reason", host="_host"
-                               ).drop("_host")
+    planned = plan_tasks(attachment_candidates(accepted, allowed_hosts), namespace)
     tasks = planned.where(F.col("_reason").isNull()).drop("_reason")
     failures = planned.where(F.col("_reason").isNotNull()).select(
         "trace_id", "position", "media_id", "attachment_url", "status_subtype", "assignment_id",
