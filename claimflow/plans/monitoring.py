@@ -174,6 +174,23 @@ WHERE "partition" = 0
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
+# The default log search: the last 500 lines of each file, JSON objects only, no filters.
+LOG_SEARCH_SQL = """
+WITH lines AS (
+    SELECT DISTINCT ON (file, line_no) file, line_no, line FROM worker_logs
+), tail AS (
+    SELECT * FROM lines
+    QUALIFY row_number() OVER (PARTITION BY file ORDER BY line_no DESC) <= 500
+)
+SELECT file, line_no,
+       json_extract_string(line, '$.ts') AS ts,
+       json_extract_string(line, '$.level') AS level,
+       json_extract_string(line, '$.message') AS message,
+       json_extract_string(line, '$.trace_id') AS trace_id
+FROM tail
+WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

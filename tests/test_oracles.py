@@ -26,6 +26,7 @@ CASES = [
     (monitoring.topic_metrics, monitoring.TOPIC_METRICS_SQL),
     (monitoring.counter_rates, monitoring.COUNTER_RATES_SQL),
     (monitoring.replay_range, monitoring.REPLAY_RANGE_SQL),
+    (monitoring.log_search, monitoring.LOG_SEARCH_SQL),
 ]
 
 
