@@ -191,6 +191,22 @@ FROM tail
 WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 """
 
+# The whole status log as export rows (no time range); the row order is not compared.
+MESSAGE_CSV_EXPORT_SQL = """
+WITH m AS (
+    SELECT * FROM status_messages
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+)
+SELECT "partition", "offset" AS sequence, "offset",
+       strftime("timestamp", '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN microsecond("timestamp") % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(microsecond("timestamp") % 1000000 AS VARCHAR), 6, '0')
+          END
+       || '+00:00' AS time,
+       coalesce(decode(key), '') AS key, decode(value) AS body
+FROM m
+"""
+
 # ------------------------------------------------------------------------ consumer lag
 
 

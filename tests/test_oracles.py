@@ -27,6 +27,7 @@ CASES = [
     (monitoring.counter_rates, monitoring.COUNTER_RATES_SQL),
     (monitoring.replay_range, monitoring.REPLAY_RANGE_SQL),
     (monitoring.log_search, monitoring.LOG_SEARCH_SQL),
+    (monitoring.message_csv_export, monitoring.MESSAGE_CSV_EXPORT_SQL),
 ]
 
 
