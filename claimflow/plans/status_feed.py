@@ -23,6 +23,30 @@ from claimflow.sources.messages import ARRIVAL_ORDER, distinct_messages, read_me
 
 STATUS_LOG = "status_messages"
 
+# Reference SQL (DuckDB) of the first occurrence of each trace id per arrival day among valid
+# status messages: a JSON object with a non-blank type and trace id.
+DEDUP_FIRST_IN_BATCH_SQL = r"""
+WITH m AS (
+    SELECT * FROM status_messages
+    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+), parsed AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS t FROM m
+), valid AS (
+    SELECT "partition", "offset", "timestamp",
+           regexp_replace(coalesce(json_extract_string(t, '$.traceId'),
+                                   json_extract_string(t, '$.trace_id')),
+                          '^\s+|\s+$', '', 'g') AS trace_id,
+           regexp_replace(json_extract_string(t, '$.type'), '^\s+|\s+$', '', 'g') AS type
+    FROM parsed
+    WHERE json_valid(t) AND json_type(t) = 'OBJECT'
+)
+SELECT "partition", "offset", trace_id, CAST("timestamp" AS DATE) AS day
+FROM valid
+WHERE coalesce(trace_id, '') <> '' AND coalesce(type, '') <> ''
+QUALIFY row_number() OVER (PARTITION BY CAST("timestamp" AS DATE), trace_id
+                           ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
 _ENVELOPE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("version", T.StringType()),

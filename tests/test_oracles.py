@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from claimflow.plans import attachments, claim_files, monitoring, project_feed
+from claimflow.plans import attachments, claim_files, monitoring, project_feed, status_feed
 
 CASES = [
     (monitoring.consumer_lag, monitoring.CONSUMER_LAG_SQL),
@@ -28,6 +28,7 @@ CASES = [
     (monitoring.replay_range, monitoring.REPLAY_RANGE_SQL),
     (monitoring.log_search, monitoring.LOG_SEARCH_SQL),
     (monitoring.message_csv_export, monitoring.MESSAGE_CSV_EXPORT_SQL),
+    (status_feed.dedup_first_in_batch, status_feed.DEDUP_FIRST_IN_BATCH_SQL),
 ]
 
 
