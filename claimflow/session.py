@@ -52,12 +52,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset (a local test session) a fresh
-    folder under the system temporary directory is taken and recorded in the session, so that
-    later calls agree. On a cluster the setting must name shared storage.
+    Read from ``spark.checkpoint.dir``. When it is unset in a local-mode session (tests) a
+    fresh folder under the system temporary directory is taken and recorded in the session, so
+    that later calls agree. On a cluster the setting must name shared storage: executors are
+    lost at any time, and a folder on one machine does not survive that, so it is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir must name shared storage (for example an object-store "
+                "or HDFS folder) when running on a cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="claimflow-ckpt-")
