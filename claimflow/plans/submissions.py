@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.lenient import parse_doc, unwrap, as_text
 from claimflow.functions.text import parse_instant, strip
 from claimflow.operators.collapse import latest_by_key
+from claimflow.operators.materialize import materialize
 from claimflow.operators.upsert import upsert
 from claimflow.plans.defaults import AS_OF
 from claimflow.plans.entities import _load, build_media, latest_docs
@@ -310,12 +311,17 @@ def current_forms(tracked: DataFrame) -> DataFrame:
 def form_submission_rows(tracked: DataFrame, task_docs: DataFrame, ans: DataFrame,
                          as_of=AS_OF, column_map=SUBMISSION_COLUMN_MAP) -> DataFrame:
     """The 56-column submission row per tracked form (answers only for completed forms),
-    plus the untruncated length values used by the partner payload."""
-    forms = current_forms(tracked)
+    plus the untruncated length values used by the partner payload.
+
+    The current forms feed three branches and the completed forms' answers two, so each is
+    written once rather than re-deriving the event feed and re-parsing the documents per branch.
+    """
+    forms = materialize(current_forms(tracked), "current-forms")
     details = task_details(task_docs)
     done = forms.where(F.col("status") == "COMPLETED").select("assignment_id")
-    wide = pivot_answers(ans.join(done, "assignment_id", "left_semi"), column_map)
-    raw = raw_answers_json(ans.join(done, "assignment_id", "left_semi"))
+    done_ans = materialize(ans.join(done, "assignment_id", "left_semi"), "completed-answers")
+    wide = pivot_answers(done_ans, column_map)
+    raw = raw_answers_json(done_ans)
     j = (forms.join(details, "assignment_id", "left").join(wide, "assignment_id", "left")
          .join(raw, "assignment_id", "left"))
     stamp = F.lit(as_of).cast("timestamp")
