@@ -24,3 +24,15 @@ def document_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """A small file (a tokenizer) from any storage Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
+
+
+# Rows of a narrow table that a broadcast may hold.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcasting if it has few enough rows, else as it is.
+
+    For written tables of a few narrow columns, whose rows are quick to count.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

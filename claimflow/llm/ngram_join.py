@@ -14,6 +14,9 @@ shingle stands, so results do not depend on it.
 Equal sets count as one. In the list of an index entry every set is first compared with the least one
 only; then sets outside that one's component are compared with the rest. What is already known to be
 connected is never paired, so large groups of near copies cost a few comparisons for each copy.
+
+A pair is compared in full only if the parities of both sets, about one bit for each shingle, allow it:
+each shingle that only one set has changes one bit, so more differing bits than that rule it out.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import document_texts, small_batches
+from claimflow.llm.batches import document_texts, small_batches, small_side
 from claimflow.llm.components import components
 from claimflow.llm.edit_walk import mixed
 from claimflow.llm.shingles import shingle_sets
@@ -67,30 +70,48 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: int = SIM
     return np.concatenate([order[:min(rare, plain)], pairs])
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Whether an odd or even number of shingles falls on each of about as many bits."""
+    bits = 1 << max(6, len(shingles).bit_length())
+    odd = np.bincount((shingles >> np.uint64(10)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """A lower bound on the number of shingles that only one of two sets has."""
+    a, b = sorted((one, two), key=len)
+    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while bits > 8 * len(a):  # folding keeps parities
+        bits //= 2
+        y = (y >> bits) ^ (y & ((1 << bits) - 1))
+    return (x ^ y).bit_count()
+
+
 def _describe(texts: DataFrame) -> DataFrame:
     """``id``, ``n_shingles`` and ``key`` of each text; counter blocks in rows with a ``block``."""
-    names = ["id", "n_shingles", "key", "block", "counts"]
+    names = ["id", "n_shingles", "key", "parity", "block", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(COUNTERS, np.uint32), None
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         for batch in batches:
             kind = batch.schema[0].type
             sets = shingle_sets(batch.column(1).to_pylist())
             if sets:
                 np.add.at(counts, _counter(np.concatenate(sets)), 1)
-            columns = [[len(s) for s in sets], [set_key(s) for s in sets], *[[None] * len(sets)] * 2]
+            columns = [[len(s) for s in sets], [set_key(s) for s in sets],
+                       [parities(s) for s in sets], *[[None] * len(sets)] * 2]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=names)
         if kind is not None:
             for block, part in enumerate(np.split(counts, COUNTER_BLOCKS)):
-                row = [[None], [None], [block], [zlib.compress(part.tobytes(), 1)]]
+                row = [[None], [None], [None], [block], [zlib.compress(part.tobytes(), 1)]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(1, kind), *(pa.array(c, t) for c, t in zip(row, types, strict=True))], names=names)
 
     kind = texts.schema[0].dataType.simpleString()
     return materialize(texts.mapInArrow(
-        run, f"id {kind}, n_shingles bigint, key bigint, block int, counts binary"), "shingle-sets")
+        run, f"id {kind}, n_shingles bigint, key bigint, parity binary, block int, counts binary"), "shingle-sets")
 
 
 def _frequent(described: DataFrame) -> np.ndarray:
@@ -148,9 +169,65 @@ def _fits(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {SIMILARITY} * greatest({a}, {b})"
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of keys whose sets are similar, by their exact intersection."""
+def _lists(index: DataFrame) -> DataFrame:
+    """``entry``, ``leader`` and ``key`` with their sizes, for entries that several sets have.
+
+    The leader is the entry's least key. Rows stream past in order, so no list is held in memory.
+    """
+    names = ["entry", "leader", "leader_n", "key", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), np.int64)  # entry, key and n of the row before
+        lead = np.zeros((2, 0), np.int64)  # key and n of its leader
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], 1)
+            entry, key, n = rows
+            start = np.concatenate([[True], entry[1:] != entry[:-1]])
+            first = np.maximum.accumulate(np.where(start, np.arange(len(entry)), 0))
+            leader, leader_n = key[first], n[first]
+            if lead.size and len(entry):  # the first entry goes on from the batch before
+                same = first == 0
+                leader, leader_n = np.where(same, lead[0], leader), np.where(same, lead[1], leader_n)
+            new = np.flatnonzero(~start & (key != np.concatenate([key[:1], key[:-1]])))
+            opens = new[key[new - 1] == leader[new]]  # the second set of a list brings its leader along
+            out = [np.concatenate(p) for p in (
+                (entry[new], entry[opens]), (leader[new], leader[opens]), (leader_n[new], leader_n[opens]),
+                (key[new], leader[opens]), (n[new], leader_n[opens]))]
+            last, lead = rows[:, -1:], np.array([leader[-1:], leader_n[-1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
+
+    return (index.select("entry", "key", F.col("n").cast("bigint")).repartition("entry")
+            .sortWithinPartitions("entry", "key").mapInArrow(run, ", ".join(f"{c} bigint" for c in names)))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of keys that their sets' parities allow to be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, one, two = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            # Of n shingles in both sets together, similar sets share at least this part.
+            fit = [least_difference(x, y) * (100 + SIMILARITY) <= (100 - SIMILARITY) * both
+                   for both, x, y in zip(n, one, two, strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(fit, pa.bool_()))
+
+    one, two = (sets.select(F.col("key").alias(k), F.col("parity").alias(f"{k}_parity"),
+                            F.col("n_shingles").alias(f"{k}_n")) for k in "ab")
+    return (pairs.join(one, "a").join(two, "b")
+            .select("a", "b", F.col("a_n") + F.col("b_n"), "a_parity", "b_parity")
+            .mapInArrow(run, "a bigint, b bigint"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of keys whose sets are similar, by their exact intersection."""
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = shingle_sets(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "shingles"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for one, two in zip(batch.column(2), batch.column(3), strict=True):
@@ -160,55 +237,46 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 similar.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("two")), "b")
-            .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("one")), "a")
-            .select("a", "b", "one", "two").mapInArrow(run, "a bigint, b bigint"))
-
-
-def _sets_of(keys: DataFrame, described: DataFrame, texts: DataFrame) -> DataFrame:
-    """``key`` and sorted ``shingles`` of one document for each of ``keys``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"])
-
-    chosen = materialize(described.join(keys, "key").groupBy("key").agg(F.min("id").alias("id")), "chosen")
-    return materialize(texts.join(chosen, "id").select("key", "text").dropDuplicates(["key"])
-                       .mapInArrow(run, "key bigint, shingles binary"), "candidate-sets")
+    pairs = materialize(_possible(pairs, sets), "possible")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    chosen = materialize(sets.join(keys, "key").select("id", "key"), "chosen")
+    # Of repeated rows with one id, one text is enough.
+    full = materialize(texts.join(small_side(chosen), "id").select("key", "text").mapInArrow(
+        shingled, "key bigint, shingles binary").dropDuplicates(["key"]), "candidate-sets")
+    return (pairs.join(full.select(F.col("key").alias("b"), F.col("shingles").alias("two")), "b")
+            .join(full.select(F.col("key").alias("a"), F.col("shingles").alias("one")), "a")
+            .select("a", "b", "one", "two").mapInArrow(compared, "a bigint, b bigint"))
 
 
 def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the set keys that are linked with others."""
-    index = materialize(_index(texts, _frequent(described)), "index")
-    leaders = (index.groupBy("entry").agg(F.min(F.struct("key", "n")).alias("first"), F.max("key").alias("last"))
-               .where("first.key != last")
-               .select("entry", F.col("first.key").alias("leader"), F.col("first.n").alias("leader_n")))
-    lists = materialize(index.join(leaders, "entry"), "lists")
+    sets = materialize(described.where("id is not null and key != 0").groupBy("key").agg(
+        F.min(F.struct("id", "n_shingles", "parity")).alias("one")).select("key", "one.*"), "sets")
+    lists = materialize(_lists(_index(texts, _frequent(described))), "lists")
     first = materialize(lists.where("key != leader").where(_fits("n", "leader_n"))
                         .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
-
-    members = lists.select("entry", "key", "n", "leader").distinct()
-    sets = _sets_of(first.select(F.explode(F.array("a", "b")).alias("key")).distinct(), described, texts)
-    links = materialize(_links(first, sets), "links")
-    known = components(links)
-    label = known.select(F.col("node").alias("key"), F.col("component"))
-    lead = known.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
-    placed = materialize(
-        members.join(label, "key", "left").join(lead, "leader", "left")
-        .select("entry", "key", "n", F.coalesce("component", "key").alias("component"),
-                F.coalesce("leader_component", "leader").alias("leader_component")), "members")
-    outside = placed.where("component != leader_component").select(
-        "entry", F.col("key").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component"))
-    second = (placed.join(outside, "entry").where("component != x_component").where(_fits("n", "x_n"))
-              .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct()
-              .join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                    ["a", "b"], "left_anti"))
-    second = materialize(second, "pairs")
+    links = materialize(_links(first, sets, texts), "links")
+    known = materialize(components(links), "components")
+    label = small_side(known)
+    outside = materialize(
+        lists.where("key != leader")
+        .join(label.select(F.col("node").alias("key"), "component"), "key", "left")
+        .join(label.select(F.col("node").alias("leader"), F.col("component").alias("leader_component")),
+              "leader", "left")
+        .withColumn("component", F.coalesce("component", "key"))
+        .where("component != coalesce(leader_component, leader)")
+        .select("entry", F.col("key").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component")),
+        "outside")
+    rest = (lists.select("entry", "key", "n")
+            .join(label.select(F.col("node").alias("key"), "component"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+    second = materialize(
+        rest.join(outside, "entry").where("component != x_component").where(_fits("n", "x_n"))
+        .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct()
+        .join(first, ["a", "b"], "left_anti"), "pairs")  # leaders are the lesser keys
     if second.isEmpty():
         return known
-    more = _sets_of(second.select(F.explode(F.array("a", "b")).alias("key")).distinct(), described, texts)
-    return components(links.unionByName(_links(second, more)))
+    return components(links.unionByName(_links(second, sets, texts)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
