@@ -14,6 +14,7 @@ A dataset is a folder with
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -69,6 +70,25 @@ class ChunkEncoder:
     def __init__(self, spec: bytes):
         self.tokenizer = Tokenizer.from_str(spec.decode())
         self.known: dict[str, bytes] = {"": b""}
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix") or ""
+        self.ends = np.array([bool(suffix) and self.tokenizer.id_to_token(i).endswith(suffix)
+                              for i in range(self.tokenizer.get_vocab_size())])
+
+    def _words(self, words: list[str]) -> None:
+        """Learn words made of letters alone, which end where a token with the end-of-word mark does."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):
+            self._chunks(words)
+            return
+        packed, at = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = packed[at:end]
+            at = end
+
+    def _chunks(self, chunks: list[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(chunks, encoded, strict=True))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -77,12 +97,16 @@ class ChunkEncoder:
         if len(known) > REMEMBERED:
             known.clear()
             known[""] = b""
-        new = list({c for c in chunks if c not in known})
-        for start in range(0, len(new), 1000):
-            part = new[start:start + 1000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((c, np.array(e.ids, "<u4").tobytes())
-                         for c, e in zip(part, encoded, strict=True))
+        new = {c for c in chunks if c not in known}
+        # A word and a full stop or comma after it are encoded apart.
+        marked = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
+        words = {c for c in new if c.isalpha()} | {c[:-1] for c in marked if c[:-1] not in known}
+        if words:
+            self._words(list(words))
+        if rest := [*(new - marked - words), *(m for m in ".," if marked and m not in known)]:
+            self._chunks(rest)
+        for c in marked:
+            known[c] = known[c[:-1]] + known[c[-1]]
         return b"".join([known[c] for c in chunks])
 
 
