@@ -252,10 +252,17 @@ def file_type_reason(url: Column | str, content_type: Column | str) -> Column:
 # ------------------------------------------------------------------ signed-link expiry
 
 
+# About 3,000 years: longer lifetimes and later signing times are unreadable values.
+LONGEST_SECONDS = 100_000_000_000
 EXPIRY_COLUMNS = ("kind", "signed_at", "ttl_seconds", "expires_at", "seconds_left", "expired",
                   "parse_error")
 
 
+def _in_range(value: Column, per_second: int = 1) -> Column:
+    """``value`` unless it is further from zero than any time a timestamp can hold."""
+    return F.when(F.abs(value) <= LONGEST_SECONDS * per_second, value)
+
+
 def with_link_expiry(df: DataFrame, url_col: str, as_of) -> DataFrame:
     """``df`` with the expiry facts of the signed link in ``url_col``.
 
@@ -281,9 +288,9 @@ def with_link_expiry(df: DataFrame, url_col: str, as_of) -> DataFrame:
     parsed = params.select(
         "*", kind.alias("kind"),
         F.try_to_timestamp("_amz_date", F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("_s3_signed"),
-        strip("_amz_exp").try_cast("bigint").alias("_s3_ttl"),
-        F.when(sys_ms.isNotNull(), F.timestamp_millis(sys_ms)).alias("_svc_signed"),
-        F.floor(strip("_exp_ms").try_cast("bigint") / F.lit(1000)).cast("bigint")
+        _in_range(strip("_amz_exp").try_cast("bigint")).alias("_s3_ttl"),
+        F.timestamp_millis(_in_range(sys_ms, 1000)).alias("_svc_signed"),
+        _in_range(F.floor(strip("_exp_ms").try_cast("bigint") / F.lit(1000)).cast("bigint"))
         .alias("_svc_ttl"))
     k = F.col("kind")
     signed = F.when(k == "s3", F.col("_s3_signed")).when(k == "service", F.col("_svc_signed"))

@@ -38,7 +38,7 @@ def status_attachment_urls(spark: SparkSession, root: str) -> DataFrame:
     """Distinct attachment items (exact text) of accepted status events."""
     acc = ingest_status(status_messages(spark, root))
     items = acc.select(F.explode(F.from_json("data_json", DATA_SCHEMA)["attachments"]).alias("url"))
-    return items.where(F.col("url").isNotNull()).distinct()
+    return items.distinct()
 
 
 def audit_urls(urls: DataFrame, url_col: str = "url",
@@ -206,7 +206,7 @@ def screen_transfers(tasks: DataFrame, as_of, allowed_hosts=U.DEFAULT_ALLOWED_HO
                           "attachment_url", allowed_hosts, reason="_url", host="_host")
     df = U.with_link_expiry(df, "attachment_url", as_of)
     ext = U.file_extension(strip("attachment_url"))
-    expiring = ((F.col("kind") == "service") & F.col("expires_at").isNotNull()
+    expiring = ((F.col("kind") == "service") & F.col("expires_at").isNotNull() & ~F.col("expired")
                 & (F.timestamp_add("SECOND", F.lit(timeout_seconds), now) >= F.col("expires_at")))
     reason = (F.when(F.col("_url").isNotNull(), F.lit("url_policy"))
               .when((F.col("kind") == "s3") & F.col("expired"), F.lit("expired_link"))

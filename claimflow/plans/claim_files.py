@@ -18,7 +18,7 @@ from claimflow.sources.tables import read_table
 LOSS_NOTICE_PREFIX = "firstNoticeOfLossReceived/"
 REINSPECTION_SUFFIX = "REINSPECTION_FORM.XML"
 ROUGH_DRAFT_NAME = r"^([^_]+)_(?:(\d+)__?|_)GENERIC_ROUGHDRAFT\.xml$"
-XACTDOC_ROOT = r"^\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*<XACTDOC[\s/>]"
+XACTDOC_ROOT = r"(?s)^\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*<XACTDOC[\s/>]"
 ADDRESS_PREFERENCE = ("Property", "Home", "Mailing")
 
 _S = T.StringType()
@@ -59,7 +59,8 @@ TOTAL_ATTRIBUTES = tuple(f"filtered{part}{kind}"
                          for part in ("Overhead", "Profit", "Over", "Under", "Total", "Orig")
                          for kind in ("Acv", "Dep", "Rcv"))
 
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                "ignoreSurroundingSpaces": "false"}
 
 
 def claim_files(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from claimflow.functions.text import iso_utc_text, parse_instant, strip
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
 from claimflow.operators.materialize import materialize
+from claimflow.plans.status_feed import JSON_OBJECT, STRICT_JSON
 from claimflow.sources.messages import distinct_messages, read_messages
 
 PROJECT_LOG = "project_messages"
@@ -94,11 +95,11 @@ def parse_project_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     df = distinct_messages(messages).select(
         "*", text.alias("value_text"),
-        F.from_json(text, _RAW, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"),
+        F.from_json(text, _RAW, STRICT_JSON).alias("_j"),
         F.try_parse_json(text).alias("_v"))
     j, v = F.col("_j"), F.col("_v")
     is_obj = (j["_corrupt"].isNull() & j.isNotNull()
-              & F.ltrim(F.coalesce(F.col("value_text"), F.lit(""))).startswith("{"))
+              & F.coalesce(F.col("value_text"), F.lit("")).rlike(JSON_OBJECT))
     picked = {out: _pick(v, j, s, c) for out, s, c in FIELDS}
     df = df.select(*messages.columns, "value_text", is_obj.alias("_obj"),
                    *[picked[o].alias(o) for o, _, _ in FIELDS],

@@ -371,7 +371,8 @@ def task_event_rows(dispatched: DataFrame, task_docs: DataFrame, project_docs: D
         as_text(p, f"{pr}.address.city").alias("loss_address_city"),
         as_text(p, f"{pr}.address.stateProvince").alias("loss_address_state_province"),
         as_text(p, f"{pr}.address.zipPostcode").alias("loss_address_zip_postcode"),
-        F.coalesce(as_text(p, f"{pr}.masterFileName"), member_mfn).alias("mfn"),
+        F.coalesce(as_text(p, f"{pr}.mfn"), as_text(p, f"{pr}.masterFileName"), member_mfn)
+        .alias("mfn"),
         F.coalesce(as_long(t, "$.assignmentId"), F.col("task_key")).cast("string")
         .alias("task_assignment_id"),
         as_long(t, "$.taskId").alias("task_id"),

@@ -154,8 +154,8 @@ def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
                         max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
     """Envelopes of failed rows per batch.
 
-    A batch whose JSON rows total more than ``max_bytes`` is cut into ``ceil(bytes / max)``
-    chunks of equal row count, named ``{batch}_chunk_{i}of{n}``; a smaller batch is one
+    A batch whose JSON rows total more than ``max_bytes`` is cut into chunks of equal row count,
+    as many rows as fit if all were as large as the largest, named ``{batch}_chunk_{i}of{n}``; a smaller batch is one
     envelope named after the batch. A single row larger than ``max_bytes`` cannot be sent:
     it gets its own envelope with status ``oversized``.
     """
@@ -168,8 +168,9 @@ def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
     w_ord = Window.partitionBy("batch_id").orderBy(*order)
     ok = (ok.withColumn("_total", F.sum("row_bytes").over(w_all))
           .withColumn("_count", F.count(F.lit(1)).over(w_all))
+          .withColumn("_fit", F.floor(F.lit(max_bytes) / F.max("row_bytes").over(w_all)))
           .withColumn("_rn", F.row_number().over(w_ord)))
-    n = F.when(F.col("_total") > max_bytes, F.ceil(F.col("_total") / F.lit(max_bytes))
+    n = F.when(F.col("_total") > max_bytes, F.ceil(F.col("_count") / F.col("_fit"))
                ).otherwise(F.lit(1))
     ok = ok.withColumn("_n", n.cast("int")).withColumn(
         "_chunk", (F.floor((F.col("_rn") - 1) * F.col("_n") / F.col("_count")) + 1).cast("int"))

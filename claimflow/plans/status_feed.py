@@ -76,9 +76,14 @@ DATA_SCHEMA = _struct(
 )
 
 
+# White space may surround the object, nothing else.
+JSON_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+
+
 def _is_json_object(text, parsed):
     return (parsed["_corrupt"].isNull() & parsed.isNotNull()
-            & F.ltrim(F.coalesce(text, F.lit(""))).startswith("{"))
+            & F.coalesce(text, F.lit("")).rlike(JSON_OBJECT))
 
 
 def parse_status_messages(messages: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def parse_status_messages(messages: DataFrame) -> DataFrame:
     be non-empty; ``data`` may be an object or JSON text; version defaults to ``'1'``.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(text, _ENVELOPE, STRICT_JSON)
     df = distinct_messages(messages).select("*", text.alias("value_text"), parsed.alias("_j"))
     j = F.col("_j")
     event_type = strip(j["type"])
