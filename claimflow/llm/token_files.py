@@ -70,6 +70,7 @@ class ChunkEncoder:
     def __init__(self, spec: bytes):
         self.tokenizer = Tokenizer.from_str(spec.decode())
         self.known: dict[str, bytes] = {"": b""}
+        self.lowers = '"Lowercase"' in json.dumps(json.loads(spec)["normalizer"])
         suffix = json.loads(spec)["model"].get("end_of_word_suffix") or ""
         self.ends = np.array([bool(suffix) and self.tokenizer.id_to_token(i).endswith(suffix)
                               for i in range(self.tokenizer.get_vocab_size())])
@@ -92,6 +93,9 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        # The tokenizer lower-cases each character for itself, which differs for a final sigma only.
+        if self.lowers and "<|" not in text and "Σ" not in text:
+            text = text.lower()
         chunks = text.replace("\n", " ").split(" ")
         known = self.known
         if len(known) > REMEMBERED:
@@ -116,9 +120,19 @@ def _encoder(spec: bytes) -> ChunkEncoder:
     return ChunkEncoder(spec)
 
 
+def _stored(ids: np.ndarray) -> bytes:
+    """Ids between stages: two bytes each where that is enough, then a byte that tells."""
+    wide = bool((ids > 0xFFFF).any())
+    return (ids if wide else ids.astype("<u2")).tobytes() + bytes([wide])
+
+
+def _restored(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored[:-1], "<u4" if stored[-1] else "<u2")
+
+
 def tokenize(df: DataFrame, tokenizer_path: str, end_id: int, id_col: str,
              text_col: str) -> DataFrame:
-    """``id`` and ``ids`` (unsigned 32-bit, with ``end_id`` last) of each document."""
+    """``id`` and ``ids`` (see ``_stored``, with ``end_id`` last) of each document."""
     spark = small_batches(df.sparkSession)
     spec = spark.sparkContext.broadcast(read_bytes(spark, tokenizer_path))
     end = np.array([end_id], "<u4").tobytes()
@@ -127,7 +141,8 @@ def tokenize(df: DataFrame, tokenizer_path: str, end_id: int, id_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
         for batch in batches:
-            ids = [encoder.encode(t) + end for t in batch.column(1).to_pylist()]
+            ids = [_stored(np.frombuffer(encoder.encode(t) + end, "<u4"))
+                   for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              names=["id", "ids"])
 
@@ -142,7 +157,7 @@ def id_ranks(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            ids = [np.frombuffer(b, "<u4") for b in batch.column(0).to_pylist()]
+            ids = [_restored(b) for b in batch.column(0).to_pylist()]
             counts = np.bincount(np.concatenate(ids) if ids else np.zeros(0, int))
             if len(counts) > len(total):
                 total, counts = counts, total
@@ -178,7 +193,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, end_id: int
         for batch in batches:
             blocks = []
             for key, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                values = shared.value[np.frombuffer(ids, "<u4")]
+                values = shared.value[_restored(ids)]
                 control, data = pack(values)
                 name = b"" if key is None else str(key).encode()
                 head = np.array([(len(name), len(values), len(data))], HEADER).tobytes()
@@ -186,7 +201,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, end_id: int
             yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary())], names=["block"])
 
     size = tokens.agg(F.sum(F.length("ids"))).head()[0] or 0
-    files = max(1, int(size // 2 // FILE_BYTES), spark.sparkContext.defaultParallelism)
+    files = max(1, int(size // FILE_BYTES), spark.sparkContext.defaultParallelism)
     (tokens.repartitionByRange(files, "id").sortWithinPartitions("id", "ids")
      .mapInArrow(encode, "block binary")
      .select(F.col("block").cast("string"))  # the text writer stores these bytes as they are
