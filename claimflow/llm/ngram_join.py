@@ -1,19 +1,20 @@
 """Documents whose word-shingle sets have a Jaccard similarity of at least 0.8, without missing any.
 
 Shingles have one order for the whole corpus: rare ones before frequent ones, by hash within each
-class. If two sets are similar, the first shingle they share is near the start of both. When it is rare,
+level. If two sets are similar, the first shingle they share is near the start of both. When it is rare,
 the plain prefixes share it, and single shingles of those are indexed. When it is frequent, all shared
 ones are; the prefixes are then extended until two shared neighbours must lie next to each other in
 both, and pairs of neighbouring frequent shingles are indexed. Passages that many documents repeat
 therefore make no candidates among documents that hold enough of their own.
 
-Classes come from occurrence counts over the whole corpus, kept in a fixed number of hashed counters;
-a shingle is frequent when its counter is well above what chance gives. That decides only where a
-shingle stands, so results do not depend on it.
+Levels come from occurrence counts over the whole corpus, kept in a fixed number of hashed counters;
+a shingle's level tells how far its counter is above what chance gives, and the highest level is called
+frequent. That decides only where a shingle stands, so results do not depend on it.
 
 Equal sets count as one. In the list of an index entry every set is first compared with the least one
-only; then sets outside that one's component are compared with the rest. What is already known to be
-connected is never paired, so large groups of near copies cost a few comparisons for each copy.
+only. Lists that still hold several components then compare theirs with one other set each, for a few
+turns; at last, sets of different components are compared with each other. What is already known to
+be connected is never paired, so large groups of near copies cost a few comparisons for each copy.
 
 A pair is compared in full only if the parities of both sets, about one bit for each shingle, allow it:
 each shingle that only one set has changes one bit, so more differing bits than that rule it out.
@@ -40,6 +41,10 @@ from claimflow.sources.tables import read_table
 SIMILARITY = 80
 COUNTERS = 1 << 22
 COUNTER_BLOCKS = 32
+# The level of frequent shingles; rarer ones have levels from 0.
+FREQUENT = 9
+# Times that the sets of a list are compared with one of them before all that remain are paired.
+TURNS = 3
 # Set keys that a task remembers, so that it indexes copies that follow each other once.
 RECENT = 100_000
 
@@ -57,13 +62,12 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(42)).astype(np.int64)  # COUNTERS = 2 ** 22
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+def signatures(shingles: np.ndarray, levels: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """Index entries of one set: rare shingles of its prefix and pairs of frequent neighbours."""
-    n, top = len(shingles), np.uint64(1 << 63)
-    order = shingles >> np.uint64(1)
-    order[frequent[_counter(shingles)]] |= top
+    n = len(shingles)
+    order = shingles >> np.uint64(4) | levels[_counter(shingles)].astype(np.uint64) << np.uint64(60)
     order.sort()
-    rare = int(np.searchsorted(order, top))
+    rare = int(np.searchsorted(order, np.uint64(FREQUENT << 60)))
     plain = n - (n * similarity + 99) // 100 + 1
     extended = order[rare:(2 * n * (100 - similarity)) // 100 + 2]
     pairs = mixed(extended[:-1] * np.uint64(0xA24BAED4963EE407) + mixed(extended[1:]))
@@ -114,8 +118,8 @@ def _describe(texts: DataFrame) -> DataFrame:
         run, f"id {kind}, n_shingles bigint, key bigint, parity binary, block int, counts binary"), "shingle-sets")
 
 
-def _frequent(described: DataFrame) -> np.ndarray:
-    """For each counter, whether it is well above the mean (eight deviations and 16)."""
+def _levels(described: DataFrame) -> np.ndarray:
+    """The level of each counter: how many steps (a deviation and 2) it is above the mean."""
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -124,24 +128,24 @@ def _frequent(described: DataFrame) -> np.ndarray:
                 sums[block] = sums.get(block, 0) + part.astype(np.int64)
         for block, part in sums.items():
             mean = all_shingles / COUNTERS
-            bits = np.packbits(part > mean + 8 * mean ** 0.5 + 16).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits], pa.binary())],
-                                             names=["block", "bits"])
+            level = np.clip(np.ceil((part - mean) / (mean ** 0.5 + 2)), 0, FREQUENT).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([level.tobytes()], pa.binary())], names=["block", "level"])
 
     all_shingles = described.agg(F.sum("n_shingles")).head()[0] or 0
     rows = (described.where("block is not null").select("block", "counts")
-            .repartition(COUNTER_BLOCKS, "block").mapInArrow(total, "block int, bits binary").collect())
+            .repartition(COUNTER_BLOCKS, "block").mapInArrow(total, "block int, level binary").collect())
     if not rows:
-        return np.zeros(COUNTERS, bool)
-    return np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in sorted(rows)), np.uint8)).astype(bool)
+        return np.zeros(COUNTERS, np.uint8)
+    return np.frombuffer(b"".join(r["level"] for r in sorted(rows)), np.uint8)
 
 
-def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _index(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     """``entry``, ``key`` and ``n`` for each index entry of each set."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent).tobytes())
+    shared = texts.sparkSession.sparkContext.broadcast(levels.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        level = np.frombuffer(shared.value, np.uint8)
         recent: set[int] = set()
         for batch in batches:
             found, keys = [], []
@@ -151,7 +155,7 @@ def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 key = set_key(s)
                 if len(s) and key not in recent:
                     recent.add(key)
-                    found.append(signatures(s, often))
+                    found.append(signatures(s, level))
                     keys.append((key, len(s)))
             if found:
                 sizes = [len(f) for f in found]
@@ -248,35 +252,56 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "one", "two").mapInArrow(compared, "a bigint, b bigint"))
 
 
+def _unsettled(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``lists`` (entry, key, n) that hold several components, with each set's ``component``."""
+    rows = (lists.select("entry", "key", "n")
+            .join(small_side(known.select(F.col("node").alias("key"), "component")), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+    several = (rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+               .where("least != most").select("entry"))
+    return materialize(rows.join(several, "entry", "left_semi"), "unsettled")
+
+
+def _pairs(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys in one list, of different components and fitting sizes."""
+    other = others.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "component")))
+    return (sets.join(other, "entry").where("component != other_component").where(_fits("n", "other_n"))
+            .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct())
+
+
+def _chosen(lists: DataFrame, turn: int) -> DataFrame:
+    """One set of each list, another in each turn and the same in lists that share it."""
+    return lists.groupBy("entry").agg(F.min(F.struct(
+        F.xxhash64(F.lit(turn), "key").alias("place"), "key", "n", "component")).alias("one")).select("entry", "one.*")
+
+
 def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the set keys that are linked with others."""
     sets = materialize(described.where("id is not null and key != 0").groupBy("key").agg(
         F.min(F.struct("id", "n_shingles", "parity")).alias("one")).select("key", "one.*"), "sets")
-    lists = materialize(_lists(_index(texts, _frequent(described))), "lists")
-    first = materialize(lists.where("key != leader").where(_fits("n", "leader_n"))
+    lists = materialize(_lists(_index(texts, _levels(described))), "lists")
+    tried = materialize(lists.where("key != leader").where(_fits("n", "leader_n"))
                         .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
-    links = materialize(_links(first, sets, texts), "links")
-    known = materialize(components(links), "components")
-    label = small_side(known)
-    outside = materialize(
-        lists.where("key != leader")
-        .join(label.select(F.col("node").alias("key"), "component"), "key", "left")
-        .join(label.select(F.col("node").alias("leader"), F.col("component").alias("leader_component")),
-              "leader", "left")
-        .withColumn("component", F.coalesce("component", "key"))
-        .where("component != coalesce(leader_component, leader)")
-        .select("entry", F.col("key").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component")),
-        "outside")
-    rest = (lists.select("entry", "key", "n")
-            .join(label.select(F.col("node").alias("key"), "component"), "key", "left")
-            .withColumn("component", F.coalesce("component", "key")))
-    second = materialize(
-        rest.join(outside, "entry").where("component != x_component").where(_fits("n", "x_n"))
-        .select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti"), "pairs")  # leaders are the lesser keys
-    if second.isEmpty():
-        return known
-    return components(links.unionByName(_links(second, sets, texts)))
+    known = materialize(components(_links(tried, sets, texts)), "components")
+    lists = _unsettled(lists, known)
+    for turn in range(TURNS + 1):
+        chosen = materialize(_chosen(lists, turn), "chosen")
+        if turn < TURNS:
+            pairs = _pairs(lists, chosen)
+        else:  # of two components in a list, at least one is not that of the chosen set
+            outside = lists.join(chosen.select("entry", F.col("component").alias("settled")), "entry").where(
+                "component != settled")
+            pairs = _pairs(lists, outside)
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            continue
+        tried = tried.unionByName(pairs)
+        found = materialize(_links(pairs, sets, texts), "links")
+        if not found.isEmpty():
+            known = materialize(components(found.unionByName(
+                known.select(F.col("component").alias("a"), F.col("node").alias("b")))), "components")
+            lists = _unsettled(lists, known)
+    return known
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
