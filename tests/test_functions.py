@@ -113,20 +113,31 @@ def test_fingerprint_is_sha256_of_joined_parts(spark):
     assert row["project_id"] == "12" and row["reject_reason"] is None
 
 
-def test_rule_sets(spark):
-    df = spark.createDataFrame([
-        ("ValueError", "Schema mismatch on column x"),
-        ("OSError", "lock timeout while committing"),
-        ("RuntimeError", "something else"),
-        ("KafkaTimeoutError", "request timed out"),
-        ("TopicAuthorizationFailedError", ""),
-        ("JSONDecodeError", "Expecting value"),
-        ("Weird", "broker went away"),
-        ("HTTPError", "401 Unauthorized"),
-    ], "t string, m string")
-    got = df.select(*[E.classify_with_profile(F.col("t"), F.col("m"), p).alias(p)
-                      for p in ("table_write", "flush", "transport")]).collect()
-    assert [r["table_write"] for r in got[:3]] == [E.PERMANENT, E.TRANSIENT, E.UNKNOWN]
-    assert got[0]["flush"] == E.PERMANENT and got[7]["flush"] == E.AUTH
-    assert got[2]["flush"] == E.TRANSIENT
-    assert [r["transport"] for r in got[3:7]] == [E.TRANSIENT, E.AUTH, E.PERMANENT, E.TRANSIENT]
+def test_error_causes(spark):
+    cases = [
+        ("ValueError", "Schema mismatch on column x", E.PERMANENT),
+        ("OSError", "lock timeout while committing", E.TRANSIENT),
+        ("RuntimeError", "something else", E.UNKNOWN),
+        ("KafkaTimeoutError", "request timed out", E.TRANSIENT),
+        ("TopicAuthorizationFailedError", "", E.AUTH),
+        ("JSONDecodeError", "Expecting value", E.PERMANENT),
+        ("Weird", "broker went away", E.TRANSIENT),
+        ("HTTPError", "401 Unauthorized", E.AUTH),
+        ("HTTPError", "403 Forbidden: Request has expired", E.PERMANENT),
+        ("OSError", "[Errno 13] Permission denied", E.PERMANENT),
+        ("OSError", "[Errno 104] Connection reset by peer", E.TRANSIENT),
+    ]
+    df = spark.createDataFrame(cases, "t string, m string, want string")
+    got = df.select("m", "want", E.classify_error("t", "m").alias("got"), E.error_kind("m").alias("kind")).collect()
+    assert [(r["m"], r["got"]) for r in got] == [(r["m"], r["want"]) for r in got]
+    assert got[8]["kind"] == "expired" and got[2]["kind"] is None
+
+
+def test_redact_text_forms(spark):
+    # made-up secrets for the test
+    text = ("Authorization: Bearer abcdef123456 for https://joe:hunter2@h.example/a?sig=s3cr3t&page=2 "
+            'body {"password": "hunter3"} monkey=banana')
+    out = _one(spark, U.redact_text(F.col("v"), 500), text)
+    assert not any(s in out for s in ("abcdef", "hunter", "s3cr3t"))
+    assert "page=2" in out and "monkey=banana" in out
+
