@@ -12,9 +12,8 @@ a shingle's level tells how far its counter is above what chance gives, and the
 frequent. That decides only where a shingle stands, so results do not depend on it.
 
 Equal sets count as one. In the list of an index entry every set is first compared with the least one
-only. Lists that still hold several components then compare theirs with one other set each, for a few
-turns; at last, sets of different components are compared with each other. What is already known to
-be connected is never paired, so large groups of near copies cost a few comparisons for each copy.
+only; then sets of different components in the list are compared with each other. What is already
+known to be connected is never paired, so most large groups of near copies cost few comparisons a copy.
 
 A pair is compared in full only if the parities of both sets, about one bit for each shingle, allow it:
 each shingle that only one set has changes one bit, so more differing bits than that rule it out.
@@ -43,8 +42,6 @@ COUNTERS = 1 << 22
 COUNTER_BLOCKS = 32
 # The level of frequent shingles; rarer ones have levels from 0.
 FREQUENT = 9
-# Times that the sets of a list are compared with one of them before all that remain are paired.
-TURNS = 3
 # Set keys that a task remembers, so that it indexes copies that follow each other once.
 RECENT = 100_000
 
@@ -269,12 +266,6 @@ def _pairs(sets: DataFrame, others: DataFrame) -> DataFrame:
             .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct())
 
 
-def _chosen(lists: DataFrame, turn: int) -> DataFrame:
-    """One set of each list, another in each turn and the same in lists that share it."""
-    return lists.groupBy("entry").agg(F.min(F.struct(
-        F.xxhash64(F.lit(turn), "key").alias("place"), "key", "n", "component")).alias("one")).select("entry", "one.*")
-
-
 def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the set keys that are linked with others."""
     sets = materialize(described.where("id is not null and key != 0").groupBy("key").agg(
@@ -284,24 +275,14 @@ def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
                         .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
     known = materialize(components(_links(tried, sets, texts)), "components")
     lists = _unsettled(lists, known)
-    for turn in range(TURNS + 1):
-        chosen = materialize(_chosen(lists, turn), "chosen")
-        if turn < TURNS:
-            pairs = _pairs(lists, chosen)
-        else:  # of two components in a list, at least one is not that of the chosen set
-            outside = lists.join(chosen.select("entry", F.col("component").alias("settled")), "entry").where(
-                "component != settled")
-            pairs = _pairs(lists, outside)
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            continue
-        tried = tried.unionByName(pairs)
-        found = materialize(_links(pairs, sets, texts), "links")
-        if not found.isEmpty():
-            known = materialize(components(found.unionByName(
-                known.select(F.col("component").alias("a"), F.col("node").alias("b")))), "components")
-            lists = _unsettled(lists, known)
-    return known
+    # Of two components in a list, at least one is not the least.
+    least = lists.groupBy("entry").agg(F.min("component").alias("least"))
+    outside = materialize(lists.join(least, "entry").where("component != least"), "outside")
+    pairs = materialize(_pairs(lists, outside).join(tried, ["a", "b"], "left_anti"), "pairs")
+    if pairs.isEmpty():
+        return known
+    return components(_links(pairs, sets, texts).unionByName(
+        known.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
