@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import functions as F
 
 from claimflow.plans import submissions as S
@@ -33,31 +36,27 @@ def _answers(spark, rows):
 
 def test_pivot_last_answer_wins_and_types(spark):
     rows = [
-        (1, 0, 0, "Linear Feet Capture", "Lower Cabinets (linear feet)", "number", 12.7),
-        (1, 1, 0, "Lower Cabinets", "Are All The Face Frames, Doors, And Drawers Available?",
-         "option", "Yes"),
-        (1, 1, 1, "Lower Cabinets ", " Are The Lower Cabinets Detached?", "option", "No"),
-        (1, 2, 0, "Cabinet Types Damaged", "Lower Cabinets Damaged?", "option", "yes, both"),
-        (1, 3, 0, "Damage Description", "Enter Damaged Description", "text", "water"),
+        (1, 0, 0, "Cabinet Damage", "Linear feet of lower cabinets", "number", 12.7),
+        (1, 1, 0, "Replacement", "Are replacement parts available?", "option", "Yes"),
+        (1, 1, 1, "Cabinet Damage ", " ARE UPPER CABINETS DAMAGED?", "option", "No"),
+        (1, 2, 0, "Cabinet Damage", "Are lower cabinets damaged?", "option", "yes, both"),
+        (1, 3, 0, "Replacement", "Damage description", "text", "water"),
         # a repeated question: the later one wins even though it is empty
-        (1, 4, 0, "Damage Description", "Enter Damaged Description", "text", None),
-        (2, 0, 0, "Lower Cabinets", "Enter Number of Damaged Lower Boxes", "number", 3.9),
-        (2, 0, 1, "Lower Cabinets", "unmapped question", "text", "ignored"),
+        (1, 4, 0, "Replacement", "Damage description", "text", None),
+        (2, 0, 0, "Countertops", "Countertop length", "text", "3.5"),
+        (2, 0, 1, "Countertops", "unmapped question", "text", "ignored"),
+        (2, 0, 2, "Cabinet Damage", "Cabinet material", "option", "Oak"),
     ]
     wide = {r["assignment_id"]: r for r in S.pivot_answers(_answers(spark, rows)).collect()}
     one, two = wide[1], wide[2]
-    assert one["lower_cabinets_lf"] == 12 and one["lower_cabinets_lf_value"] == 12.7
-    assert one["lower_face_frames_doors_drawers_available"] == "yes"
-    assert one["lower_cabinets_detached"] is False
-    assert one["lower_cabinets_damaged"] is True
+    assert one["lower_cabinets_feet"] == 12.7 and one["parts_available"] == "yes"
+    assert one["upper_cabinets_damaged"] is False and one["lower_cabinets_damaged"] is True
     assert one["damage_description"] is None
-    assert two["num_damaged_lower_boxes"] == 3
-    assert len(S.SUBMISSION_COLUMNS) == 56
+    assert two["countertop_feet"] == 3.5 and two["cabinet_material"] == "Oak"
+    assert two["lower_cabinets_damaged"] is None
 
 
 def test_raw_answers_json_groups_in_form_order(spark):
-    import json
-
     rows = [(1, 0, 0, "B", "q1", "text", "x"), (1, 1, 0, "A", "q2", "number", 2.5),
             (1, 2, 0, "B", "q3", "image", [5, 6])]
     raw = json.loads(S.raw_answers_json(_answers(spark, rows)).collect()[0]["raw_data"])
@@ -80,7 +79,7 @@ def test_payload_helpers(spark):
     yn = spark.createDataFrame([("Yes",), ("no",), (None,), ("TRUE",)], "v string").select(
         S._yes_no(F.col("v")).alias("v")).collect()
     assert [r["v"] for r in yn] == ["yes", "no", "No", "yes"]
-    halves = spark.createDataFrame([(2.5,), (3.5,), (None,)], "lf_value double").select(
+    halves = spark.createDataFrame([(2.5,), (3.5,), (None,)], "lf double").select(
         S._whole("lf").alias("v")).collect()
     assert [r["v"] for r in halves] == [2, 4, None]
 
@@ -96,7 +95,30 @@ def test_classify_submissions(spark):
                    ("error", "no_response")]
 
 
-def test_submission_rows_on_stored_tables(spark, small_root):
-    table = S.form_submissions_table(spark, small_root)
+def test_submission_rows_on_stored_tables(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    table = S.form_submissions_table(spark, root)
     assert table.columns == S.SUBMISSION_COLUMNS
-    assert table.groupBy("assignment_id").count().where("count > 1").count() == 0
+    rows = table.collect()
+    assert len({r["assignment_id"] for r in rows}) == len(rows)
+    answered = [r for r in rows if r["status"] == "COMPLETED" and r["raw_data"]]
+    assert answered
+    # Each column holds the last answer to its question, if that is of the column's type.
+    for row in answered:
+        groups = json.loads(row["raw_data"])
+        for column, kind, group, question in S.QUESTIONS:
+            given = [i["a"] for i in groups.get(group, []) if i["q"].lower() == question.lower()]
+            last = given[-1] if given else None
+            if kind == "boolean":
+                assert row[column] == (last if isinstance(last, bool) else None), (column, last)
+            elif kind == "string":
+                assert (row[column] is None) == (last is None), (column, last)
+            elif isinstance(last, float) or last is None:
+                assert row[column] == last, (column, last)
+
+
+def test_payloads_on_stored_tables(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    rows = S.partner_payloads(spark, root).collect()
+    assert rows and any(r["payload"]["damage"]["description"] for r in rows)
+    assert all(len(r["payload"]["damage"]["description"].split()) != 1 for r in rows)
