@@ -31,10 +31,10 @@ CAUSES = (
     ("conflict", r"conflict|concurrent|deadlock", TRANSIENT),
 )
 
-# Operating-system errors that the same call meets again; others (a full disk, a reset
-# connection) can pass.
+# Operating-system errors that stay until someone steps in, such as a full disk; others, such as a
+# reset connection, can pass.
 LASTING_ERRNOS = (errno.EPERM, errno.ENOENT, errno.EACCES, errno.ENOTDIR, errno.EISDIR,
-                  errno.EINVAL, errno.EROFS, errno.ENAMETOOLONG)
+                  errno.EINVAL, errno.ENOSPC, errno.EROFS, errno.ENAMETOOLONG)
 
 
 def http_general_category(status: Column | str) -> Column:

@@ -125,6 +125,7 @@ def test_error_causes(spark):
         ("HTTPError", "401 Unauthorized", E.AUTH),
         ("HTTPError", "403 Forbidden: Request has expired", E.PERMANENT),
         ("OSError", "[Errno 13] Permission denied", E.PERMANENT),
+        ("OSError", "[Errno 28] No space left on device", E.PERMANENT),
         ("OSError", "[Errno 104] Connection reset by peer", E.TRANSIENT),
     ]
     df = spark.createDataFrame(cases, "t string, m string, want string")
