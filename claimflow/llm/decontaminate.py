@@ -1,14 +1,15 @@
 """Benchmark passages in documents, found under edits.
 
-Texts are reduced to lower-case letters and digits. From each word start a shared random walk
-(``edit_walk``) embeds what follows, so that a few edits change few of its notes. ``TABLES`` hash tables
-over sampled notes are filled with the walks from all word starts of the benchmark items; each word
-start of a document looks itself up. A hit names an item and where the item would begin. The edits that
-its pieces need there, each for itself, are a lower bound that rules out most false hits; for the others
-the edit distance of the item to a window of its own size decides.
-
-One intact stretch of about four words anywhere in an item is enough for a hit, so an item with up to
-``MAX_EDITS`` of its characters edited is found with a probability close to one.
+Texts are reduced to lower-case letters and digits. From each letter a short shared random walk
+(``edit_walk``) embeds what follows. A hash table holds the walks from all letters of the benchmark items;
+each letter of a document looks itself up. A hit names an item and where the item would begin. The edits
+that its pieces need there, each for itself, are a lower bound that rules out most false hits; for the
+others the edit distance of the item to a window of its own size decides.
+
+One intact stretch of about eight letters anywhere in an item is enough for a hit. The target is to find
+at least 99 % of the items that have ``MAX_EDITS`` of their letters edited at random places. Items of up to
+``SHORT`` letters are cut into one part more than they may have edits, so that a part is intact in every
+copy; none of those is missed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +27,21 @@ from claimflow.llm.batches import document_texts, small_batches
 from claimflow.llm.edit_walk import Walks, mixed
 from claimflow.sources.tables import read_table
 
-STEPS = 40
-# Steps after which most walks that match no item are dropped.
-EARLY = 18
-TABLES = 3
-SAMPLED_EARLY, SAMPLED_LATE = 9, 11
+STEPS = 16
+# Letters that a walk from an item must cover to be looked up.
+LEAST_WALK = 8
 # Edits that an item may have, as a share of its letters and digits.
 MAX_EDITS = 0.2
 # Characters of benchmark text that one pass over the documents searches for.
 PASS_CHARS = 1 << 20
 FILTER_BITS = 22
 SEPARATOR = 255
-# Letters of the pieces whose edits are summed to a lower bound before an item is compared whole.
-PIECE = 48
+# Most letters of the pieces whose edits are summed to a lower bound before an item is compared whole.
+PIECE = 64
+# Letters of the longest items that are looked up by parts.
+SHORT = 64
+# Hits that put an item at places less than this apart count once.
+NEAR = 8
 
 
 @lru_cache(maxsize=1)
@@ -63,9 +67,6 @@ class Letters:
         kept = np.flatnonzero(classes)
         self.stream = np.append(classes[kept], np.uint8(SEPARATOR))
         self.ends = np.flatnonzero(self.stream == SEPARATOR)[:-1]
-        starts = np.concatenate([[True], np.diff(kept) > 1])[:len(kept)] if len(kept) else np.zeros(0, bool)
-        starts[1:] |= self.stream[:len(kept) - 1] == SEPARATOR
-        self.starts = np.flatnonzero(starts & (classes[kept] != SEPARATOR))
         self.positions = kept
 
     def text_of(self, at: np.ndarray) -> np.ndarray:
@@ -75,66 +76,106 @@ class Letters:
         return int(self.ends[text - 1]) + 1 if text else 0
 
 
-def _walks() -> tuple[Walks, list[tuple[np.ndarray, np.ndarray]]]:
-    walks, rng = Walks(STEPS), np.random.default_rng(11)
-    walks.moves[:, SEPARATOR] = 0
-    return walks, [(np.sort(rng.choice(EARLY, SAMPLED_EARLY, replace=False)),
-                    EARLY + np.sort(rng.choice(STEPS - EARLY, SAMPLED_LATE, replace=False)))
-                   for _ in range(TABLES)]
-
-
 def _low(key: np.ndarray) -> np.ndarray:
     return (mixed(key) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+class Table:
+    """Places in the items by key."""
+
+    def __init__(self, key: np.ndarray, where: np.ndarray):
+        order = np.argsort(key, kind="stable")
+        self.key, self.where = key[order], where[order]
+        self.seen = np.zeros(1 << FILTER_BITS, bool)
+        self.seen[_low(key)] = True
+
+    def hits(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each index in ``key`` with each place that has the same key."""
+        some = np.flatnonzero(self.seen[_low(key)])
+        low = np.searchsorted(self.key, key[some])
+        count = np.searchsorted(self.key, key[some], "right") - low
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(some, count), self.where[np.repeat(low, count) + nth]
+
+
+def _stretch(stream: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` letters (8 at most) from each position, as one number."""
+    key = np.zeros(len(at), np.uint64)
+    for k in range(length):
+        key = key << np.uint64(8) | np.take(stream, at + k, mode="clip")
+    return key
+
+
 class ItemIndex:
-    """Hash tables over the walks from all word starts of the items."""
+    """Hash tables of the walks from all letters of the items, and of the parts of short items."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids = [i for i, _ in items]
         self.letters = Letters([t for _, t in items])
-        self.walks, self.samples = _walks()
-        at = self.letters.starts.copy()
-        early = self.walks.notes(self.letters.stream, at, 0, EARLY)
-        late = self.walks.notes(self.letters.stream, at, EARLY, STEPS)
-        self.filters, self.tables = [], []
-        for first, second in self.samples:
-            key = self.walks.key(early, 0, first)
-            seen = np.zeros(1 << FILTER_BITS, bool)
-            seen[_low(key)] = True
-            key = self.walks.key(late, EARLY, second, key)
-            order = np.argsort(key, kind="stable")
-            self.filters.append(seen)
-            self.tables.append((key[order], self.letters.starts[order]))
-
+        stream = self.letters.stream
         sizes = np.diff(np.concatenate([[-1], self.letters.ends])) - 1
         self.begins = self.letters.ends - sizes
         self.slack = (sizes * MAX_EDITS).astype(np.int64)
-        self.pieces = sizes // PIECE
+
+        self.walks = Walks(STEPS)
+        self.walks.moves[:, SEPARATOR] = 0
+        start = np.flatnonzero(np.repeat(sizes > SHORT, sizes + 1))
+        end = start.copy()
+        notes = self.walks.notes(stream, end, 0, STEPS)
+        # Walks over few letters fit too many texts, and those that reach the end of their item fit no copy
+        # inside a text.
+        inside = (end - start >= LEAST_WALK) & (notes[-1] != SEPARATOR)
+        self.table = Table(self.walks.keys(stream)[start[inside]], start[inside])
+
+        parts: dict[int, list[int]] = {}
+        for i in np.flatnonzero(sizes <= SHORT):
+            cuts = self.begins[i] + np.arange(self.slack[i] + 2) * sizes[i] // (self.slack[i] + 1)
+            for begin, end in zip(cuts, cuts[1:], strict=False):
+                parts.setdefault(int(end - begin), []).append(int(begin))
+        self.parts = [(length, Table(_stretch(stream, np.array(at), length), np.array(at)))
+                      for length, at in parts.items()]
+
+        self.pieces = -(-sizes // PIECE)
         self.first_piece = np.cumsum(self.pieces) - self.pieces
+        item = np.repeat(np.arange(len(sizes)), self.pieces)
+        nth = np.arange(len(item)) - self.first_piece[item]
+        self.offset = nth * sizes[item] // self.pieces[item]
+        self.length = (nth + 1) * sizes[item] // self.pieces[item] - self.offset
         # For each piece, the bits at which a letter (its class modulo 64) stands.
-        self.places = np.zeros((max(1, int(self.pieces.sum())), 64), np.uint64)
-        for i, (begin, count) in enumerate(zip(self.begins, self.pieces, strict=True)):
-            letters = self.letters.stream[begin:begin + count * PIECE].reshape(-1, PIECE) & 63
-            for k in range(PIECE):
-                self.places[self.first_piece[i] + np.arange(count), letters[:, k]] |= np.uint64(1 << k)
-
-    def least_edits(self, stream: np.ndarray, begin: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """A lower bound on the edits that make each item a stretch near ``begin`` of ``stream``."""
-        count = self.pieces[item]
-        row = np.repeat(np.arange(len(item)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        piece = self.first_piece[item][row] + nth
-        reach = int(self.slack[item].max(initial=0))
-        at = begin[row] + nth * PIECE - reach
-        one, top = np.uint64(1), np.uint64(1 << (PIECE - 1))
-        up = np.full(len(row), 2**PIECE - 1, np.uint64)
-        down = np.zeros(len(row), np.uint64)
-        score = np.full(len(row), PIECE, np.int16)
-        best = score.copy()
-        for step in range(PIECE + 2 * reach):
-            letter = np.take(stream, at + step, mode="clip") & 63
-            same = self.places[piece, letter]
+        self.places = np.zeros((len(item), 64), np.uint64)
+        for k in range(PIECE):
+            long = np.flatnonzero(self.length > k)
+            letter = stream[self.begins[item[long]] + self.offset[long] + k] & 63
+            self.places[long, letter] |= np.uint64(1 << k)
+
+    def possible(self, stream: np.ndarray, begin: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which items can be a stretch near ``begin`` of ``stream`` with the edits that they may have.
+
+        Adds up the least edits of one piece after the other until they are too many.
+        """
+        left, rows = self.slack[item], np.arange(len(item))
+        for nth in range(int(self.pieces[item].max(initial=0))):
+            more = rows[self.pieces[item[rows]] > nth]
+            left[more] -= self._piece_edits(stream, begin[more], self.first_piece[item[more]] + nth,
+                                            int(self.slack[item[more]].max(initial=0)) + NEAR)
+            rows = more[left[more] >= 0]
+        return np.flatnonzero(left >= 0)
+
+    def _piece_edits(self, stream: np.ndarray, begin: np.ndarray, piece: np.ndarray, reach: int) -> np.ndarray:
+        """The least edits that make each piece a stretch at most ``reach`` from its place."""
+        length = self.length[piece]
+        steps = int(length.max(initial=0)) + 2 * reach
+        at = np.clip(begin + self.offset[piece] - reach, 0, max(0, len(stream) - steps))
+        steps = min(steps, len(stream))
+        letters = np.ascontiguousarray(sliding_window_view(stream, steps)[at].T) & 63
+        one = np.uint64(1)
+        top = one << (length - 1).astype(np.uint64)
+        up = np.full(len(piece), 2**64 - 1, np.uint64)
+        down = np.zeros(len(piece), np.uint64)
+        score = length.astype(np.int8)
+        best, places, row = score.copy(), self.places.ravel(), piece * 64
+        for letter in letters:
+            same = places[row + letter]
             flat = (((same & up) + up) ^ up) | same | down
             rise, fall = down | ~(flat | up), up & flat
             score += (rise & top) != 0
@@ -143,50 +184,42 @@ class ItemIndex:
             same |= down
             up, down = fall | ~(same | rise), rise & same
             np.minimum(best, score, out=best)
-        return np.bincount(row, best, len(item))
-
-    def hits(self, docs: Letters) -> np.ndarray:
-        """Rows of (position in ``docs``, position in the items) that share a table entry."""
-        found = [np.zeros((0, 2), np.int64)]
-        for part in range(0, len(docs.starts), 1 << 17):
-            start = docs.starts[part:part + (1 << 17)]
-            at = start.copy()
-            early = self.walks.notes(docs.stream, at, 0, EARLY)
-            keys = [self.walks.key(early, 0, first) for first, _ in self.samples]
-            kept = [seen[_low(key)] for seen, key in zip(self.filters, keys, strict=True)]
-            some = np.flatnonzero(np.logical_or.reduce(kept))
-            at = at[some]
-            late = self.walks.notes(docs.stream, at, EARLY, STEPS)
-            for (_, second), (table, where), key in zip(self.samples, self.tables, keys, strict=True):
-                key = self.walks.key(late, EARLY, second, key[some])
-                low = np.searchsorted(table, key)
-                count = np.searchsorted(table, key, "right") - low
-                rows = np.repeat(np.arange(len(key)), count)
-                nth = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
-                found.append(np.stack([start[some][rows], where[low[rows] + nth]], 1))
-        return np.unique(np.concatenate(found), axis=0)
+        return best
+
+    def hits(self, docs: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, item, begin of the item in ``docs``) wherever an item is possible."""
+        hits = [np.zeros((3, 0), np.int64)]
+        for first in range(0, len(docs.stream), 1 << 15):
+            start = np.arange(first, min(first + (1 << 15), len(docs.stream)))
+            found = [self.table.hits(self.walks.keys(docs.stream[first:first + len(start) + STEPS])[:len(start)])]
+            found += [table.hits(_stretch(docs.stream, start, length)) for length, table in self.parts]
+            at, where = (np.concatenate(x) for x in zip(*found, strict=True))
+            item = self.letters.text_of(where)
+            begin = start[at] - (where - self.begins[item])
+            text = docs.text_of(start[at])
+            place = (begin + len(self.letters.stream)) // NEAR
+            key = (text * len(self.ids) + item) * (int(place.max(initial=0)) + 1) + place
+            single = np.unique(key, return_index=True)[1]
+            hits.append(np.stack([text[single], item[single], begin[single]]))
+        text, item, begin = np.concatenate(hits, axis=1)
+        # Items of like size together, as the longest sets the steps for all.
+        order = np.argsort(self.slack[item], kind="stable")
+        for part in range(0, len(order), 1 << 13):
+            some = order[part:part + (1 << 13)]
+            some = some[self.possible(docs.stream, begin[some], item[some])]
+            yield text[some], item[some], begin[some]
 
     def matches(self, texts: list[str]) -> list[tuple[int, int, int, int, int, int]]:
         """(text, item, start, end, edits, letters) of the best window for each text and item."""
         docs, best = Letters(texts), {}
-        hits = self.hits(docs)
-        item = self.letters.text_of(hits[:, 1])
-        begin = hits[:, 0] - (hits[:, 1] - self.begins[item])
-        # Hits that put an item at about the same place count once.
-        rows = np.stack([docs.text_of(hits[:, 0]), item, begin // (PIECE // 4)], 1)
-        single = np.unique(rows, axis=0, return_index=True)[1]
-        for part in range(0, len(single), 1 << 14):
-            some = single[part:part + (1 << 14)]
-            bound = self.least_edits(docs.stream, begin[some], item[some])
-            some = some[bound <= self.slack[item[some]]]
-            for t, i, at in zip(rows[some, 0].tolist(), item[some].tolist(), begin[some].tolist(),
-                                strict=True):
+        for hits in self.hits(docs):
+            for t, i, at in zip(*(x.tolist() for x in hits), strict=True):
                 slack, known = int(self.slack[i]), best.get((t, i))
                 if known and (known[0] == 0 or abs(known[1] - at) <= slack):
                     continue
                 pattern = self.letters.stream[self.begins[i]:self.letters.ends[i]]
-                low = max(docs.begin(t), at - slack)
-                window = docs.stream[low:min(int(docs.ends[t]), at + len(pattern) + slack)]
+                low = max(docs.begin(t), at - slack - NEAR)
+                window = docs.stream[low:min(int(docs.ends[t]), at + len(pattern) + slack + NEAR)]
                 edits, end = nearest(pattern.tobytes(), window.tobytes())
                 if edits <= slack and (not known or edits < known[0]):
                     back = nearest(pattern[::-1].tobytes(), window[:end][::-1].tobytes())[1]
@@ -228,9 +261,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     Returns ``id_col``, ``item_id``, ``start`` and ``end`` (UTF-16 units of the text), ``edits``
     and ``similarity`` of the best window for each pair. Items are taken in passes of
-    ``PASS_CHARS``. NULL or empty texts and items hold nothing and match nothing; items with fewer
-    letters than a few words are matched exactly like others as far as their walk goes; repeated rows
-    give repeated results; other columns are not read.
+    ``PASS_CHARS``. NULL or empty texts and items hold nothing and match nothing; repeated rows give
+    repeated results; other columns are not read.
     """
     spark = small_batches(docs.sparkSession)
     texts = document_texts(docs, id_col, text_col)

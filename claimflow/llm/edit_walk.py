@@ -41,6 +41,15 @@ class Walks:
             total += notes[step - first].astype(np.uint64) * self.weights[step]
         return total
 
+    def keys(self, classes: np.ndarray) -> np.ndarray:
+        """``key`` over all steps for the walks from all positions, built from the last step to the first."""
+        total, noted = np.zeros(len(classes), np.uint64), np.empty(len(classes), np.uint64)
+        wide, at = classes.astype(np.uint64), classes.astype(np.intp)
+        for moves, weight in zip(self.moves[::-1].astype(bool), self.weights[::-1], strict=True):
+            np.copyto(total[:-1], total[1:].copy(), where=np.take(moves, at[:-1]))
+            total += np.multiply(wide, weight, out=noted)
+        return total
+
 
 def mixed(key: np.ndarray) -> np.ndarray:
     """Keys with all bits well mixed."""

@@ -77,6 +77,29 @@ def test_edited_passages_are_found(spark):
     assert find_passages(df, bench.limit(0)).count() == 0
 
 
+def test_heavily_edited_and_short_items_are_found(spark):
+    rng, letters = random.Random(6), "abcdefghijklmnopqrstuvwxyz"
+
+    def words(n):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+    def edited(text):  # a fifth of the letters, damaged on purpose
+        at = [i for i, c in enumerate(text) if c != " "]
+        out = list(text)
+        for i in rng.sample(at, len(at) // 5):
+            out[i] = rng.choice(["", "q", text[i] + "z"])
+        return "".join(out)
+
+    items = [words(rng.choice([14, 30, 60])) for _ in range(100)] + [words(n) for n in (1, 2, 3, 4, 8, 12) * 5]
+    texts = [f"{words(40)} {edited(t)} {words(40)}" for t in items] + [f"{words(9)} {t} {words(9)}" for t in items]
+    found = {(r["doc_id"] % len(items), r["item_id"], r["doc_id"] < len(items)) for r in find_passages(
+        rows(spark, list(enumerate(texts))), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    ).collect()}
+    assert all((i, i, False) in found for i in range(len(items)))
+    assert all((i, i, True) in found for i in range(100, len(items)))
+    assert sum((i, i, True) in found for i in range(100)) >= 97
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     texts = [prose(rng, 200) for _ in range(6)]
