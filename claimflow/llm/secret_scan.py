@@ -39,20 +39,24 @@ def find_candidates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     path_col: str = "source") -> DataFrame:
     """``id``, ``path``, ``candidate``, ``start`` (from 1), ``times`` and the text ``before``.
 
-    A string that a document repeats is one candidate at its first place.
+    Each occurrence is a row with the text before its own place; ``times`` counts those of its string in
+    the document.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    found = F.filter(F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)),
-                     lambda c: c.rlike("[0-9]"))
     rows = (df.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
-                      text.alias("text"), found.alias("all"))
-            .where(F.size("all") > 0))
-    one = F.transform(F.array_distinct("all"), lambda c: F.struct(
-        c.alias("candidate"), F.instr("text", c).alias("start"),
-        F.size(F.filter("all", lambda other: other == c)).alias("times")))
+                      text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("all"))
+            .where(F.exists("all", lambda c: c.rlike("[0-9]"))))
+    # What stands between the candidates gives their places.
+    steps = F.zip_with("all", F.split("text", CANDIDATE, -1), lambda c, gap: F.struct(
+        F.length(gap).alias("gap"), F.length(c).alias("length")))
+    ends = F.aggregate(F.slice(steps, 1, F.size("all")), F.array(F.lit(0)), lambda done, step: F.array_append(
+        done, F.element_at(done, -1) + step["gap"] + step["length"]))
+    one = F.filter(F.zip_with("all", F.slice("ends", 2, F.size("all")), lambda c, end: F.struct(
+        c.alias("candidate"), (end - F.length(c) + 1).alias("start"))), lambda one: one["candidate"].rlike("[0-9]"))
     first = F.greatest(F.lit(1), F.col("one.start") - CONTEXT)
-    return (rows.select("id", "path", "text", F.explode(one).alias("one"))
-            .select("id", "path", "one.*", F.substring("text", first, F.col("one.start") - first).alias("before")))
+    return (rows.withColumn("ends", ends).select("id", "path", "text", "all", F.explode(one).alias("one"))
+            .select("id", "path", "one.*", F.size(F.filter("all", lambda c: c == F.col("one.candidate"))).alias("times"),
+                    F.substring("text", first, F.col("one.start") - first).alias("before")))
 
 
 def label_by_rules(findings: DataFrame) -> DataFrame:
@@ -107,6 +111,8 @@ def scan(df: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id
          text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every candidate of every document with its chance of being a secret.
 
+    A string is a secret wherever it stands in a document if one of its places there makes it one.
+
     ``labelled`` holds reviewed findings in the columns of ``find_candidates`` with a ``label`` (1 for a
     secret); by default rules label the findings of ``df``. Returns ``id_col``, ``start``, ``length``,
     ``times``, ``candidate``, ``chance`` and ``is_secret``. NULL and empty texts have no candidates, a
@@ -136,8 +142,9 @@ def scan(df: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id
 
     forest = Forest(materialize(described(labelled), "training"), FEATURES)
     judged = forest.chance(described(found), "chance")
+    anywhere = F.max("chance").over(Window.partitionBy("id", "candidate"))
     return judged.select(F.col("id").alias(id_col), "start", "length", "times", "candidate", "chance",
-                         (F.col("chance") >= 0.5).alias("is_secret"))
+                         (anywhere >= 0.5).alias("is_secret"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

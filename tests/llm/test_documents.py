@@ -10,7 +10,7 @@ from claimflow.llm.decontaminate import find_passages, nearest
 from claimflow.llm.fingerprints import fingerprint_edits
 from claimflow.llm.ngram_join import least_difference, parities, similar_groups
 from claimflow.llm.quality import classify
-from claimflow.llm.secret_scan import MARK, scan, without_secrets
+from claimflow.llm.secret_scan import MARK, find_candidates, scan, without_secrets
 from claimflow.llm.sharding import shard_by_size
 from claimflow.llm.shingles import shingle_sets
 from claimflow.llm.warc import read_warc, write_warc
@@ -146,6 +146,20 @@ def test_secrets_are_replaced(spark):
     assert scan(df.limit(0)).count() == 0
 
 
+def test_each_place_of_a_repeated_string_is_judged(spark):
+    rng = random.Random(8)
+    key = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(60)]  # made up
+    texts = [f'x{k}\u00e9 \U0001f600 list {k} {prose(rng, 5)} ' + (f'token = "{k}"' if i % 2 else f"build {k}")
+             for i, k in enumerate(key)]
+    df = rows(spark, list(enumerate(texts)))
+    found = find_candidates(df).collect()
+    assert len(found) == 180
+    assert all(texts[r["id"]][r["start"] - 1:].startswith(r["candidate"]) for r in found)
+    assert all(texts[r["id"]][:r["start"] - 1].endswith(r["before"]) for r in found)
+    judged = [r for r in scan(df).collect() if r["candidate"] in key]
+    assert len(judged) == 120 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in judged)
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_quality_on_held_out_documents(spark, labelled):
     rng = random.Random(8)
