@@ -1,7 +1,7 @@
 """Secrets in documents: candidate strings judged by a forest that removes false positives.
 
-Candidates are long runs of key characters with a digit. A forest judges them by length, by how often
-letters, digits and cases follow each other, by how likely their characters follow each other in words,
+Candidates are long runs of key characters, and whatever is assigned to a name of a secret, such as a
+short password. A forest judges them by length, by how often letters, digits and cases follow each other, by how likely their characters follow each other in words,
 by how much of them dictionary words cover, and by how often candidates next to the same word or
 under the same path were secrets among the labelled findings.
 
@@ -17,7 +17,6 @@ from claimflow.llm.forest import Forest
 from claimflow.operators.materialize import materialize
 from claimflow.sources.tables import read_table
 
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
 # Characters before a candidate in which its neighbouring word is looked for.
 CONTEXT = 48
 # Bounds on what the forest is fitted on: findings, and documents whose words make the dictionary.
@@ -31,8 +30,19 @@ MARK = "[secret removed]"
 FEATURES = ["length", "digit_share", "changes", "transition", "coverage", "neighbour_rate", "path_rate"]
 
 # Words that name a secret where one is assigned, and forms that issuers give their keys.
-NAMES = r"(?i)(token|secret|passw(or)?d|api_?key|access_?key|private_?key|credential|auth)s?\W{0,4}$"
+WORDS = r"(?i:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key|credential|auth)s?"
+NAMES = WORDS + r"\W{0,4}$"
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+ASSIGNED = WORDS + r"[\"']?\s{0,3}(?::=|=>|[=:])\s{0,3}"
+# A value in quotes reaches to the closing one, another to the next space or separator.
+VALUE = (rf"(?<=[\s=:>\"'])(?:(?<={ASSIGNED}\")[^\"\r\n]+|(?<={ASSIGNED}')[^'\r\n]+"
+         rf"|(?<={ASSIGNED})[^\s\"',;=:>][^\s\"',;]*)")
+CANDIDATE = rf"{VALUE}|[A-Za-z0-9+/_=\-]{{16,}}"
+# Assigned without quotes, a plain word is no secret; calls and placeholders never are.
+PLAIN = r"^\p{L}?\p{Ll}*\W?$"
+EXPRESSION = r"[(\[{<$]"
+# Secrets of so many characters, not all letters, are removed wherever they stand, others where assigned.
+EVERYWHERE = 8
 
 
 def find_candidates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,14 +55,14 @@ def find_candidates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = (df.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
                       text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("all"))
-            .where(F.exists("all", lambda c: c.rlike("[0-9]"))))
+            .where(F.size("all") > 0))
     # What stands between the candidates gives their places.
     steps = F.zip_with("all", F.split("text", CANDIDATE, -1), lambda c, gap: F.struct(
         F.length(gap).alias("gap"), F.length(c).alias("length")))
     ends = F.aggregate(F.slice(steps, 1, F.size("all")), F.array(F.lit(0)), lambda done, step: F.array_append(
         done, F.element_at(done, -1) + step["gap"] + step["length"]))
-    one = F.filter(F.zip_with("all", F.slice("ends", 2, F.size("all")), lambda c, end: F.struct(
-        c.alias("candidate"), (end - F.length(c) + 1).alias("start"))), lambda one: one["candidate"].rlike("[0-9]"))
+    one = F.zip_with("all", F.slice("ends", 2, F.size("all")), lambda c, end: F.struct(
+        c.alias("candidate"), (end - F.length(c) + 1).alias("start")))
     first = F.greatest(F.lit(1), F.col("one.start") - CONTEXT)
     return (rows.withColumn("ends", ends).select("id", "path", "text", "all", F.explode(one).alias("one"))
             .select("id", "path", "one.*", F.size(F.filter("all", lambda c: c == F.col("one.candidate"))).alias("times"),
@@ -64,8 +74,10 @@ def label_by_rules(findings: DataFrame) -> DataFrame:
 
     For use where no reviewed labels are at hand.
     """
-    return findings.withColumn("label", (F.col("before").rlike(NAMES) | F.col("before").rlike(
-        NAMES.replace(r"\W{0,4}$", r"\s*[=:]\s*[\"']?$")) | F.col("candidate").rlike(ISSUED)).cast("int"))
+    before, candidate = F.col("before"), F.col("candidate")
+    named = before.rlike(NAMES) | before.rlike(ASSIGNED + "[\"']?$")
+    value = (before.rlike("[\"']$") | ~candidate.rlike(PLAIN)) & ~candidate.rlike(EXPRESSION)
+    return findings.withColumn("label", (named & value | candidate.rlike(ISSUED)).cast("int"))
 
 
 def _words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +172,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
                .agg(F.collect_set("candidate").alias("secrets")))
     # Longer ones first, in case one is part of another.
     ordered = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MARK)))
+
+    def removed(text: Column, secret: Column) -> Column:
+        literal = F.regexp_replace(secret, r"([^\p{L}\p{N}])", r"\\$1")
+        assigned = F.concat(F.lit(f"(?<={ASSIGNED}[\"']?)"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when((F.length(secret) >= EVERYWHERE) & secret.rlike(r"\P{L}") | (F.length(secret) >= 16),
+                      F.replace(text, secret, F.lit(MARK))).otherwise(F.regexp_replace(text, assigned, F.lit(MARK)))
+
+    clean = F.aggregate(ordered, F.col("text"), removed)
     rows = docs.join(secrets, "doc_id", "left").withColumn(
         "text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:

@@ -146,6 +146,21 @@ def test_secrets_are_replaced(spark):
     assert scan(df.limit(0)).count() == 0
 
 
+def test_assigned_values_of_any_form_are_judged(spark):
+    rng = random.Random(9)
+    made_up = ["hunter2!", "Zq-7", "correct horse battery", "QwErTyUiOpAsDfGhJk"]  # no real passwords
+    forms = ['password = "{}"', "'passwd': '{}'", 'api_key="{}"']
+    texts = [f"{prose(rng, 5)} {forms[i % 3].format(made_up[i % 4])} {prose(rng, 5)}" if i % 2 == 0 or i % 3 == 0
+             else f"{prose(rng, 5)} id{i}-amber-cedar-dune-flint {prose(rng, 5)}" for i in range(120)]
+    df = rows(spark, list(enumerate(texts)))
+    found = {(r["doc_id"], r["candidate"]) for r in scan(df).where("is_secret").collect()}
+    assert found == {(i, made_up[i % 4]) for i in range(120) if i % 2 == 0 or i % 3 == 0}
+    clean = without_secrets(spark, df, "").collect()
+    assert all(r["text"] == texts[r["doc_id"]].replace(made_up[r["doc_id"] % 4], MARK) for r in clean)
+    assert [r["candidate"] for r in find_candidates(rows(spark, [(1, "token: ab1, QwErTyUiOpAsDfGhJk")])).collect()] == [
+        "ab1", "QwErTyUiOpAsDfGhJk"]
+
+
 def test_each_place_of_a_repeated_string_is_judged(spark):
     rng = random.Random(8)
     key = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(60)]  # made up
