@@ -35,7 +35,7 @@ NAMES = WORDS + r"\W{0,4}$"
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 ASSIGNED = WORDS + r"[\"']?\s{0,3}(?::=|=>|[=:])\s{0,3}"
 # A value in quotes reaches to the closing one, another to the next space or separator.
-VALUE = (rf"(?<=[\s=:>\"'])(?:(?<={ASSIGNED}\")[^\"\r\n]+|(?<={ASSIGNED}')[^'\r\n]+"
+VALUE = (rf"(?<=[\s=:>\"'])(?<=[=:>][\s\"']{{0,4}})(?:(?<={ASSIGNED}\")[^\"\r\n]+|(?<={ASSIGNED}')[^'\r\n]+"
          rf"|(?<={ASSIGNED})[^\s\"',;=:>][^\s\"',;]*)")
 CANDIDATE = rf"{VALUE}|[A-Za-z0-9+/_=\-]{{16,}}"
 # Assigned without quotes, a plain word is no secret; calls and placeholders never are.
