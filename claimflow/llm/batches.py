@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +41,18 @@ def small_side(table: DataFrame) -> DataFrame:
     For written tables of a few narrow columns, whose rows are quick to count.
     """
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+# Bytes of text that the vectorised operators take at a time.
+SLICE_BYTES = 4 << 20
+
+
+def text_slices(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``SLICE_BYTES`` of text; a longer text comes alone."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        taken = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
