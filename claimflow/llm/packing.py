@@ -20,62 +20,47 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.batches import document_texts, read_bytes, text_slices
-from claimflow.llm.prefix_bpe import REMEMBERED
+from claimflow.llm.token_counts import WORDS, byte_alphabet
 from claimflow.operators.materialize import materialize
 from claimflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
-WORD_START = regex.compile(r" (?=\S)")
 
 
 class TextEncoder:
-    """The ids that a byte-level BPE tokenizer gives to whole texts, as little-endian bytes.
+    """The ids that the byte-level BPE tokenizer ``spec`` (its JSON) gives to whole texts.
 
-    The tokenizer always starts a new word at a space before a visible character. Chunks cut there
-    are encoded apart, and each distinct one only once.
+    Merges rank in the order of their ids, so that tiktoken gives the same ids several times faster.
     """
 
     def __init__(self, spec: bytes):
-        self.tokenizer = Tokenizer.from_str(spec.decode())
-        self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
-        self.known: dict[str, bytes] = {}  # ids of each chunk after a space
-        self.first = lru_cache(1 << 16)(lambda chunk: self._encode([chunk])[0])
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.spec = spec
+        parts = json.loads(spec)
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        octets = {c: b for b, c in enumerate(byte_alphabet())}
+        self.fast = tiktoken.Encoding("texts", pat_str=WORDS, special_tokens=special, mergeable_ranks={
+            bytes(octets[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special})
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        first, *chunks = text.split(" ")
-        known = self.known
+        """Ids as little-endian unsigned 32-bit integers."""
         try:
-            return self.first(first) + b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            new = set(chunks).difference(known)
-        if any(not c or c[0].isspace() for c in new):  # white space of more than one character
-            first, *chunks = WORD_START.split(text)
-            new = set(chunks).difference(known)
-        found = dict(zip(new, self._encode([" " + c for c in new]), strict=True))
-        ids = b"".join([found[c] if c in found else known[c] for c in chunks])
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update((c, i) for c, i in found.items() if len(c) < 64)
-        return self.first(first) + ids
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million white-space characters in a row are too many for it
+            ids = Tokenizer.from_str(self.spec.decode()).encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def _encoder(spec: bytes) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, so that known chunks are kept."""
+    """One encoder for all tasks of a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(spec)
 

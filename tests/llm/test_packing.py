@@ -12,7 +12,7 @@ from claimflow.llm.packing import TOKENIZER_FILE, best_fit, packed_sequences, to
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 TEXTS = [None, "", " ", "one", " one  two", "a \n b\n\n c\td", "x<|endoftext|> y", "it's 12 o'clock,  isn't it?  ",
-         "　wide   space \x1c \x85 end", "日本語 😀 ok", "long " * 3000, "z" * 5000, "one"]
+         "　wide   space \x1c \x85 end", "日本語 😀 ok", "long " * 3000, "z" * 5000, "one", "a" + " " * 1_200_000 + "b"]
 
 
 def best_fit_decreasing(lengths, size):
