@@ -17,37 +17,41 @@ from claimflow.operators.collapse import collapse_by_key
 _VERSION = "version="
 
 
+def _number(folder: str, name: str) -> int | None:
+    """The number of a folder called ``<name>=<number>``."""
+    found, _, number = folder.partition("=")
+    return int(number) if found == name and number.isdigit() else None
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of the table at ``path`` (ascending)."""
+def versions(spark: SparkSession, path: str, name: str = "version") -> list[int]:
+    """Numbers of the completely written folders ``<path>/<name>=<number>``, ascending."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION):
+        number = _number(st.getPath().getName(), name)
+        if st.isDirectory() and number is not None:
             success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(success):
-                out.append(int(name[len(_VERSION):]))
+                out.append(number)
     return sorted(out)
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    """One past every version folder present, committed or not, so a write never lands on
+def next_version(spark: SparkSession, path: str, name: str = "version") -> int:
+    """One past every numbered folder present, committed or not, so a write never lands on
     the remains of an interrupted one."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return 1
-    numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
-               if st.isDirectory() and st.getPath().getName().startswith(_VERSION)
-               and st.getPath().getName()[len(_VERSION):].isdigit()]
-    return max(numbers, default=0) + 1
+    numbers = [_number(st.getPath().getName(), name) for st in fs.listStatus(p)]
+    return max((n for n in numbers if n is not None), default=0) + 1
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -116,7 +120,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
     obs = Observation("upsert")
     merged = merged.observe(obs, F.count_if(F.col("_merge") == "insert").alias("inserted"),
                             F.count_if(F.col("_merge") == "update").alias("updated"))
-    nxt = _next_version(spark, path)
+    nxt = next_version(spark, path)
     merged.drop("_merge").write.parquet(f"{path}/{_VERSION}{nxt}")
     got = obs.get
     return {"inserted": int(got.get("inserted", 0) or 0),

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.plans.status_feed import (flatten_status_events, ingest_status, status_change_records,
-                                         status_messages)
+from claimflow.plans.status_feed import (accepted_status_events, flatten_status_events,
+                                         status_change_records)
 
 
 def status_timeline(changes: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def status_timeline(changes: DataFrame) -> DataFrame:
 
 
 def assignment_status_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return status_timeline(status_change_records(ingest_status(status_messages(spark, root))))
+    return status_timeline(status_change_records(accepted_status_events(spark, root)))
 
 
 def carrier_volume(events: DataFrame) -> DataFrame:
@@ -61,4 +61,4 @@ def carrier_volume(events: DataFrame) -> DataFrame:
 
 
 def carrier_daily_volume(spark: SparkSession, root: str) -> DataFrame:
-    return carrier_volume(flatten_status_events(ingest_status(status_messages(spark, root))))
+    return carrier_volume(flatten_status_events(accepted_status_events(spark, root)))

@@ -22,8 +22,7 @@ from claimflow.functions.ids import MEDIA_ID_NAMESPACE, uuid5
 from claimflow.functions.text import parse_instant, strip
 from claimflow.operators.dedup import first_per_key
 from claimflow.plans.defaults import AS_OF
-from claimflow.plans.status_feed import (DATA_SCHEMA, has_assignment, ingest_status,
-                                         status_messages)
+from claimflow.plans.status_feed import accepted_status_events, has_assignment, with_data
 from claimflow.sources.tables import read_table
 
 TRANSFER_SUBTYPES = ("documentsReceived", "firstNoticeOfLossReceived", "estimatePackageReceived")
@@ -36,8 +35,8 @@ TRANSFER_TIMEOUT_SECONDS = 60
 
 def status_attachment_urls(spark: SparkSession, root: str) -> DataFrame:
     """Distinct attachment items (exact text) of accepted status events."""
-    acc = ingest_status(status_messages(spark, root))
-    items = acc.select(F.explode(F.from_json("data_json", DATA_SCHEMA)["attachments"]).alias("url"))
+    acc = accepted_status_events(spark, root)
+    items = with_data(acc).select(F.explode("d.attachments").alias("url"))
     return items.distinct()
 
 
@@ -104,8 +103,7 @@ def attachment_candidates(accepted: DataFrame,
     generator instead of being pushed below the projection that computes it, so the URL rules
     run once per item.
     """
-    d = F.from_json("data_json", DATA_SCHEMA)
-    ev = (accepted.withColumn("d", d)
+    ev = (with_data(accepted)
           .where(has_assignment() & F.col("event_subtype").isin(*TRANSFER_SUBTYPES)))
     decoded = F.transform(F.col("d")["attachments"], lambda u: F.coalesce(
         U.percent_decode(U.last_segment(strip(u))), U.last_segment(strip(u))))
@@ -183,14 +181,14 @@ def fan_out_attachments(accepted: DataFrame, allowed_hosts=U.DEFAULT_ALLOWED_HOS
 def attachment_fan_out(spark: SparkSession, root: str,
                        allowed_hosts=U.DEFAULT_ALLOWED_HOSTS) -> DataFrame:
     """Transfer tasks for every permitted attachment URL of accepted status events."""
-    tasks, _ = fan_out_attachments(ingest_status(status_messages(spark, root)), allowed_hosts)
+    tasks, _ = fan_out_attachments(accepted_status_events(spark, root), allowed_hosts)
     return tasks
 
 
 def attachment_url_failures(spark: SparkSession, root: str,
                             allowed_hosts=U.DEFAULT_ALLOWED_HOSTS) -> DataFrame:
     """Attachment items refused by the URL policy, as permanent transfer failures."""
-    _, failures = fan_out_attachments(ingest_status(status_messages(spark, root)), allowed_hosts)
+    _, failures = fan_out_attachments(accepted_status_events(spark, root), allowed_hosts)
     return failures
 
 

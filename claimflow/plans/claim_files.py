@@ -306,11 +306,11 @@ def route_status_outputs(notices: DataFrame, partner: DataFrame, reinspections:
 
 
 def status_routed_streams(spark: SparkSession, root: str) -> DataFrame:
-    from claimflow.plans.status_feed import (assignment_notes, ingest_status,
-                                             status_change_records, status_messages)
+    from claimflow.plans.status_feed import (accepted_status_events, assignment_notes,
+                                             status_change_records)
 
     notices = loss_notice_extract(spark, root)
-    accepted = ingest_status(status_messages(spark, root))
+    accepted = accepted_status_events(spark, root)
     return route_status_outputs(notices, partner_deliveries(notices),
                                 reinspection_extract(spark, root), rough_draft_extract(spark, root),
                                 status_change_records(accepted), assignment_notes(accepted))

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from claimflow.functions.text import iso_utc_text, parse_instant, strip
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
+from claimflow.operators.event_store import Feed, current_events
 from claimflow.operators.materialize import materialize
-from claimflow.plans.status_feed import JSON_OBJECT, STRICT_JSON
+from claimflow.plans.status_feed import parse_object
 from claimflow.sources.messages import distinct_messages, read_messages
 
 PROJECT_LOG = "project_messages"
@@ -58,15 +59,18 @@ HANDLERS = {
 _RAW = T.StructType(
     [T.StructField(n, T.StringType()) for _, s, c in FIELDS for n in (s, c)]
     + [T.StructField("media_ids", T.ArrayType(T.StringType())),
-       T.StructField("mediaIds", T.ArrayType(T.StringType())),
-       T.StructField("_corrupt", T.StringType())])
+       T.StructField("mediaIds", T.ArrayType(T.StringType()))])
 
 
 def _typed(v: Column, name: str):
-    """(text, JSON type name) of top-level field ``name`` of variant ``v``."""
+    """(text, JSON type name) of top-level field ``name`` of variant ``v``; whole numbers are
+    written without decimals or exponent."""
     path = f"$.{name}"
-    return (F.try_variant_get(v, path, "string"),
-            F.schema_of_variant(F.try_variant_get(v, path, "variant")))
+    text = F.try_variant_get(v, path, "string")
+    jtype = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    whole = text.try_cast("decimal(38,0)")
+    is_whole = jtype.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (whole == text.try_cast("double"))
+    return F.when(is_whole, whole.cast("string")).otherwise(text), jtype
 
 
 def _truthy(text: Column, jtype: Column) -> Column:
@@ -95,11 +99,10 @@ def parse_project_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     df = distinct_messages(messages).select(
         "*", text.alias("value_text"),
-        F.from_json(text, _RAW, STRICT_JSON).alias("_j"),
+        parse_object(text, _RAW).alias("_j"),
         F.try_parse_json(text).alias("_v"))
     j, v = F.col("_j"), F.col("_v")
-    is_obj = (j["_corrupt"].isNull() & j.isNotNull()
-              & F.coalesce(F.col("value_text"), F.lit("")).rlike(JSON_OBJECT))
+    is_obj = j.isNotNull()
     picked = {out: _pick(v, j, s, c) for out, s, c in FIELDS}
     df = df.select(*messages.columns, "value_text", is_obj.alias("_obj"),
                    *[picked[o].alias(o) for o, _, _ in FIELDS],
@@ -140,6 +143,13 @@ def ingest_project(messages: DataFrame, ttl_seconds: int = DAY_SECONDS) -> DataF
                        ["trace_id", "timestamp", "partition", "offset"], "left_semi")
 
 
+def describe_project_events(accepted: DataFrame) -> DataFrame:
+    """Accepted events as they are stored, with their day."""
+    return accepted.withColumn("event_date", F.to_date("ingested_at"))
+
+
+PROJECT_FEED = Feed(PROJECT_LOG, parse_project_messages, describe_project_events)
+
 EVENT_COLUMNS = ["partition", "offset", "trace_id", "event_type", "project_id", "ingested_at",
                  "media_id", "task_assignment_id", "video_collaboration_id", "master_file_name",
                  "media_ids"]
@@ -151,7 +161,8 @@ def event_log(accepted: DataFrame, as_of) -> DataFrame:
             .select("trace_id", "event_type", "project_id", "media_id", "task_assignment_id",
                     "video_collaboration_id", "master_file_name", "ingested_at",
                     F.lit(as_of).cast("timestamp").alias("created_at"),
-                    F.to_date("ingested_at").alias("event_date")))
+                    (F.col("event_date") if "event_date" in accepted.columns
+                     else F.to_date("ingested_at")).alias("event_date")))
 
 
 def patches(accepted: DataFrame) -> DataFrame:
@@ -183,8 +194,9 @@ def project_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root, PROJECT_LOG)
 
 
-def accepted_project_events(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_project(project_messages(spark, root))
+def accepted_project_events(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The stored events of the project log under ``root``, brought up to date first."""
+    return current_events(spark, root, PROJECT_FEED, table)
 
 
 def project_event_ingest(spark: SparkSession, root: str) -> DataFrame:

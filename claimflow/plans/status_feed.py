@@ -12,12 +12,13 @@ Job functions at the bottom take ``(spark, root)`` and read the raw tables under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.functions.text import clean_text, parse_instant, strip
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted, ttl_label
+from claimflow.operators.event_store import Feed, current_events
 from claimflow.operators.materialize import materialize
 from claimflow.sources.messages import ARRIVAL_ORDER, distinct_messages, read_messages
 
@@ -54,7 +55,6 @@ _ENVELOPE = T.StructType([
     T.StructField("traceId", T.StringType()),
     T.StructField("trace_id", T.StringType()),
     T.StructField("data", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 _S = T.StringType()
@@ -76,14 +76,15 @@ DATA_SCHEMA = _struct(
 )
 
 
-# White space may surround the object, nothing else.
-JSON_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as one JSON object of ``schema``; NULL if it is anything else.
 
-
-def _is_json_object(text, parsed):
-    return (parsed["_corrupt"].isNull() & parsed.isNotNull()
-            & F.coalesce(text, F.lit("")).rlike(JSON_OBJECT))
+    Read as an item of an array with a NULL behind it, so that text after the object is noticed.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema),
+                        {"allowSingleQuotes": "false"})
+    alone = (F.size(items) == 2) & F.get(items, 1).isNull()
+    return F.when(text.rlike(r"^\s*\{") & alone, F.get(items, 0))
 
 
 def parse_status_messages(messages: DataFrame) -> DataFrame:
@@ -95,12 +96,12 @@ def parse_status_messages(messages: DataFrame) -> DataFrame:
     be non-empty; ``data`` may be an object or JSON text; version defaults to ``'1'``.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _ENVELOPE, STRICT_JSON)
-    df = distinct_messages(messages).select("*", text.alias("value_text"), parsed.alias("_j"))
+    df = distinct_messages(messages).select(
+        "*", text.alias("value_text"), parse_object(text, _ENVELOPE).alias("_j"))
     j = F.col("_j")
     event_type = strip(j["type"])
     trace_id = strip(F.coalesce(j["traceId"], j["trace_id"]))
-    is_obj = _is_json_object(F.col("value_text"), j)
+    is_obj = j.isNotNull()
     reason = (F.when(~is_obj, F.lit("invalid_json"))
               .when(F.coalesce(event_type, F.lit("")) == "", F.lit("missing_type"))
               .when(F.coalesce(trace_id, F.lit("")) == "", F.lit("missing_trace_id")))
@@ -138,10 +139,23 @@ def label_status_dedup(messages: DataFrame, ttl_seconds: int = DAY_SECONDS) -> D
 
 
 def with_data(events: DataFrame) -> DataFrame:
-    """Parse ``data_json`` once into a struct column ``d``."""
+    """``data_json`` as a struct column ``d``, which stored events have already."""
+    if "d" in events.columns:
+        return events
     return events.withColumn("d", F.from_json("data_json", DATA_SCHEMA))
 
 
+def describe_status_events(accepted: DataFrame) -> DataFrame:
+    """Accepted events as they are stored: with their payload, time and day as columns."""
+    if "event_date" in accepted.columns:
+        return accepted
+    return (with_data(accepted).withColumn("ingested_at", parse_instant("utc_date_time"))
+            .withColumn("event_date", F.to_date("ingested_at")))
+
+
+STATUS_FEED = Feed(STATUS_LOG, parse_status_messages, describe_status_events)
+
+
 def has_assignment(d="d"):
     return F.coalesce(F.col(d)["assignmentId"], F.lit("")) != F.lit("")
 
@@ -169,8 +183,8 @@ def flatten_status_events(accepted: DataFrame) -> DataFrame:
     Only events with a non-empty ``assignmentId`` are written; an unparseable ``utcDateTime``
     drops the row (see ``event_table_rejects``). Payload values are kept as text, untrimmed.
     """
-    df = with_data(accepted).withColumn("_ts", parse_instant("utc_date_time"))
-    df = df.where(has_assignment() & F.col("_ts").isNotNull())
+    df = describe_status_events(accepted)
+    df = df.where(has_assignment() & F.col("ingested_at").isNotNull())
     d = F.col("d")
     cm = d["contact"]["contactMethods"]
     return df.select(
@@ -178,8 +192,8 @@ def flatten_status_events(accepted: DataFrame) -> DataFrame:
         F.col("event_type").alias("type"),
         F.col("event_subtype").alias("status_subtype"),
         F.col("version"),
-        F.col("_ts").alias("ingested_at"),
-        F.to_date("_ts").alias("event_date"),
+        F.col("ingested_at"),
+        F.col("event_date"),
         d["description"].alias("description"),
         d["assignmentId"].alias("assignment_id"),
         d["originalAssignmentId"].alias("original_assignment_id"),
@@ -205,24 +219,6 @@ def flatten_status_events(accepted: DataFrame) -> DataFrame:
     )
 
 
-def append_event_batch(events: DataFrame, table: str, batch_id: str | int) -> bool:
-    """Append one batch of event-table rows to the table at ``table``, partitioned by
-    ``event_date``, as the folder ``batch_id=<id>``.
-
-    Re-running a batch keeps the rows its first committed run wrote instead of adding them
-    again; a batch with new columns extends the table when read with ``read_event_table``.
-    Returns True when the batch was written by this call.
-    """
-    from claimflow.operators.materialize import write_once
-
-    return write_once(events, f"{table}/batch_id={batch_id}", ["event_date"])
-
-
-def read_event_table(spark: SparkSession, table: str) -> DataFrame:
-    """The appended event table, schemas of all batches merged."""
-    return spark.read.option("mergeSchema", "true").parquet(table).drop("batch_id")
-
-
 def event_table_rejects(accepted: DataFrame) -> DataFrame:
     """Accepted events with an assignment id whose time cannot be read (not written)."""
     df = with_data(accepted)
@@ -287,25 +283,30 @@ def status_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root, STATUS_LOG)
 
 
+def accepted_status_events(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The stored events of the status log under ``root``, brought up to date first."""
+    return current_events(spark, root, STATUS_FEED, table)
+
+
 def status_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Accepted status events, one per surviving message."""
-    acc = ingest_status(status_messages(spark, root))
+    acc = accepted_status_events(spark, root)
     return acc.select(
         "partition", "offset", F.col("timestamp").alias("arrival_ts"), "trace_id",
         "event_type", "event_subtype", "version", "utc_date_time", "data_json")
 
 
-def status_event_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flattened status event table over the whole log."""
-    return flatten_status_events(ingest_status(status_messages(spark, root)))
+def status_event_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The flattened status event table over the whole log, stored by ``event_date``."""
+    return flatten_status_events(accepted_status_events(spark, root, table))
 
 
 def status_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    return status_change_records(ingest_status(status_messages(spark, root)))
+    return status_change_records(accepted_status_events(spark, root))
 
 
 def assignment_note_feed(spark: SparkSession, root: str) -> DataFrame:
-    return assignment_notes(ingest_status(status_messages(spark, root)))
+    return assignment_notes(accepted_status_events(spark, root))
 
 
 def dedup_first_in_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from claimflow.plans import audit, status_feed
+from claimflow.plans import audit, project_feed, status_feed
 from claimflow.sources.messages import LOG_SCHEMA
 
 T0 = datetime(2024, 3, 1, 8)
@@ -107,14 +107,22 @@ def test_ingest_matches_brute_force_on_stored_log(spark, odd_root):
     assert got == want
 
 
-def test_event_table_append_is_idempotent_and_extends_schema(spark, scratch):
-    log = _log(spark, [(1, 0, _event("a")), (2, 30, _event("b"))])
-    rows = status_feed.flatten_status_events(status_feed.ingest_status(log))
-    table = f"{scratch}/events"
-    assert status_feed.append_event_batch(rows, table, 1) is True
-    assert status_feed.append_event_batch(rows, table, 1) is False
-    wider = rows.withColumn("source", F.lit("replay"))
-    status_feed.append_event_batch(wider, table, 2)
-    out = status_feed.read_event_table(spark, table)
-    assert out.count() == 4 and "source" in out.columns
-    assert out.where(F.col("source").isNull()).count() == 2
+def test_only_a_single_json_object_is_an_event(spark):
+    one = json.dumps(_event("a"))
+    # made-up values, most deliberately damaged
+    values = [one, f" \n{one}\t", f"{one} x}}", f"{one}{one}", f"{one},{one}", f"{one}]", f"{one}] {{}}", f"[{one}]", one[:-1], "{}", "",
+              "null", "1"]
+    log = _log(spark, [(i, 0, v) for i, v in enumerate(values)])
+    reasons = {r["offset"]: r["reject_reason"] for r in status_feed.parse_status_messages(log).collect()}
+    assert [reasons[i] for i in range(len(values))] == [
+        None, None, *["invalid_json"] * 7, "missing_type", *["invalid_json"] * 3]
+    events = project_feed.parse_project_messages(log).collect()
+    assert {r["offset"] for r in events if r["reject_reason"] != "invalid_json"} == {0, 1, 9}
+
+
+def test_ids_are_written_without_decimals(spark):
+    ids = ["1e3", "12.0", "7", "12345678901234567", "2.5", "\"007\"", "\"1e3\""]
+    log = _log(spark, [(i, 0, '{"event_type": "T", "project_id": %s, "mediaId": %s}' % (v, v)) for i, v in enumerate(ids)])
+    found = {r["offset"]: (r["project_id"], r["media_id"]) for r in project_feed.parse_project_messages(log).collect()}
+    wanted = ["1000", "12", "7", "12345678901234567", "2.5", "007", "1e3"]
+    assert found == {i: (w, w) for i, w in enumerate(wanted)}
