@@ -1,10 +1,11 @@
 """Keyed upserts and appends on plain Parquet tables.
 
-An upserted table is a folder of versions ``<path>/version=<n>``; each upsert reads the current
-version, merges the source into it with one full outer join, and writes version ``n + 1``. It
-never writes over the files it reads, so a failed or retried job leaves the current version
-intact, and re-running a batch is idempotent. Insert and update counts are gathered during the
-write with an ``Observation`` instead of a second pass. One writer per table is assumed.
+Rows of an upserted table lie in buckets by the hash of their keys. An upsert reads only the
+buckets that its rows fall into, merges with one full outer join, and writes those buckets anew as
+``<path>/version=<n>/bucket=<b>``; the newest version of each bucket is the table. Files in use are
+never overwritten, so a failed or retried job leaves the table intact, and re-running a batch is
+idempotent. Insert and update counts are gathered during the write with an ``Observation`` instead
+of a second pass. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -13,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.collapse import collapse_by_key
+from claimflow.operators.materialize import materialize
+from claimflow.session import scratch_path
 
 _VERSION = "version="
+# Parts of a table that are rewritten apart; large tables take more.
+BUCKETS = 16
 
 
 def _number(folder: str, name: str) -> int | None:
@@ -54,17 +59,30 @@ def next_version(spark: SparkSession, path: str, name: str = "version") -> int:
     return max((n for n in numbers if n is not None), default=0) + 1
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of an upserted table, or None when it does not exist yet."""
-    vs = versions(spark, path)
-    if not vs:
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row; equal keys of different number types share one."""
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_current(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The rows of an upserted table, or of some of its ``buckets``; None if it has none."""
+    newest: dict[int, str] = {}
+    for version in versions(spark, path):
+        folder = f"{path}/{_VERSION}{version}"
+        fs, p = _fs(spark, folder)
+        for status in fs.listStatus(p):
+            bucket = _number(status.getPath().getName(), "bucket")
+            if bucket is not None and (buckets is None or bucket in buckets):
+                newest[bucket] = f"{folder}/bucket={bucket}"
+    if not newest:
         return None
-    return spark.read.parquet(f"{path}/{_VERSION}{vs[-1]}")
+    return (spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*newest.values())
+            .drop("version", "bucket"))
 
 
 def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
                  preserve: tuple[str, ...] = ("created_at",), ignore_nulls: bool = False,
-                 condition: Column | None = None) -> DataFrame:
+                 condition: Column | str | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``; adds a ``_merge`` column.
 
     Matched rows take every source column except the keys and ``preserve`` (NULLs overwrite
@@ -81,6 +99,8 @@ def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
     j = t.join(s, cond, "full_outer")
+    if isinstance(condition, str):
+        condition = F.expr(condition)
     matched = F.col("t._t").isNotNull() & F.col("s._s").isNotNull()
     do_update = matched if condition is None else matched & F.coalesce(condition, F.lit(False))
     columns = list(dict.fromkeys(target.columns + source.columns))
@@ -106,40 +126,67 @@ def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
 
 def upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
            order: list[str | Column] | None = None, preserve: tuple[str, ...] = ("created_at",),
-           ignore_nulls: bool = False, condition: Column | None = None,
-           collapse: bool = True) -> dict[str, int]:
+           ignore_nulls: bool = False, condition: Column | str | None = None,
+           collapse: bool = True, buckets: int = BUCKETS) -> dict[str, int]:
     """Upsert ``source`` into the table at ``path``; creates it when missing.
 
     The source is first collapsed to one row per key (last non-NULL value per column in
-    ``order``). Returns ``{"inserted": n, "updated": m, "version": v}``.
+    ``order``); without rows nothing is written. ``buckets`` must be the same for all upserts of a
+    table. Returns
+    ``{"inserted": n, "updated": m, "version": v}``.
     """
     if collapse and order is not None:
         source = collapse_by_key(source, keys, order)
-    current = read_current(spark, path)
-    merged = merge_frames(current, source, keys, preserve, ignore_nulls, condition)
+    source = materialize(source, "upsert-source")
+    touched = [r[0] for r in source.select(bucket_of(keys, buckets)).distinct().collect()]
+    if not touched:
+        return {"inserted": 0, "updated": 0, "version": max(versions(spark, path), default=0)}
+    merged = merge_frames(read_current(spark, path, touched), source, keys, preserve, ignore_nulls, condition)
     obs = Observation("upsert")
     merged = merged.observe(obs, F.count_if(F.col("_merge") == "insert").alias("inserted"),
                             F.count_if(F.col("_merge") == "update").alias("updated"))
     nxt = next_version(spark, path)
-    merged.drop("_merge").write.parquet(f"{path}/{_VERSION}{nxt}")
+    (merged.drop("_merge").withColumn("bucket", bucket_of(keys, buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{path}/{_VERSION}{nxt}"))
     got = obs.get
     return {"inserted": int(got.get("inserted", 0) or 0),
             "updated": int(got.get("updated", 0) or 0), "version": nxt}
 
 
+def stamped(rows: DataFrame, as_of) -> DataFrame:
+    """``rows`` with ``created_at`` and ``updated_at``, filled with ``as_of`` where they are NULL."""
+    now = F.lit(as_of).cast("timestamp")
+    return rows.withColumns({c: F.coalesce(F.col(c).cast("timestamp"), now) if c in rows.columns else now
+                             for c in ("created_at", "updated_at")})
+
+
+def upserted(rows: DataFrame, keys: list[str], table: str | None, as_of, **rules) -> DataFrame:
+    """The stored table, in the columns of ``rows``, after upserting ``rows`` into it.
+
+    ``rules`` are those of ``upsert``. ``created_at`` and ``updated_at`` are stored as well, ``as_of``
+    where rows have none. Without ``table`` a new one is written under the checkpoint folder.
+    """
+    spark = rows.sparkSession
+    table = table or scratch_path(spark, "table")
+    upsert(spark, table, stamped(rows, as_of), keys, **rules)
+    stored = read_current(spark, table)
+    return rows.limit(0) if stored is None else stored.select(rows.columns)
+
+
 def append_table(spark: SparkSession, df: DataFrame, path: str,
                  partition_by: list[str] | None = None) -> int:
     """Append ``df`` to a Parquet table; new columns extend the schema on read.
 
-    An existing table keeps its partitioning. Empty input is a no-op. Returns rows written.
+    Empty input writes nothing. Returns rows written.
     """
+    if df.isEmpty():
+        return 0
     obs = Observation("append")
-    df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = df.write.mode("append").option("mergeSchema", "true")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    return int(obs.get["rows"])
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

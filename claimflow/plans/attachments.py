@@ -21,6 +21,7 @@ from claimflow.functions import urls as U
 from claimflow.functions.ids import MEDIA_ID_NAMESPACE, uuid5
 from claimflow.functions.text import parse_instant, strip
 from claimflow.operators.dedup import first_per_key
+from claimflow.operators.upsert import upserted
 from claimflow.plans.defaults import AS_OF
 from claimflow.plans.status_feed import accepted_status_events, has_assignment, with_data
 from claimflow.sources.tables import read_table
@@ -337,9 +338,11 @@ def failed_attachment_rows(outcomes: DataFrame, as_of) -> DataFrame:
         F.lit(as_of).cast("timestamp").alias("updated_at"))
 
 
-def failed_attachment_table(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """The failed-attachment table: latest permanent failure per media id."""
-    return failed_attachment_rows(transfer_outcomes(spark, root), as_of)
+def failed_attachment_table(spark: SparkSession, root: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
+    """The failed-attachment table after an upsert: latest permanent failure per media id."""
+    newer = "struct(s.failed_at, s.retry_count) >= struct(t.failed_at, t.retry_count)"
+    return upserted(failed_attachment_rows(transfer_outcomes(spark, root), as_of), ["media_id"], table, as_of,
+                    condition=newer)
 
 
 # -------------------------------------------------------------------------- retries

@@ -19,9 +19,12 @@ from claimflow.functions.lenient import (
 from claimflow.functions.text import empty_to_null, normalize_iso_text, parse_instant
 from claimflow.operators.collapse import collapse_by_key, latest_by_key
 from claimflow.operators.conform import conform_to_schema
+from claimflow.operators.upsert import upserted
 from claimflow.sources.tables import read_table
 
 AS_OF = datetime(2024, 4, 1)
+# When a template replaces the stored one.
+TEMPLATE_CHANGED = "s.modified_date <> t.modified_date or t.modified_date is null"
 
 
 def successful(docs: DataFrame) -> DataFrame:
@@ -476,16 +479,20 @@ def lenient_project_fields(project_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table root
 
 
-def projects_table(spark: SparkSession, root: str) -> DataFrame:
+def projects_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The projects table after an upsert of all projects; missing values keep stored ones."""
     from claimflow.plans.project_feed import accepted_project_events, patches
 
     docs = _load(spark, root, "project_docs", "project_id")
-    return build_projects(docs, patches(accepted_project_events(spark, root)))
+    rows = build_projects(docs, patches(accepted_project_events(spark, root)))
+    return upserted(rows, ["project_id"], table, AS_OF, ignore_nulls=True)
 
 
-def contacts_table(spark: SparkSession, root: str) -> DataFrame:
-    return build_contacts(_load(spark, root, "project_docs", "project_id"),
+def contacts_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The contacts table after an upsert of all contacts."""
+    rows = build_contacts(_load(spark, root, "project_docs", "project_id"),
                           _load(spark, root, "task_docs", "assignment_id"))
+    return upserted(rows, ["project_id", "contact_email", "contact_type"], table, AS_OF)
 
 
 def union_entity_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -517,12 +524,15 @@ def entity_upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     return entity_upsert_of(_load(spark, root, "media_docs", "project_id"))[1]
 
 
-def tasks_table(spark: SparkSession, root: str) -> DataFrame:
-    return build_tasks(_load(spark, root, "task_docs", "assignment_id"))
+def tasks_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The tasks table after an upsert of all tasks."""
+    return upserted(build_tasks(_load(spark, root, "task_docs", "assignment_id")), ["assignment_id"], table, AS_OF)
 
 
-def task_templates_table(spark: SparkSession, root: str) -> DataFrame:
-    return build_task_templates(_load(spark, root, "task_docs", "assignment_id"))
+def task_templates_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The templates table after an upsert; a stored template with the same date is kept."""
+    return upserted(build_task_templates(_load(spark, root, "task_docs", "assignment_id")), ["task_id"], table, AS_OF,
+                    condition=TEMPLATE_CHANGED)
 
 
 def external_links_table(spark: SparkSession, root: str) -> DataFrame:

@@ -21,9 +21,10 @@ from claimflow.functions.errors import http_lookup_category, http_lookup_retryab
 from claimflow.functions.lenient import as_long, as_text, parse_doc, unwrap
 from claimflow.operators.collapse import latest_by_key
 from claimflow.operators.materialize import materialize
-from claimflow.operators.upsert import upsert
+from claimflow.operators.upsert import stamped, upsert
+from claimflow.plans.defaults import AS_OF
 from claimflow.plans.entities import (
-    _load, build_contacts, build_external_links, build_media, build_projects, build_task_templates,
+    TEMPLATE_CHANGED, _load, build_contacts, build_external_links, build_media, build_projects, build_task_templates,
     build_tasks, build_video, media_items)
 from claimflow.plans.project_feed import accepted_project_events, handler_of, patches
 from claimflow.session import scratch_path
@@ -48,6 +49,14 @@ ENTITY_KEYS = {
     "video_collab": ["video_collaboration_id"],
 }
 
+# How rows meet stored ones, where that is more than replacing their values.
+ENTITY_RULES = {
+    "projects": {"ignore_nulls": True},
+    "task_templates": {"condition": TEMPLATE_CHANGED},
+}
+# These events carry all that they change.
+NO_LOOKUP = "PROJECT_AUTO_XA_LINKING_UNSUCCESSFUL"
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("key", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
@@ -75,11 +84,11 @@ def dispatch(events: DataFrame) -> DataFrame:
 def lookup_requests(dispatched: DataFrame) -> DataFrame:
     """(kind, key, events): every document the dispatched events need, once.
 
-    Every handled event needs its project; task events their task, file events the project's
+    Every handled event but that of a failed link needs its project; task events their task, file events the project's
     media list and video events the project's sessions.
     """
     h = F.col("handler")
-    handled = dispatched.where(h != "skipped")
+    handled = dispatched.where((h != "skipped") & (F.col("event_type") != NO_LOOKUP))
     kinds = F.array_compact(F.array(
         F.struct(F.lit("project").alias("kind"), F.col("project_key").alias("key")),
         F.when(h == "task", F.struct(F.lit("task").alias("kind"), F.col("task_key").alias("key"))),
@@ -148,7 +157,8 @@ def event_outcomes(dispatched: DataFrame, answered: DataFrame, media_rows: DataF
 
     A non-numeric id the handler needs is permanent; so is a file event whose media id is not
     in its own project's media list. A lookup that failed with a permanent or auth status is
-    permanent; one not stored yet or failed transiently is retried (``failed``).
+    permanent; one not stored yet or failed transiently is retried (``failed``). Events that need no
+    lookup succeed with any project id.
     """
     def side(kind: str, alias: str) -> DataFrame:
         return answered.where(F.col("kind") == kind).select(
@@ -185,6 +195,8 @@ def event_outcomes(dispatched: DataFrame, answered: DataFrame, media_rows: DataF
     outcome = outcome.when((h == "task") & F.col("task_key").isNull(), F.lit("failed_permanent"))
     reason = reason.when((h == "task") & F.col("task_key").isNull(),
                          F.lit("invalid_assignment_id"))
+    outcome = outcome.when(F.col("event_type") == NO_LOOKUP, F.lit("succeeded"))
+    reason = reason.when(F.col("event_type") == NO_LOOKUP, F.lit(None))
     outcome = outcome.when(lookup_verdict("p").isNotNull(), lookup_verdict("p"))
     reason = reason.when(lookup_verdict("p").isNotNull(), F.lit("project_lookup"))
     for handler, prefix in needed.items():
@@ -287,7 +299,7 @@ class ProjectJob:
             F.count_if(F.col("outcome") == "failed").alias("failed"),
             F.count_if(F.col("outcome") == "failed_permanent").alias("failed_permanent"))
         kind_of = {"project": "project", "task": "task", "media": "media", "video": "video"}
-        looked = self.dispatched.where(F.col("handler") != "skipped").select(
+        looked = self.dispatched.where((F.col("handler") != "skipped") & (F.col("event_type") != NO_LOOKUP)).select(
             "handler", F.lit("project").alias("kind"), F.col("project_key").alias("key"))
         for handler, kind in kind_of.items():
             if handler == "project":
@@ -306,8 +318,10 @@ class ProjectJob:
         counts = []
         for handler, tables in produced.items():
             for table in tables:
-                counts.append(rows[table].select(F.lit(handler).alias("handler"),
-                                                 F.lit(table).alias("table")))
+                own = rows[table]
+                if table in ("projects", "contacts"):  # more than one handler writes these
+                    own = own.join(self._keys(handler, "project_key"), F.col("project_id") == F.col("_k"), "left_semi")
+                counts.append(own.select(F.lit(handler).alias("handler"), F.lit(table).alias("table")))
         produced_rows = counts[0]
         for c in counts[1:]:
             produced_rows = produced_rows.unionByName(c)
@@ -319,14 +333,15 @@ class ProjectJob:
                           *[F.coalesce(F.col(t), zero).alias(f"{t}_rows")
                             for t in ENTITY_TABLES])
 
-    def write_tables(self, out_dir: str) -> DataFrame:
-        """Upsert the seven entity tables under ``out_dir``; returns (table, inserted,
-        updated, version). A table that fails is reported with its error and the others are
+    def write_tables(self, out_dir: str, as_of=AS_OF) -> DataFrame:
+        """Upsert the seven entity tables under ``out_dir``, new rows dated ``as_of``; returns
+        (table, inserted, updated, version). A table that fails is reported with its error and the others are
         still written."""
         rows = []
         for table, df in self.entity_rows().items():
             try:
-                got = upsert(self.spark, f"{out_dir}/{table}", df, ENTITY_KEYS[table])
+                got = upsert(self.spark, f"{out_dir}/{table}", stamped(df, as_of), ENTITY_KEYS[table],
+                             **ENTITY_RULES.get(table, {}))
                 rows.append((table, got["inserted"], got["updated"], got["version"], None))
             except Exception as exc:  # one table's failure must not stop the others
                 rows.append((table, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))

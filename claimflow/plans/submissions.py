@@ -15,11 +15,12 @@ from claimflow.functions.lenient import parse_doc, unwrap, as_text
 from claimflow.functions.text import parse_instant, strip
 from claimflow.operators.collapse import latest_by_key
 from claimflow.operators.materialize import materialize
-from claimflow.operators.upsert import upsert
+from claimflow.operators.upsert import read_current, upsert
 from claimflow.plans.defaults import AS_OF
 from claimflow.plans.entities import _load, build_media, latest_docs
 from claimflow.plans.forms import (extract_answers, form_attachment_rows, qualifying_rows,
                                    track_status)
+from claimflow.session import scratch_path
 
 # Columns filled from answers: name, type, and the form's group and question (in any case).
 QUESTIONS = (
@@ -193,9 +194,13 @@ def submission_rows(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return form_submission_rows(_tracked_forms(spark, root), docs, extract_answers(docs), as_of)
 
 
-def form_submissions_table(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """The submissions table after upserting every tracked form of the feed once."""
-    return submission_rows(spark, root, as_of)
+def form_submissions_table(spark: SparkSession, root: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
+    """The submissions table after upserting every tracked form of the feed."""
+    table = table or scratch_path(spark, "form-submissions")
+    rows = submission_rows(spark, root, as_of)
+    write_form_submissions(spark, table, rows)
+    stored = read_current(spark, table)
+    return rows.limit(0) if stored is None else stored.select(rows.columns)
 
 
 # ------------------------------------------------------------------------ partner payloads

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import DAY_SECONDS
 from claimflow.operators.materialize import write_once
-from claimflow.operators.upsert import read_current, upsert
+from claimflow.operators.upsert import read_current, stamped, upsert
+from claimflow.plans.defaults import AS_OF
 from claimflow.plans.project_feed import handler_of, parse_project_messages
 from claimflow.plans.project_job import ENTITY_KEYS, ENTITY_TABLES, ProjectJob
 from claimflow.plans.status_feed import dead_letters
@@ -61,7 +62,7 @@ class ProjectTables:
         tables["task_templates"] = ProjectJob(
             spark, self.root, events=task_events).entity_rows()["task_templates"]
         for table, rows in tables.items():
-            upsert(spark, f"{self.out}/{table}", rows, ENTITY_KEYS[table], collapse=False)
+            upsert(spark, f"{self.out}/{table}", stamped(rows, AS_OF), ENTITY_KEYS[table], collapse=False)
 
 
 def run_project_stream(spark: SparkSession, source: str, root: str, out: str, checkpoint: str,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimflow.operators.collapse import collapse_by_key, latest_by_key
 from claimflow.operators.dedup import dedup_first, first_per_key, ttl_accepted, ttl_label
 from claimflow.operators.reads import filter_by_specs, high_watermark, read_filtered
-from claimflow.operators.upsert import read_current, upsert
+from claimflow.operators.upsert import append_table, read_appended, read_current, upsert, upserted
 
 T0 = datetime(2024, 3, 1)
 
@@ -216,3 +216,35 @@ def test_upsert_skips_unfinished_version_folders(spark, scratch):
     got = upsert(spark, path, spark.createDataFrame([(2, "b")], "id int, s string"), ["id"])
     assert got["version"] == 3
     assert sorted(r["id"] for r in read_current(spark, path).collect()) == [1, 2]
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_rows(spark, scratch):
+    import os
+
+    path = f"{scratch}/t"
+    upsert(spark, path, spark.range(200).selectExpr("id", "'a' as s"), ["id"], buckets=8)
+    assert len([d for d in os.listdir(f"{path}/version=1") if d.startswith("bucket=")]) == 8
+    got = upsert(spark, path, spark.createDataFrame([(5, "b")], "id int, s string"), ["id"], buckets=8)
+    assert got == {"inserted": 0, "updated": 1, "version": 2}
+    assert len([d for d in os.listdir(f"{path}/version=2") if d.startswith("bucket=")]) == 1
+    table = {r["id"]: r["s"] for r in read_current(spark, path).collect()}
+    assert table == {i: "b" if i == 5 else "a" for i in range(200)}
+
+
+def test_stored_rows_keep_their_first_date(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id int, s string")
+    for day in ("2024-03-01", "2024-03-02"):
+        kept = upserted(rows.where(F.lit(day == "2024-03-01") | (F.col("id") == 2)), ["id"], f"{scratch}/t", day)
+    assert kept.columns == ["id", "s"] and kept.count() == 2
+    dates = {r["id"]: (r["created_at"].day, r["updated_at"].day) for r in read_current(spark, f"{scratch}/t").collect()}
+    assert dates == {1: (1, 1), 2: (1, 2)}
+
+
+def test_appending_nothing_writes_nothing(spark, scratch):
+    import os
+
+    rows = spark.createDataFrame([(1, "a")], "id int, day string")
+    assert append_table(spark, rows.limit(0), f"{scratch}/t", ["day"]) == 0 and not os.path.exists(f"{scratch}/t")
+    assert append_table(spark, rows, f"{scratch}/t", ["day"]) == 1
+    assert append_table(spark, rows.withColumn("more", F.lit(2)), f"{scratch}/t", ["day"]) == 1
+    assert sorted((r["id"], r["more"] or 0) for r in read_appended(spark, f"{scratch}/t").collect()) == [(1, 0), (1, 2)]
