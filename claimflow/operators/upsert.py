@@ -82,12 +82,14 @@ def read_current(spark: SparkSession, path: str, buckets: list[int] | None = Non
 
 def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
                  preserve: tuple[str, ...] = ("created_at",), ignore_nulls: bool = False,
-                 condition: Column | str | None = None) -> DataFrame:
+                 condition: Column | str | None = None,
+                 combine: dict[str, str] | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``; adds a ``_merge`` column.
 
     Matched rows take every source column except the keys and ``preserve`` (NULLs overwrite
     unless ``ignore_nulls``); with ``condition`` (over ``t.<col>`` and ``s.<col>``) a match is
-    updated only where it holds. Unmatched source rows are inserted; NULL keys never match.
+    updated only where it holds. ``combine`` gives columns whose value in an updated row is an
+    expression over both rows. Unmatched source rows are inserted; NULL keys never match.
     ``_merge`` is ``insert``, ``update``, ``keep`` (matched, not updated) or ``stored``.
     """
     if target is None:
@@ -111,6 +113,8 @@ def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
         sc = F.col(f"s.{c}") if in_s else F.lit(None)
         if c in keys:
             val = F.when(F.col("t._t").isNotNull(), tc).otherwise(sc)
+        elif combine and c in combine:
+            val = F.when(do_update, F.expr(combine[c])).otherwise(F.coalesce(tc, sc))
         elif c in preserve:
             val = F.when(F.col("t._t").isNotNull(), tc).otherwise(sc)
         elif not in_s:
@@ -127,11 +131,12 @@ def merge_frames(target: DataFrame | None, source: DataFrame, keys: list[str],
 def upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
            order: list[str | Column] | None = None, preserve: tuple[str, ...] = ("created_at",),
            ignore_nulls: bool = False, condition: Column | str | None = None,
-           collapse: bool = True, buckets: int = BUCKETS) -> dict[str, int]:
+           collapse: bool = True, buckets: int = BUCKETS,
+           combine: dict[str, str] | None = None) -> dict[str, int]:
     """Upsert ``source`` into the table at ``path``; creates it when missing.
 
     The source is first collapsed to one row per key (last non-NULL value per column in
-    ``order``); without rows nothing is written. ``buckets`` must be the same for all upserts of a
+    ``order``) and merged by the rules of ``merge_frames``; without rows nothing is written. ``buckets`` must be the same for all upserts of a
     table. Returns
     ``{"inserted": n, "updated": m, "version": v}``.
     """
@@ -141,7 +146,8 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: list[str],
     touched = [r[0] for r in source.select(bucket_of(keys, buckets)).distinct().collect()]
     if not touched:
         return {"inserted": 0, "updated": 0, "version": max(versions(spark, path), default=0)}
-    merged = merge_frames(read_current(spark, path, touched), source, keys, preserve, ignore_nulls, condition)
+    merged = merge_frames(read_current(spark, path, touched), source, keys, preserve, ignore_nulls, condition,
+                          combine)
     obs = Observation("upsert")
     merged = merged.observe(obs, F.count_if(F.col("_merge") == "insert").alias("inserted"),
                             F.count_if(F.col("_merge") == "update").alias("updated"))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.text import parse_instant, strip
+from claimflow.operators.materialize import materialize
+from claimflow.operators.upsert import next_version, versions
 from claimflow.plans.defaults import AS_OF
+from claimflow.session import scratch_path
 from claimflow.sources.messages import distinct_messages, header_value, read_messages
 
 KNOWN_TARGETS = ("enrichment-pending", "downloads-pending", "uploads-pending", "entity-writes")
@@ -77,10 +80,30 @@ def redeliveries(released: DataFrame, already_released: DataFrame | None = None)
                       F.col("offset").alias("source_offset"))
 
 
+def publish_due(released: DataFrame, out: str) -> int:
+    """Publish due messages that no earlier call has published; returns how many.
+
+    Each call adds one folder ``<out>/version=<n>`` of messages. What the complete folders hold is
+    released, so a call that stops midway has released nothing and the next one does it all.
+    """
+    spark = released.sparkSession
+    done = [f"{out}/version={n}" for n in versions(spark, out)]
+    before = spark.read.parquet(*done).select(
+        F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset")) if done else None
+    due = materialize(redeliveries(released, before), "due-retries")
+    published = due.count()
+    if published:
+        due.write.parquet(f"{out}/version={next_version(spark, out)}")
+    return published
+
+
 def due_retry_release(spark: SparkSession, root: str, as_of=AS_OF, targets=KNOWN_TARGETS,
-                      max_retries: int = MAX_RETRIES) -> DataFrame:
+                      max_retries: int = MAX_RETRIES, published: str | None = None) -> DataFrame:
+    """The outcome of every delayed retry; due ones are published under ``published``."""
     out = release_retries(read_messages(spark, root, "retry_messages"), as_of, targets,
                           max_retries)
+    publish_due(out, published or scratch_path(spark, "published-retries"))
     return out.select("partition", "offset", "trace_id", "outcome", "reason", "target_topic",
                       "retry_count", "scheduled_at")
 

@@ -360,11 +360,14 @@ def seen_key_ledger(spark: SparkSession, root: str, ttl_seconds: int = DAY_SECON
     """
     valid = valid_status_events(status_messages(spark, root)).select(
         "partition", "offset", "trace_id", "timestamp")
-    if ledger is not None:
-        seed = ledger.select("trace_id", F.col("seen_at").alias("timestamp"),
-                             F.lit(-1).cast("int").alias("partition"),
-                             F.lit(-1).cast("bigint").alias("offset"))
-        valid = valid.unionByName(seed)
+    if ledger is None:  # the ledger of the stored events holds the same decisions
+        new = accepted_status_events(spark, root).select("partition", "offset", F.lit("new").alias("verdict"))
+        return valid.join(new, ["partition", "offset"], "left").select(
+            "partition", "offset", "trace_id", F.coalesce("verdict", F.lit("seen")).alias("verdict"))
+    seed = ledger.select("trace_id", F.col("seen_at").alias("timestamp"),
+                         F.lit(-1).cast("int").alias("partition"),
+                         F.lit(-1).cast("bigint").alias("offset"))
+    valid = valid.unionByName(seed)
     lab = ttl_label(valid, "trace_id", "timestamp", ["partition", "offset"], ttl_seconds)
     return lab.where(F.col("offset") >= 0).select(
         "partition", "offset", "trace_id",

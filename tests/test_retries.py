@@ -73,3 +73,18 @@ def test_envelopes_split_into_equal_counts(spark):
     assert ordered == list(range(50))
     others = {r["batch_id"]: (r["envelope"], r["status"]) for r in out if r["batch_id"] != "b1"}
     assert others == {"b2": ("b2", "ok"), "b3": ("b3_oversized", "oversized")}
+
+
+def test_due_retries_are_published_once(spark, scratch):
+    def released(*outcomes):
+        rows = [("retry", 0, i, o, "uploads-pending", None, bytearray(b"task")) for i, o in enumerate(outcomes)]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long, outcome string, "
+                                           "target_topic string, key binary, value binary")
+
+    out = f"{scratch}/published"
+    assert retries.publish_due(released("due", "waiting", "dead"), out) == 1
+    assert retries.publish_due(released("due", "due", "dead"), out) == 1
+    assert retries.publish_due(released("due", "due", "dead"), out) == 0
+    sent = spark.read.parquet(out).collect()
+    assert sorted((r["source_offset"], r["topic"], bytes(r["value"])) for r in sent) == [
+        (0, "uploads-pending", b"task"), (1, "uploads-pending", b"task")]
