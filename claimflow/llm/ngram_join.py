@@ -15,8 +15,15 @@ Equal sets count as one. In the list of an index entry every set is first compar
 only; then sets of different components in the list are compared with each other. What is already
 known to be connected is never paired, so most large groups of near copies cost few comparisons a copy.
 
+With each entry goes the most that its set can have in common with another one if the entry is the first
+they share: for a rare shingle what follows it, for frequent pairs all frequent shingles. Similar sets
+pass this bound at their first shared entry. It rules out most pairs of a list while that is joined, and
+as one set of each passing pair has more left than half of what both need, sets without that are never
+paired with each other.
+
 A pair is compared in full only if the parities of both sets, about one bit for each shingle, allow it:
-each shingle that only one set has changes one bit, so more differing bits than that rule it out.
+each shingle that only one set has changes one bit, so more differing bits than that rule it out. A
+few hundred of these bits do the same within the join of a list.
 """
 
 from __future__ import annotations
@@ -42,6 +49,8 @@ COUNTERS = 1 << 22
 COUNTER_BLOCKS = 32
 # The level of frequent shingles; rarer ones have levels from 0.
 FREQUENT = 9
+# Bits of the parities that lists carry.
+SKETCH_BITS = 512
 # Set keys that a task remembers, so that it indexes copies that follow each other once.
 RECENT = 100_000
 
@@ -59,8 +68,12 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(42)).astype(np.int64)  # COUNTERS = 2 ** 22
 
 
-def signatures(shingles: np.ndarray, levels: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
-    """Index entries of one set: rare shingles of its prefix and pairs of frequent neighbours."""
+def signatures(shingles: np.ndarray, levels: np.ndarray,
+               similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of one set: rare shingles of its prefix and pairs of frequent neighbours.
+
+    With each comes the most that the set shares with one that has no earlier entry in common.
+    """
     n = len(shingles)
     order = shingles >> np.uint64(4) | levels[_counter(shingles)].astype(np.uint64) << np.uint64(60)
     order.sort()
@@ -68,12 +81,14 @@ def signatures(shingles: np.ndarray, levels: np.ndarray, similarity: int = SIMIL
     plain = n - (n * similarity + 99) // 100 + 1
     extended = order[rare:(2 * n * (100 - similarity)) // 100 + 2]
     pairs = mixed(extended[:-1] * np.uint64(0xA24BAED4963EE407) + mixed(extended[1:]))
-    return np.concatenate([order[:min(rare, plain)], pairs])
+    single = min(rare, plain)
+    left = np.concatenate([n - np.arange(single), np.full(len(pairs), n - rare)])
+    return np.concatenate([order[:single], pairs]), left
 
 
-def parities(shingles: np.ndarray) -> bytes:
-    """Whether an odd or even number of shingles falls on each of about as many bits."""
-    bits = 1 << max(6, len(shingles).bit_length())
+def parities(shingles: np.ndarray, bits: int = 0) -> bytes:
+    """Whether an odd or even number of shingles falls on each of ``bits``, by default about as many."""
+    bits = bits or 1 << max(6, len(shingles).bit_length())
     odd = np.bincount((shingles >> np.uint64(10)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -89,30 +104,32 @@ def least_difference(one: bytes, two: bytes) -> int:
 
 
 def _describe(texts: DataFrame) -> DataFrame:
-    """``id``, ``n_shingles`` and ``key`` of each text; counter blocks in rows with a ``block``."""
-    names = ["id", "n_shingles", "key", "parity", "block", "counts"]
+    """``id``, ``n_shingles``, ``key`` and parities of each text; counter blocks in rows with a ``block``."""
+    names = ["id", "n_shingles", "key", "parity", "sketch", "block", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(COUNTERS, np.uint32), None
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
         for batch in batches:
             kind = batch.schema[0].type
             sets = shingle_sets(batch.column(1).to_pylist())
             if sets:
                 np.add.at(counts, _counter(np.concatenate(sets)), 1)
             columns = [[len(s) for s in sets], [set_key(s) for s in sets],
-                       [parities(s) for s in sets], *[[None] * len(sets)] * 2]
+                       [parities(s) for s in sets],
+                       [np.frombuffer(parities(s, SKETCH_BITS), np.int64) for s in sets], *[[None] * len(sets)] * 2]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=names)
         if kind is not None:
             for block, part in enumerate(np.split(counts, COUNTER_BLOCKS)):
-                row = [[None], [None], [None], [block], [zlib.compress(part.tobytes(), 1)]]
+                row = [[None], [None], [None], [None], [block], [zlib.compress(part.tobytes(), 1)]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(1, kind), *(pa.array(c, t) for c, t in zip(row, types, strict=True))], names=names)
 
     kind = texts.schema[0].dataType.simpleString()
     return materialize(texts.mapInArrow(
-        run, f"id {kind}, n_shingles bigint, key bigint, parity binary, block int, counts binary"), "shingle-sets")
+        run, f"id {kind}, n_shingles bigint, key bigint, parity binary, sketch array<bigint>, "
+             "block int, counts binary"), "shingle-sets")
 
 
 def _levels(described: DataFrame) -> np.ndarray:
@@ -138,7 +155,7 @@ def _levels(described: DataFrame) -> np.ndarray:
 
 
 def _index(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``entry``, ``key`` and ``n`` for each index entry of each set."""
+    """``entry``, ``key``, ``n`` and ``left`` (see ``signatures``) for each index entry of each set."""
     shared = texts.sparkSession.sparkContext.broadcast(levels.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,19 +172,28 @@ def _index(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                     found.append(signatures(s, level))
                     keys.append((key, len(s)))
             if found:
-                sizes = [len(f) for f in found]
+                sizes = [len(entries) for entries, _ in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
+                    [pa.array(np.concatenate([entries for entries, _ in found]).view(np.int64)),
                      pa.array(np.repeat(np.array([k for k, _ in keys], np.int64), sizes)),
-                     pa.array(np.repeat(np.array([n for _, n in keys], np.int32), sizes))],
-                    names=["entry", "key", "n"])
+                     pa.array(np.repeat(np.array([n for _, n in keys], np.int32), sizes)),
+                     pa.array(np.concatenate([left for _, left in found]).astype(np.int32))],
+                    names=["entry", "key", "n", "left"])
 
-    return texts.select("text").mapInArrow(run, "entry bigint, key bigint, n int")
+    return texts.select("text").mapInArrow(run, "entry bigint, key bigint, n int, left int")
 
 
 def _fits(a: str, b: str) -> str:
-    """Whether two set sizes allow the least similarity."""
-    return f"100 * least({a}, {b}) >= {SIMILARITY} * greatest({a}, {b})"
+    """Whether the sizes of two sets, and what is left of them at an entry, allow the least similarity.
+
+    The columns are ``<a>n``, ``<a>left`` and those of ``b``.
+    """
+    return (f"100 * least({a}n, {b}n) >= {SIMILARITY} * greatest({a}n, {b}n) and "
+            f"{100 + SIMILARITY} * least({a}left, {b}left) >= {SIMILARITY} * ({a}n + {b}n)")
+
+
+# Of two sets that fit, one has at least half of what both need left.
+AMPLE = f"{100 + SIMILARITY} * left >= {2 * SIMILARITY} * n"
 
 
 def _lists(index: DataFrame) -> DataFrame:
@@ -175,31 +201,30 @@ def _lists(index: DataFrame) -> DataFrame:
 
     The leader is the entry's least key. Rows stream past in order, so no list is held in memory.
     """
-    names = ["entry", "leader", "leader_n", "key", "n"]
+    names = ["entry", "leader", "leader_n", "leader_left", "key", "n", "left"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((3, 0), np.int64)  # entry, key and n of the row before
-        lead = np.zeros((2, 0), np.int64)  # key and n of its leader
+        last = np.zeros((4, 0), np.int64)  # entry, key, n and left of the row before
+        lead = np.zeros((3, 0), np.int64)  # key, n and left of its leader
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], 1)
-            entry, key, n = rows
+            entry, sets = rows[0], rows[1:]
+            key = sets[0]
             start = np.concatenate([[True], entry[1:] != entry[:-1]])
             first = np.maximum.accumulate(np.where(start, np.arange(len(entry)), 0))
-            leader, leader_n = key[first], n[first]
+            leaders = sets[:, first]
             if lead.size and len(entry):  # the first entry goes on from the batch before
-                same = first == 0
-                leader, leader_n = np.where(same, lead[0], leader), np.where(same, lead[1], leader_n)
+                leaders = np.where(first == 0, lead, leaders)
             new = np.flatnonzero(~start & (key != np.concatenate([key[:1], key[:-1]])))
-            opens = new[key[new - 1] == leader[new]]  # the second set of a list brings its leader along
-            out = [np.concatenate(p) for p in (
-                (entry[new], entry[opens]), (leader[new], leader[opens]), (leader_n[new], leader_n[opens]),
-                (key[new], leader[opens]), (n[new], leader_n[opens]))]
-            last, lead = rows[:, -1:], np.array([leader[-1:], leader_n[-1:]])
+            opens = new[key[new - 1] == leaders[0][new]]  # the second set of a list brings its leader along
+            both = np.concatenate([new, opens])
+            out = [entry[both], *leaders[:, both], *np.concatenate([sets[:, new], leaders[:, opens]], 1)]
+            last, lead = rows[:, -1:], leaders[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
 
-    return (index.select("entry", "key", F.col("n").cast("bigint")).repartition("entry")
+    return (index.select("entry", "key", *[F.col(c).cast("bigint") for c in ("n", "left")]).repartition("entry")
             .sortWithinPartitions("entry", "key").mapInArrow(run, ", ".join(f"{c} bigint" for c in names)))
 
 
@@ -249,32 +274,38 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "one", "two").mapInArrow(compared, "a bigint, b bigint"))
 
 
-def _unsettled(lists: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``lists`` (entry, key, n) that hold several components, with each set's ``component``."""
-    rows = (lists.select("entry", "key", "n")
+def _unsettled(lists: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``lists`` (entry, key, n, left) that hold several components, with each set's ``component``
+    and ``sketch``."""
+    rows = (lists.select("entry", "key", "n", "left")
             .join(small_side(known.select(F.col("node").alias("key"), "component")), "key", "left")
             .withColumn("component", F.coalesce("component", "key")))
     several = (rows.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                .where("least != most").select("entry"))
-    return materialize(rows.join(several, "entry", "left_semi"), "unsettled")
+    return materialize(rows.join(several, "entry", "left_semi").join(sets.select("key", "sketch"), "key"), "unsettled")
 
 
 def _pairs(sets: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys in one list, of different components and fitting sizes."""
-    other = others.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "component")))
-    return (sets.join(other, "entry").where("component != other_component").where(_fits("n", "other_n"))
+    """Pairs (a, b) of keys in one list that fit and are of different components."""
+    def joined(sets: DataFrame, others: DataFrame) -> DataFrame:
+        other = others.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "left", "component", "sketch")))
+        differing = "aggregate(zip_with(sketch, other_sketch, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+        return (sets.join(other, "entry").where("component != other_component").where(_fits("", "other_"))
+                .where(f"{100 + SIMILARITY} * {differing} <= {100 - SIMILARITY} * (n + other_n)"))
+
+    return (joined(sets, others.where(AMPLE)).unionByName(joined(sets.where(AMPLE), others.where(f"not ({AMPLE})")))
             .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct())
 
 
 def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the set keys that are linked with others."""
     sets = materialize(described.where("id is not null and key != 0").groupBy("key").agg(
-        F.min(F.struct("id", "n_shingles", "parity")).alias("one")).select("key", "one.*"), "sets")
+        F.min(F.struct("id", "n_shingles", "parity", "sketch")).alias("one")).select("key", "one.*"), "sets")
     lists = materialize(_lists(_index(texts, _levels(described))), "lists")
-    tried = materialize(lists.where("key != leader").where(_fits("n", "leader_n"))
+    tried = materialize(lists.where("key != leader").where(_fits("", "leader_"))
                         .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
     known = materialize(components(_links(tried, sets, texts)), "components")
-    lists = _unsettled(lists, known)
+    lists = _unsettled(lists, known, sets)
     # Of two components in a list, at least one is not the least.
     least = lists.groupBy("entry").agg(F.min("component").alias("least"))
     outside = materialize(lists.join(least, "entry").where("component != least"), "outside")
