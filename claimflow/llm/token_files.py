@@ -19,15 +19,19 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.batches import document_texts, read_bytes, small_batches
 from claimflow.llm.prefix_bpe import REMEMBERED
+from claimflow.llm.token_counts import byte_alphabet
 from claimflow.operators.materialize import materialize
 from claimflow.session import scratch_path
 from claimflow.sources.tables import read_table
@@ -71,13 +75,23 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(spec.decode())
         self.known: dict[str, bytes] = {"": b""}
         self.lowers = '"Lowercase"' in json.dumps(json.loads(spec)["normalizer"])
-        suffix = json.loads(spec)["model"].get("end_of_word_suffix") or ""
+        model = json.loads(spec)["model"]
+        suffix = model.get("end_of_word_suffix") or ""
         self.ends = np.array([bool(suffix) and self.tokenizer.id_to_token(i).endswith(suffix)
                               for i in range(self.tokenizer.get_vocab_size())])
+        # tiktoken gives the same ids, faster, if a zero byte stands for the end of a word.
+        octets = {c: b for b, c in enumerate(byte_alphabet())}
+        self.fast = suffix and tiktoken.Encoding("words", pat_str="[^\0]+\0", special_tokens={}, mergeable_ranks={
+            bytes(octets[c] for c in token.removesuffix(suffix)) + b"\0" * token.endswith(suffix): i
+            for token, i in model["vocab"].items() if not token.startswith("<|")})
 
     def _words(self, words: list[str]) -> None:
         """Learn words made of letters alone, which end where a token with the end-of-word mark does."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        joined = "\0".join([*words, ""])
+        if self.fast and joined == joined.lower() and is_normalized("NFC", joined):
+            ids = self.fast.encode_to_numpy(joined).astype("<u4")
+        else:
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends[ids]) + 1
         if len(ends) != len(words):
             self._chunks(words)
@@ -98,20 +112,27 @@ class ChunkEncoder:
             text = text.lower()
         chunks = text.replace("\n", " ").split(" ")
         known = self.known
+        try:
+            return b"".join(map(known.__getitem__, chunks))
+        except KeyError:
+            pass
         if len(known) > REMEMBERED:
             known.clear()
             known[""] = b""
-        new = {c for c in chunks if c not in known}
-        # A word and a full stop or comma after it are encoded apart.
-        marked = {c for c in new if c[-1] in ".," and c[:-1].isalpha()}
-        words = {c for c in new if c.isalpha()} | {c[:-1] for c in marked if c[:-1] not in known}
+        new = set(chunks).difference(known)
+        words = {c for c in new if c.isalpha()}
+        # A word and the punctuation after it are encoded apart.
+        marked = {c: word for c in new - words if (word := c.rstrip(punctuation)).isalpha()}
+        words.update(w for w in marked.values() if w not in known)
         if words:
             self._words(list(words))
-        if rest := [*(new - marked - words), *(m for m in ".," if marked and m not in known)]:
-            self._chunks(rest)
-        for c in marked:
-            known[c] = known[c[:-1]] + known[c[-1]]
-        return b"".join([known[c] for c in chunks])
+        rest = {c for c in new if c not in known and c not in marked}
+        rest.update(tail for c, w in marked.items() if (tail := c[len(w):]) not in known)
+        if rest:
+            self._chunks(list(rest))
+        for c, word in marked.items():
+            known[c] = known[word] + known[c[len(word):]]
+        return b"".join(map(known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=1)
