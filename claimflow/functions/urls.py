@@ -65,7 +65,8 @@ SENSITIVE_PARAMS = ("sig", "signature", "sv", "se", "st", "sp", "sr", "spr", "x-
 # Secrets in free text, by the form they are written in: (pattern, replacement).
 SECRET_FORMS = (
     # Authorization headers
-    (r"(?i)\b(bearer|basic)\s+[\w.~+/-]{8,}=*", "$1 [REDACTED]"),
+    (r"(?i)\b(bearer)\s+[\w.~+/-]{8,}=*", "$1 [REDACTED]"),
+    (r"""(?i)(\bauthorization["']?\s*[:=]\s*["']?basic)\s+[\w+/-]+=*""", "$1 [REDACTED]"),
     # signed tokens of three base64url parts, the first a JSON object
     (r"\beyJ[\w-]+\.[\w-]+\.[\w-]*", "[REDACTED]"),
     # the password in scheme://user:password@host

@@ -435,7 +435,7 @@ def _message_view(df: DataFrame) -> DataFrame:
 def sample_messages(messages: DataFrame, n: int = 10, start=None) -> DataFrame:
     """Per partition the ``n`` latest messages, or the first ``n`` from ``start`` (a
     timestamp, or an offset when an integer)."""
-    msgs = distinct_messages(messages)
+    msgs = messages
     if start is None:
         order = F.col("offset").desc()
     else:
@@ -445,7 +445,9 @@ def sample_messages(messages: DataFrame, n: int = 10, start=None) -> DataFrame:
             msgs = msgs.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
         order = F.col("offset").asc()
     w = Window.partitionBy("topic", "partition").orderBy(order)
-    return _message_view(msgs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
+    # Copies of a message share its rank, so they are dropped from the few rows that are left.
+    ranked = msgs.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n)
+    return _message_view(distinct_messages(ranked))
 
 
 def sample_partitions(spark: SparkSession, root: str, n: int = 10, start=None) -> DataFrame:
@@ -475,14 +477,14 @@ def search_messages(messages: DataFrame, query: str, start=None, end=None,
     ``path=value`` (a dotted path and ``=``) compares the value at the path exactly;
     anything else is a case-insensitive substring of the message text.
     """
-    msgs = _in_range(distinct_messages(messages), start, end)
+    msgs = _in_range(messages, start, end)
     text = F.col("value").cast("string")
     if "." in query and "=" in query:
         path, want = query.split("=", 1)
         cond = json_path_text(text, path.strip()) == F.lit(want)
     else:
         cond = F.lower(text).contains(query.lower())
-    top = msgs.where(cond).orderBy(F.col("timestamp").desc(), F.col("partition").desc(),
+    top = distinct_messages(msgs.where(cond)).orderBy(F.col("timestamp").desc(), F.col("partition").desc(),
                                    F.col("offset").desc()).limit(k)
     return _message_view(top)
 
@@ -557,7 +559,7 @@ def log_redaction(spark: SparkSession, root: str, max_length: int = 500) -> Data
 
 def csv_export_rows(messages: DataFrame, start=None, end=None) -> DataFrame:
     """Six export columns, newest first."""
-    msgs = _in_range(distinct_messages(messages), start, end)
+    msgs = distinct_messages(_in_range(messages, start, end))
     return msgs.select(
         "partition", F.col("offset").alias("sequence"), "offset",
         iso_utc_text("timestamp").alias("time"),
@@ -580,8 +582,7 @@ def replay_messages(messages: DataFrame, partition: int, start, end, destination
                     ) -> DataFrame:
     """One partition's messages in [start, end] re-addressed to ``destination`` with key and
     body byte-identical, in offset order."""
-    msgs = _in_range(distinct_messages(messages).where(F.col("partition") == partition),
-                     start, end)
+    msgs = distinct_messages(_in_range(messages.where(F.col("partition") == partition), start, end))
     return msgs.select(F.lit(destination).alias("topic"), F.col("offset").alias("source_offset"),
                        "key", "value").orderBy("source_offset")
 

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
     session = build_session("local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(ckpt),
         "spark.ui.showConsoleProgress": "false",
     })

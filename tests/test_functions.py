@@ -142,3 +142,13 @@ def test_redact_text_forms(spark):
     assert not any(s in out for s in ("abcdef", "hunter", "s3cr3t"))
     assert "page=2" in out and "monkey=banana" in out
 
+
+
+def test_basic_is_a_secret_in_authorization_headers_only(spark):
+    from claimflow.functions.urls import redact_text
+
+    # made-up credentials
+    lines = ["Basic validation failed", "Authorization: Basic bWFkZTp1cA==", '"authorization": "basic bWFkZTp1cA=="']
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").select("i", redact_text("t").alias("t"))
+    assert [r["t"] for r in found.orderBy("i").collect()] == [
+        lines[0], "Authorization: Basic [REDACTED]", '"authorization": "basic [REDACTED]"']
