@@ -325,19 +325,20 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
     Law: processed = rejected + duplicate_in_batch + duplicate_prior + accepted.
     """
-    parsed = parse_status_messages(status_messages(spark, root)).withColumn(
-        "day", F.to_date("timestamp"))
+    assignment = F.from_json("data_json", "assignmentId string")["assignmentId"]
+    # The log is parsed once, into the few columns that are counted.
+    parsed = materialize(parse_status_messages(status_messages(spark, root)).select(
+        "partition", "offset", "timestamp", "trace_id", "reject_reason", F.to_date("timestamp").alias("day"),
+        (F.coalesce(assignment, F.lit("")) == "").alias("unassigned")), "parsed")
     valid = parsed.where(F.col("reject_reason").isNull())
     labeled = ttl_label(valid, "trace_id", "timestamp", ["partition", "offset"])
-    d = F.from_json("data_json", DATA_SCHEMA)["assignmentId"]
     per_valid = labeled.groupBy("day").agg(
         F.count_if(~F.col("ttl_accepted") & (F.to_date("ttl_accepted_ts") == F.col("day")))
         .alias("duplicate_in_batch"),
         F.count_if(~F.col("ttl_accepted") & (F.to_date("ttl_accepted_ts") < F.col("day")))
         .alias("duplicate_prior"),
         F.count_if(F.col("ttl_accepted")).alias("accepted"),
-        F.count_if(F.col("ttl_accepted") & (F.coalesce(d, F.lit("")) == F.lit("")))
-        .alias("skipped"),
+        F.count_if(F.col("ttl_accepted") & F.col("unassigned")).alias("skipped"),
     )
     per_all = parsed.groupBy("day").agg(
         F.count(F.lit(1)).alias("processed"),
