@@ -25,6 +25,12 @@ def _filesystem(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark, path: str) -> bool:
+    """True when there is a file or folder at ``path``."""
+    fs, p, _ = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed(spark, path: str) -> bool:
     """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
     fs, p, jvm = _filesystem(spark, path)

@@ -2,7 +2,7 @@
 rows for a later write.
 
 All three are relational: header lookups and ``CASE`` chains for the release, a join to the
-media table for fresh links, and window sums and counts to cut failed rows into equal-count
+media table for fresh links, and running totals over sorted parts to cut failed rows into equal-count
 chunks under a byte limit (each chunk is bounded by that limit, so its rows may be gathered).
 """
 
@@ -116,13 +116,24 @@ def link_file_name(url):
     return F.substring_index(F.substring_index(url, "?", 1), "/", -1)
 
 
+def _two_links(links: DataFrame, keys: list[str]) -> DataFrame:
+    """The two different links with the smallest media ids for each of ``keys``.
+
+    One of them always differs from a link that failed, so no other is needed to replace it.
+    """
+    order = Window.partitionBy(*keys).orderBy("_mid", "_link")
+    return (links.groupBy(*keys, "_link").agg(F.min("_mid").alias("_mid"))
+            .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= 2).drop("_place"))
+
+
 def refresh_links(failures: DataFrame, media: DataFrame, tasks: DataFrame) -> DataFrame:
     """Fresh links for retryable failures caused by expired or forbidden links.
 
     ``failures`` has media_id, route, error_category, error_message, attachment_url and
     assignment_id. A fresh link is a media ``full_download_link`` different from the failed
     URL with the same file name, in the assignment's project when that is known. Failures
-    without one are dead-lettered.
+    without one are dead-lettered. Each failure meets at most two links, however many media
+    share its file name.
     """
     msg = F.lower(F.coalesce(F.col("error_message"), F.lit("")))
     hit = F.lit(False)
@@ -134,17 +145,18 @@ def refresh_links(failures: DataFrame, media: DataFrame, tasks: DataFrame) -> Da
                            F.col("project_id").alias("_project"))
     cand = (cand.withColumn("_aid", F.col("assignment_id").try_cast("bigint"))
             .join(project, "_aid", "left")
-            .withColumn("_name", link_file_name(F.col("attachment_url"))))
+            .select("media_id", "attachment_url", "_project",
+                    link_file_name(F.col("attachment_url")).alias("_name")))
     links = media.where(F.col("full_download_link").isNotNull()).select(
-        F.col("project_id").alias("_mp"), F.col("media_id").alias("_mid"),
+        F.col("project_id").alias("_project"), F.col("media_id").alias("_mid"),
         F.col("full_download_link").alias("_link"),
         link_file_name(F.col("full_download_link")).alias("_name"))
-    cond = ((cand["_name"] == links["_name"]) & (links["_link"] != cand["attachment_url"])
-            & (cand["_project"].isNull() | (links["_mp"] == cand["_project"])))
-    matched = cand.join(links, cond, "left").select(cand["media_id"], links["_mid"],
-                                                    links["_link"])
+    of_project = materialize(_two_links(links, ["_project", "_name"]), "links")
+    matched = (cand.where(F.col("_project").isNotNull()).join(of_project, ["_project", "_name"], "left")
+               .unionByName(cand.where(F.col("_project").isNull())
+                            .join(_two_links(of_project, ["_name"]), "_name", "left")))
     best = matched.groupBy("media_id").agg(
-        F.min(F.when(F.col("_link").isNotNull(), F.struct("_mid", "_link"))).alias("_b"))
+        F.min(F.when(F.col("_link") != F.col("attachment_url"), F.struct("_mid", "_link"))).alias("_b"))
     new_url = F.col("_b")["_link"]
     return best.select("media_id", F.when(new_url.isNotNull(), F.lit("refreshed"))
                        .otherwise(F.lit("dead_letter")).alias("outcome"),
@@ -173,6 +185,28 @@ def expired_link_refresh(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 # -------------------------------------------------------------------- failed packages
 
 
+def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``_rn``, their place from 1 within ``group`` by ``order``.
+
+    Rows are sorted into ranges that cut through large groups, numbered within their range, and moved
+    on by what earlier ranges hold of the same group, so no group passes through one task. Rows that
+    tie, exact copies included, are spread by their place in the written input.
+    """
+    placed = materialize(rows, "rows-to-number").withColumn("_place", F.monotonically_increasing_id())
+    keys = [group, *order, "_place"]
+    ranges = materialize(placed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_place", F.monotonically_increasing_id())
+                         .withColumn("_range", F.shiftright("_place", 33)), "numbered-rows")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy(group, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_held"))
+              .withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+              .select(F.col(group).alias("_group"), F.col("_range").alias("_of"), "_first", "_before"))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of"))
+    return (ranges.join(starts, same)
+            .withColumn("_rn", F.col("_place") - F.col("_first") + F.col("_before") + 1)
+            .select(*rows.columns, "_rn"))
+
+
 def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
                         max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
     """Envelopes of failed rows per batch.
@@ -180,22 +214,19 @@ def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
     A batch whose JSON rows total more than ``max_bytes`` is cut into chunks of equal row count,
     as many rows as fit if all were as large as the largest, named ``{batch}_chunk_{i}of{n}``; a smaller batch is one
     envelope named after the batch. A single row larger than ``max_bytes`` cannot be sent:
-    it gets its own envelope with status ``oversized``.
+    it gets its own envelope with status ``oversized``. Batches may be of any size.
     """
     payload = F.to_json(F.struct(*[F.col(c) for c in rows.columns if c != batch_col]))
     df = rows.select(F.col(batch_col).alias("batch_id"), *order, payload.alias("row_json"))
-    df = df.withColumn("row_bytes", F.octet_length("row_json"))
+    df = materialize(df.withColumn("row_bytes", F.octet_length("row_json")), "failed-rows")
     big = df.where(F.col("row_bytes") > max_bytes)
     ok = df.where(F.col("row_bytes") <= max_bytes)
-    w_all = Window.partitionBy("batch_id")
-    w_ord = Window.partitionBy("batch_id").orderBy(*order)
-    ok = (ok.withColumn("_total", F.sum("row_bytes").over(w_all))
-          .withColumn("_count", F.count(F.lit(1)).over(w_all))
-          .withColumn("_fit", F.floor(F.lit(max_bytes) / F.max("row_bytes").over(w_all)))
-          .withColumn("_rn", F.row_number().over(w_ord)))
+    totals = ok.groupBy("batch_id").agg(
+        F.sum("row_bytes").alias("_total"), F.count("*").alias("_count"),
+        F.floor(F.lit(max_bytes) / F.max("row_bytes")).alias("_fit"))
     n = F.when(F.col("_total") > max_bytes, F.ceil(F.col("_count") / F.col("_fit"))
                ).otherwise(F.lit(1))
-    ok = ok.withColumn("_n", n.cast("int")).withColumn(
+    ok = number_rows(ok, "batch_id", order).join(totals, "batch_id").withColumn("_n", n.cast("int")).withColumn(
         "_chunk", (F.floor((F.col("_rn") - 1) * F.col("_n") / F.col("_count")) + 1).cast("int"))
     name = F.when(F.col("_n") > 1, F.concat(F.col("batch_id"), F.lit("_chunk_"),
                                             F.col("_chunk").cast("string"), F.lit("of"),
@@ -217,11 +248,7 @@ def package_failed_rows(rows: DataFrame, batch_col: str, order: list[str],
 
 def failed_batch_packages(spark: SparkSession, root: str,
                           max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
-    """Failed transfer attempts packaged into envelopes under ``max_bytes``.
-
-    A write batch is one UTC hour of attempts: the ranking that cuts a batch into equal-count
-    chunks runs per batch, so batches must stay bounded (an hour, not a day, of failures).
-    """
+    """Failed transfer attempts packaged into envelopes under ``max_bytes``; a batch is a UTC hour."""
     from claimflow.plans.attachments import transfer_outcomes
 
     failed = transfer_outcomes(spark, root).where(

@@ -21,13 +21,12 @@ order and whose modification times follow that order, which the file source read
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
-from claimflow.operators.materialize import write_once
+from claimflow.operators.materialize import exists, write_once
 from claimflow.operators.upsert import read_current, upsert
 from claimflow.plans.attachments import attachment_inventory_rows, verify_transfers
 from claimflow.plans.defaults import AS_OF
@@ -62,17 +61,17 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, table: str, before: int | None = None):
+def _read_batches(spark: SparkSession, root: str, table: str, before: int | None = None,
+                  schema: StructType | None = None) -> DataFrame | None:
+    """The rows of all batches of ``table``, or of those ``before`` one; None if it has none yet.
+
+    With a ``schema`` batches without rows, which leave no file to take it from, can be read too.
+    """
     path = f"{root}/{table}"
-    if not os.path.isdir(path) and "://" not in path:
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # no batch written yet
+    if not exists(spark, path):
         return None
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return df if before is None else df.where(F.col("batch_id") < before)
 
 
 def accept_against_ledger(valid: DataFrame, out: str, batch_id: int,
@@ -83,26 +82,30 @@ def accept_against_ledger(valid: DataFrame, out: str, batch_id: int,
     ledger rows of earlier batches that can still cover this batch (accepted within ``ttl``
     before its first arrival, for keys it contains) join the TTL evaluation; the batch's own
     accepted keys are written as ledger batch ``batch_id`` and the accepted messages returned.
+    The ledger is partitioned by the day of acceptance, so days that have expired are not read.
     """
     spark = valid.sparkSession
     arrivals = valid.select("trace_id", *ARRIVAL_ORDER)
+    ledger = StructType([*arrivals.schema.fields, StructField("batch_id", LongType()),
+                         StructField("day", DateType())])
     first = arrivals.agg(F.min("timestamp")).first()[0]
     if first is None:
         accepted_keys = arrivals.limit(0)
     else:
-        known = _read_batches(spark, out, "ledger", before=batch_id)
+        known = _read_batches(spark, out, "ledger", batch_id, ledger)
         combined = arrivals
         if known is not None:
             horizon = F.timestamp_add("SECOND", F.lit(-ttl_seconds), F.lit(first))
-            live = (known.where(F.col("timestamp") >= horizon)
+            live = (known.where((F.col("day") >= F.to_date(horizon)) & (F.col("timestamp") >= horizon))
                     .select("trace_id", *ARRIVAL_ORDER)
                     .join(arrivals.select("trace_id").distinct(), "trace_id", "left_semi"))
             combined = arrivals.unionByName(live)
         accepted_keys = ttl_accepted(combined, "trace_id", "timestamp", ["partition", "offset"],
                                      ttl_seconds).join(arrivals, ["trace_id", *ARRIVAL_ORDER],
                                                        "left_semi")
-    write_once(accepted_keys, _batch_path(out, "ledger", batch_id))
-    return valid.join(spark.read.parquet(_batch_path(out, "ledger", batch_id)),
+    path = _batch_path(out, "ledger", batch_id)
+    write_once(accepted_keys.withColumn("day", F.to_date("timestamp")), path, ["day"])
+    return valid.join(spark.read.schema(arrivals.schema).parquet(path),
                       ["trace_id", *ARRIVAL_ORDER], "left_semi")
 
 

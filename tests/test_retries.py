@@ -88,3 +88,43 @@ def test_due_retries_are_published_once(spark, scratch):
     sent = spark.read.parquet(out).collect()
     assert sorted((r["source_offset"], r["topic"], bytes(r["value"])) for r in sent) == [
         (0, "uploads-pending", b"task"), (1, "uploads-pending", b"task")]
+
+
+def test_one_large_batch_is_cut_in_order_across_ranges(spark):
+    # most rows in one batch, many equal in their order, some exact copies, some without a batch time
+    rows = [("hot", i % 7, f"row {i % 500}") for i in range(4000)] + [("small", 1, "a"), ("small", 0, "b")]
+    df = spark.createDataFrame(rows, "batch string, n int, payload string").repartition(5)
+    placed = [(r["batch"], r["_rn"], r["n"]) for r in retries.number_rows(df, "batch", ["n"]).collect()]
+    hot = sorted((rn, n) for batch, rn, n in placed if batch == "hot")
+    assert [rn for rn, _ in hot] == list(range(1, 4001))
+    assert [n for _, n in hot] == sorted(n for batch, n, _ in rows if batch == "hot")
+    out = [r for r in retries.package_failed_rows(df, "batch", ["n"], max_bytes=2000).collect()
+           if r["batch_id"] == "hot"]
+    sent = [json.loads(p) for r in sorted(out, key=lambda r: r["chunk"]) for p in r["payload"]]
+    assert all(r["bytes"] <= 2000 for r in out)
+    assert [p["n"] for p in sent] == [n for _, n in hot]
+    assert sorted((p["n"], p["payload"]) for p in sent) == sorted(r[1:] for r in rows if r[0] == "hot")
+
+
+def test_fresh_link_is_the_first_other_one_of_the_file(spark):
+    # made-up media links and failures for the test
+    media = [(f"m{i}", project, f"https://files.test/{i // 2}/{name}") for i, (project, name) in enumerate(
+        [("p1", "a.jpg"), ("p1", "a.jpg"), ("p1", "a.jpg"), ("p2", "a.jpg"), ("p2", "b.jpg"), ("p2", None)])]
+    tasks = [(1, "p1"), (2, "p2")]
+    urls = ["https://files.test/0/a.jpg", "https://files.test/1/a.jpg?old", "https://files.test/2/b.jpg", None]
+    failures = [(f"f{i}-{a}", "retry", "transient", "403 Forbidden", url, a)
+                for i, url in enumerate(urls) for a in ("1", "2", "9", None)]
+    got = {r["media_id"]: r["new_url"] for r in retries.refresh_links(
+        spark.createDataFrame(failures, "media_id string, route string, error_category string, "
+                                        "error_message string, attachment_url string, assignment_id string"),
+        spark.createDataFrame(media, "media_id string, project_id string, full_download_link string"),
+        spark.createDataFrame(tasks, "assignment_id bigint, project_id string")).collect()}
+    project_of = {"1": "p1", "2": "p2"}
+
+    def name(url):
+        return url.split("?")[0].rsplit("/", 1)[-1]
+
+    for media_id, _, _, _, url, assignment in failures:
+        fresh = [(m, link) for m, project, link in media if link and url and link != url
+                 and name(link) == name(url) and project_of.get(assignment, project) == project]
+        assert got[media_id] == (min(fresh)[1] if fresh else None), media_id
