@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of one Arrow batch. Documents of 100 kB and more then stay within a few hundred MB.
@@ -26,6 +26,27 @@ def document_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                      F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def text_hash(text: Column | str) -> Column:
+    """Tells rows with the same id but different texts apart; a NULL text counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
+def row_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """``row`` (never NULL: ``doc_id`` and ``text_hash``), ``text`` and the ``others`` of each document.
+
+    The order of ``row`` is that of ``doc_id``, rows without one last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", text_hash("text").alias("text_hash"))
+    return docs.select(row.alias("row"), "text", *others)
+
+
+def of_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) those whose ``row`` is in ``rows``."""
+    listed = rows.select(F.col("row.doc_id").alias("listed_id"), F.col("row.text_hash").alias("listed_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(listed["listed_id"]) & (text_hash(docs["text"]) == listed["listed_hash"])
+    return docs.join(listed, same, how)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """A small file (a tokenizer) from any storage Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])

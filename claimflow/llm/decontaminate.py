@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import document_texts, small_batches
+from claimflow.llm.batches import document_texts, of_rows, row_texts, small_batches
 from claimflow.llm.edit_walk import Walks, mixed
 from claimflow.sources.tables import read_table
 
@@ -308,6 +308,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline step: the documents that hold no benchmark item."""
-    found = find_passages(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline step: the documents that hold no benchmark item.
+
+    Rows are judged by their own text, whether they have an id or share it with others.
+    """
+    return of_rows(docs, find_passages(row_texts(docs), read_table(spark, root, "benchmark"), "row"), "left_anti")

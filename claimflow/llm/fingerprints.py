@@ -95,7 +95,7 @@ def fingerprint_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The edited text has its last third replaced by the start of the next document's text, in
     descending order of ``id_col`` (after the last comes the first). Returns ``id_col`` and
     ``FIELDS``. A NULL text counts as empty; rows without an id come last; repeated ids follow each
-    other in order of their texts; an empty table gives no rows; other columns are not read.
+    other in order of a hash of their texts; an empty table gives no rows; other columns are not read.
     """
     spark = small_batches(df.sparkSession)
     texts = document_texts(df, id_col, text_col)
@@ -131,7 +131,8 @@ def fingerprint_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
             part = TaskContext.get().partitionId()
             yield table([[held[0]], *[[None]] * 6, [part], [head], [held[1]]], schema)
 
-    order = [F.col("id").desc_nulls_last(), F.col("text")]
+    # By a hash of the text, as the bounds of the ranges pass through the driver.
+    order = [F.col("id").desc_nulls_last(), F.xxhash64("text")]
     compared = materialize(
         texts.repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(along, f"{fields}, part int, head string, tail string"), "fingerprints")

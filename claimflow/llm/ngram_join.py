@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import document_texts, small_batches, small_side
+from claimflow.llm.batches import document_texts, of_rows, row_texts, small_batches, small_side
 from claimflow.llm.components import components
 from claimflow.llm.edit_walk import mixed
 from claimflow.llm.shingles import shingle_sets
@@ -342,6 +342,14 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline step: of each group of near copies the document with the least id."""
-    dropped = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline step: of each group of near copies the document with the least id.
+
+    Rows without an id come after all others. Of rows that repeat an id and its text one stays. Texts
+    without words are copies of nothing and all stay.
+    """
+    groups = materialize(similar_groups(row_texts(docs), "row"), "groups")
+    copies = groups.where("row != component_id").select("row")
+    repeated = materialize(groups.where("row = component_id and n_shingles > 0").groupBy("row").count()
+                           .where("count > 1").select("row"), "repeated-rows")
+    return of_rows(docs, copies.unionByName(repeated), "left_anti").unionByName(
+        of_rows(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.batches import small_batches
+from claimflow.llm.batches import of_rows, small_batches, text_hash
 from claimflow.llm.forest import Forest
 from claimflow.llm.shingles import shingle_sets
 from claimflow.operators.materialize import materialize
@@ -131,7 +131,8 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     """The chance that each document should be rejected, and whether to keep it.
 
     ``labels`` has ``id_col``, ``quality`` and ``toxic`` (0 or 1); low quality or toxic text is a
-    reject, and rows where both are NULL are no labels. Returns ``id_col``, ``document_rate`` (from the text),
+    reject, and rows where both are NULL are no labels. Returns ``id_col``, ``text_hash`` (which tells
+    rows of one id apart), ``document_rate`` (from the text),
     ``site_rate``, ``reject_rate`` (both combined) and ``keep``. A NULL text counts as empty, NULL
     hosts and paths as groups named by the empty text; without labels every document is kept;
     repeated rows give repeated results; other columns are not read.
@@ -140,7 +141,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     places = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
               for c, n in ((host_col, "host"), (path_col, "path"))]
-    rows = docs.select(F.col(id_col).alias("id"), *places, text)
+    rows = docs.select(F.col(id_col).alias("id"), *places, text_hash(text).alias("text_hash"), text)
     marks = (labels.where("quality is not null or toxic is not null").groupBy(F.col(id_col).alias("id"))
              .agg(F.max(F.expr("int(coalesce(quality, 1) = 0 or coalesce(toxic, 0) = 1)")).alias("label")))
     marks = materialize(marks, "labels")
@@ -153,18 +154,18 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     forest = Forest(_features(labelled.where(half == 1), telling), [*SHAPE, "telling"])
 
     judged = materialize(forest.chance(_features(rows, telling), "document_rate")
-                         .select("id", "host", "path", "document_rate"), "judged")
+                         .select("id", "text_hash", "host", "path", "document_rate"), "judged")
     placed = materialize(judged.select("id", "host", "path").join(marks, "id"), "placed")
     rate = placed.agg(F.avg("label")).head()[0]
     if rate is None:
-        return judged.select(F.col("id").alias(id_col), "document_rate", F.lit(None).cast("double").alias(
+        return judged.select(F.col("id").alias(id_col), "text_hash", "document_rate", F.lit(None).cast("double").alias(
             "site_rate"), F.col("document_rate").alias("reject_rate"), F.lit(True).alias("keep"))
     hosts, paths = site_rates(placed, rate)
     combined = _logit(F.col("document_rate")) + _logit(F.col("site_rate")) - _logit(F.lit(rate))
     return (judged.join(hosts, "host", "left").join(paths, ["host", "path"], "left")
             .withColumn("site_rate", F.coalesce("path_rate", "host_rate", F.lit(rate)))
             .withColumn("reject_rate", 1 / (1 + F.exp(-combined)))
-            .select(F.col("id").alias(id_col), "document_rate", "site_rate", "reject_rate",
+            .select(F.col("id").alias(id_col), "text_hash", "document_rate", "site_rate", "reject_rate",
                     (F.col("reject_rate") < 0.5).alias("keep")))
 
 
@@ -174,6 +175,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline step: the documents that are not rejected."""
-    rejected = classify(docs, read_table(spark, root, "labels")).where("not keep").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline step: the documents that are not rejected.
+
+    Rows are judged by their own text: one without an id can be rejected, and one that shares its id
+    with a rejected text stays.
+    """
+    row = F.struct("doc_id", "text_hash").alias("row")
+    return of_rows(docs, classify(docs, read_table(spark, root, "labels")).where("not keep").select(row), "left_anti")

@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimflow.llm.batches import row_texts, text_hash
 from claimflow.llm.forest import Forest
 from claimflow.operators.materialize import materialize
 from claimflow.sources.tables import read_table
 
 # Characters before a candidate in which its neighbouring word is looked for.
 CONTEXT = 48
-# Bounds on what the forest is fitted on: findings, and documents whose words make the dictionary.
+# Bound on the labelled findings that the forest is fitted on.
 TRAINING_FINDINGS = 50_000
-DICTIONARY_DOCUMENTS = 5_000
-DICTIONARY_WORDS = 50_000
-NEIGHBOURS = 10_000
+# Words that make up at least this share of all words are in the dictionary: half a million at most.
+WORD_SHARE = 2e-6
+# Parts into which the findings of one string are spread.
+PARTS = 16
 # A neighbour's or path's share of secrets is that of this many average findings before any is seen.
 PRIOR = 5
 MARK = "[secret removed]"
@@ -41,7 +43,7 @@ CANDIDATE = rf"{VALUE}|[A-Za-z0-9+/_=\-]{{16,}}"
 # Assigned without quotes, a plain word is no secret; calls and placeholders never are.
 PLAIN = r"^\p{L}?\p{Ll}*\W?$"
 EXPRESSION = r"[(\[{<$]"
-# Secrets of so many characters, not all letters, are removed wherever they stand, others where assigned.
+# Secrets of so many characters, not all letters, are also removed where they are part of longer strings.
 EVERYWHERE = 8
 
 
@@ -81,15 +83,15 @@ def label_by_rules(findings: DataFrame) -> DataFrame:
 
 
 def _words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A dictionary (``word``) and the log chance (``chance``) of each pair of letters, from a sample."""
-    sample = (texts.orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCUMENTS)
-              .select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word")))
-    words = materialize(sample.groupBy("word").agg(F.count("*").alias("n"))
-                        .orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS), "dictionary")
-    pairs = (words.select("n", F.explode(_pairs(F.col("word"))).alias("pair")).groupBy("pair")
+    """A dictionary (``word``) and the log chance (``chance``) of each pair of letters, from all texts."""
+    counts = materialize(texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), F.lit(1)))
+                                      .alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    all_words = counts.agg(F.sum("n")).head()[0] or 0
+    pairs = (counts.select("n", F.explode(_pairs(F.col("word"))).alias("pair")).groupBy("pair")
              .agg(F.sum("n").alias("n")))
     total = F.sum("n").over(Window.partitionBy(F.substring("pair", 1, 1)))
-    return words.select("word"), pairs.select("pair", F.log(F.col("n") / total).alias("chance"))
+    return (counts.where(F.col("n") >= WORD_SHARE * all_words).select("word"),
+            materialize(pairs.select("pair", F.log(F.col("n") / total).alias("chance")), "letter-pairs"))
 
 
 def _pairs(text: Column) -> Column:
@@ -112,11 +114,9 @@ def _string_features(findings: DataFrame, words: DataFrame, pairs: DataFrame) ->
 
 
 def _rates(labelled: DataFrame, column: str, mean: float) -> DataFrame:
-    """Share of secrets by ``column`` for its most frequent values, shrunk toward the ``mean``."""
-    return (labelled.groupBy(column).agg(
-        F.count("*").alias("n"),
+    """Share of secrets by ``column``, shrunk toward the ``mean``; no more rows than labelled findings."""
+    return labelled.groupBy(column).agg(
         ((F.sum("label") + PRIOR * mean) / (F.count("*") + PRIOR)).alias(f"{column}_rate"))
-        .orderBy(F.desc("n"), column).limit(NEIGHBOURS).drop("n"))
 
 
 def scan(df: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
@@ -145,7 +145,10 @@ def scan(df: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id
         kinds = F.regexp_count("candidate", F.lit(
             "[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"))
         length = F.length("candidate")
-        return (rows.join(_string_features(rows, words, pairs), "candidate")
+        parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+        strings = _string_features(rows, words, pairs).select("*", parts)
+        return (rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
+                .join(strings, ["candidate", "part"]).drop("part")
                 .join(F.broadcast(near), "neighbour", "left").join(F.broadcast(under), "path", "left")
                 .withColumns({"length": length, "changes": kinds / length,
                               "digit_share": F.regexp_count("candidate", F.lit("[0-9]")) / length,
@@ -166,23 +169,47 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "chance", "is_secret")
 
 
-def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline step: all documents, with ``MARK`` in place of each secret."""
-    secrets = (scan(docs).where("is_secret").groupBy("doc_id")
-               .agg(F.collect_set("candidate").alias("secrets")))
-    # Longer ones first, in case one is part of another.
-    ordered = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
+def _without(text: Column, places: Column) -> Column:
+    """``text`` with ``MARK`` in the ``places`` (``start``, ``length``), and where their strings stand else.
+
+    Short strings go elsewhere only as whole words that mix letters with other characters, plain words
+    stay there.
+    """
+    def end(i: Column | int) -> Column:
+        return F.coalesce(F.get(places, i)["start"] + F.get(places, i)["length"], F.lit(1))
+
+    pieces = F.transform(places, lambda s, i: F.substring(text, end(i - 1), s["start"] - end(i - 1)))
+    rest = F.substring(text, end(F.size(places) - 1), F.length(text))
+    cut = F.array_join(F.array_append(pieces, rest), MARK)
 
     def removed(text: Column, secret: Column) -> Column:
         literal = F.regexp_replace(secret, r"([^\p{L}\p{N}])", r"\\$1")
-        assigned = F.concat(F.lit(f"(?<={ASSIGNED}[\"']?)"), literal, F.lit(r"(?![\p{L}\p{N}])"))
-        return F.when((F.length(secret) >= EVERYWHERE) & secret.rlike(r"\P{L}") | (F.length(secret) >= 16),
-                      F.replace(text, secret, F.lit(MARK))).otherwise(F.regexp_replace(text, assigned, F.lit(MARK)))
+        word = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+        return (F.when((F.length(secret) >= EVERYWHERE) & secret.rlike(r"\P{L}") | (F.length(secret) >= 16),
+                       F.replace(text, secret, F.lit(MARK)))
+                .when(secret.rlike(r"\p{L}") & secret.rlike(r"\P{L}"), F.regexp_replace(text, word, F.lit(MARK)))
+                .otherwise(text))
 
-    clean = F.aggregate(ordered, F.col("text"), removed)
-    rows = docs.join(secrets, "doc_id", "left").withColumn(
-        "text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean))
+    # Longer ones first, in case one is part of another.
+    strings = F.array_sort(F.array_distinct(F.transform(places, lambda s: s["candidate"])),
+                           lambda a, b: F.length(b) - F.length(a))
+    return F.aggregate(strings, cut, removed)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Pipeline step: all documents, with ``MARK`` in place of each secret.
+
+    Rows are cleaned by their own text, whether they have an id or share it with others. ``n_chars``
+    follows the text where there is such a column; the others stay as they are.
+    """
+    found = (scan(row_texts(docs, "source"), id_col="row").where("is_secret")
+             .groupBy(F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
+             .agg(F.array_sort(F.collect_set(F.struct("start", "length", "candidate"))).alias("places")))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (text_hash("doc.text") == F.col("hash"))
+    rows = packed.join(found, same, "left").withColumn(
+        "clean", F.when(F.col("places").isNotNull(), _without(F.col("doc.text"), F.col("places"))))
+    new = {"text": F.coalesce("clean", "doc.text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("secrets").isNull(), F.col("n_chars"))
-                               .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        new["n_chars"] = F.coalesce(F.length("clean"), "doc.n_chars").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
