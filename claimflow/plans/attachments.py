@@ -21,9 +21,11 @@ from claimflow.functions import urls as U
 from claimflow.functions.ids import MEDIA_ID_NAMESPACE, uuid5
 from claimflow.functions.text import parse_instant, strip
 from claimflow.operators.dedup import first_per_key
+from claimflow.operators.materialize import materialize
 from claimflow.operators.upsert import upserted
 from claimflow.plans.defaults import AS_OF
 from claimflow.plans.status_feed import accepted_status_events, has_assignment, with_data
+from claimflow.session import scratch_path
 from claimflow.sources.tables import read_table
 
 TRANSFER_SUBTYPES = ("documentsReceived", "firstNoticeOfLossReceived", "estimatePackageReceived")
@@ -403,9 +405,11 @@ def write_result_archive(outcomes: DataFrame, path: str) -> None:
      .partitionBy("outcome", "year", "month", "day").json(path))
 
 
-def result_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Transfer outcomes laid out as archive records (outcome and UTC date of the attempt)."""
-    return result_archive_rows(transfer_verification(spark, root))
+def result_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Transfer outcomes as archive records (outcome and UTC date of the attempt), written to ``out``."""
+    outcomes = materialize(transfer_verification(spark, root), "outcomes")
+    write_result_archive(outcomes, out or scratch_path(spark, "result-archive"))
+    return result_archive_rows(outcomes)
 
 
 # ------------------------------------------------------------------- filtered reads

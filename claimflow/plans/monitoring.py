@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from claimflow.functions.text import iso_utc_text
 from claimflow.functions.urls import redact_text
+from claimflow.operators.materialize import materialize
+from claimflow.operators.message_log import append_messages
+from claimflow.session import scratch_path
 from claimflow.sources.messages import distinct_messages, read_messages, to_messages
 from claimflow.sources.tables import read_table
 
@@ -574,8 +577,12 @@ def write_csv_export(rows: DataFrame, path: str) -> None:
     rows.write.option("header", "true").csv(path)
 
 
-def message_csv_export(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return csv_export_rows(read_messages(spark, root, "status_messages"), start, end)
+def message_csv_export(spark: SparkSession, root: str, start=None, end=None,
+                       out: str | None = None) -> DataFrame:
+    """Messages in a time range, also written as CSV files into the folder ``out``."""
+    rows = csv_export_rows(read_messages(spark, root, "status_messages"), start, end)
+    write_csv_export(rows, out or scratch_path(spark, "message-export"))
+    return rows
 
 
 def replay_messages(messages: DataFrame, partition: int, start, end, destination: str
@@ -589,9 +596,12 @@ def replay_messages(messages: DataFrame, partition: int, start, end, destination
 
 def replay_range(spark: SparkSession, root: str, partition: int = 0,
                  start="2024-03-01 00:00:00", end="2024-03-31 23:59:59.999999",
-                 destination: str = "status-events-replay") -> DataFrame:
-    return replay_messages(read_messages(spark, root, "status_messages"), partition, start, end,
+                 destination: str = "status-events-replay", out: str | None = None) -> DataFrame:
+    """The replayed messages, which are also appended to the message log ``out``."""
+    rows = replay_messages(read_messages(spark, root, "status_messages"), partition, start, end,
                            destination)
+    append_messages(rows, out or scratch_path(spark, destination), destination, ["source_offset"])
+    return rows
 
 
 def publish_status_changes(changes: DataFrame) -> DataFrame:
@@ -601,7 +611,11 @@ def publish_status_changes(changes: DataFrame) -> DataFrame:
     return msgs.select("key", "value", "headers")
 
 
-def message_publish(spark: SparkSession, root: str) -> DataFrame:
+def message_publish(spark: SparkSession, root: str, topic: str = "status-changes",
+                    out: str | None = None) -> DataFrame:
+    """Messages of all status changes, which are also appended to the message log ``out``."""
     from claimflow.plans.status_feed import status_change_feed
 
-    return publish_status_changes(status_change_feed(spark, root))
+    rows = materialize(publish_status_changes(status_change_feed(spark, root)), "status-changes")
+    append_messages(rows, out or scratch_path(spark, topic), topic)
+    return rows

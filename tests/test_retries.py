@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from claimflow.operators.numbering import number_rows
 from claimflow.plans import attachments, retries
 from claimflow.sources.messages import LOG_SCHEMA
 
@@ -94,7 +95,7 @@ def test_one_large_batch_is_cut_in_order_across_ranges(spark):
     # most rows in one batch, many equal in their order, some exact copies, some without a batch time
     rows = [("hot", i % 7, f"row {i % 500}") for i in range(4000)] + [("small", 1, "a"), ("small", 0, "b")]
     df = spark.createDataFrame(rows, "batch string, n int, payload string").repartition(5)
-    placed = [(r["batch"], r["_rn"], r["n"]) for r in retries.number_rows(df, "batch", ["n"]).collect()]
+    placed = [(r["batch"], r["_rn"], r["n"]) for r in number_rows(df, "batch", ["n"]).collect()]
     hot = sorted((rn, n) for batch, rn, n in placed if batch == "hot")
     assert [rn for rn, _ in hot] == list(range(1, 4001))
     assert [n for _, n in hot] == sorted(n for batch, n, _ in rows if batch == "hot")
