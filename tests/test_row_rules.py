@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import urls as U
 from claimflow.plans.attachments import audit_urls, screen_transfers
 from claimflow.plans.claim_files import extract_loss_notices
+from claimflow.plans.entities import lenient_project_fields
 from claimflow.plans.project_feed import parse_project_messages
 from claimflow.plans.retries import package_failed_rows
 from claimflow.plans.status_feed import parse_status_messages
@@ -60,3 +61,15 @@ def test_loss_notice_text_is_kept_as_given(spark):
             "<ADM/><CONTACTS/></XACTDOC>")
     df = spark.createDataFrame([("firstNoticeOfLossReceived/a/t/f.xml", text)], "path string, content string")
     assert [r["transaction_id"] for r in extract_loss_notices(df).collect()] == [" 01 "]
+
+
+def test_ids_beyond_32_bits_are_read_and_counts_out_of_range_are_null(spark):
+    """The documents are made up."""
+    bodies = ['{"project": {"projectId": 9007199254740993, "yearBuilt": 3000000005, "squareFootage": -42.9}}',
+              '{"project": {"projectId": " 3000000005 ", "yearBuilt": "3000000005", "squareFootage": 1e30}}',
+              '{"project": {"projectId": 1e30, "yearBuilt": true, "squareFootage": "42"}}']
+    docs = spark.createDataFrame([(i, NOW, 200, b) for i, b in enumerate(bodies)],
+                                 "project_id bigint, fetched_at timestamp, http_status int, body string")
+    rows = lenient_project_fields(docs).orderBy("project_id").select("doc_project_id", "year_built", "square_footage")
+    assert [tuple(r) for r in rows.collect()] == [
+        (9007199254740993, None, -42), (3000000005, None, None), (None, 1, 42)]
