@@ -76,3 +76,12 @@ def test_audits_read_only_the_days_of_their_window(spark, scratch):
     assert sorted(r["trace_id"] for r in window.collect()) == ["t2", "t3", "t4"]
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_accepted_messages_are_taken_once_without_sorting_them_by_position(spark):
+    messages = log(spark, [(0, 1, 0, "a"), (0, 1, 0, "a"), (0, 2, 1, "b"), (0, 3, 30, "c")])
+    arrivals = event_store._arrivals(STATUS_FEED, messages)
+    taken = event_store._by_day(messages, arrivals.where("trace_id != 'b'"))
+    assert offsets(taken) == [(0, 1), (0, 3)]
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
