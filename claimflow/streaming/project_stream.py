@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import DAY_SECONDS
-from claimflow.operators.materialize import write_once
+from claimflow.operators.materialize import materialize, write_once
 from claimflow.operators.upsert import read_current, stamped, upsert
 from claimflow.plans.defaults import AS_OF
 from claimflow.plans.project_feed import handler_of, parse_project_messages
@@ -25,7 +25,7 @@ from claimflow.plans.status_feed import dead_letters
 from claimflow.session import checkpoint_root, scratch_path
 from claimflow.sources.messages import ARRIVAL_ORDER, LOG_SCHEMA
 from claimflow.sources.tables import read_table
-from claimflow.streaming.status_stream import (_batch_path, _read_batches, accept_against_ledger,
+from claimflow.streaming.status_stream import (_batch_path, _read_batches, accept_against_ledger, adaptive,
                                                stage_in_order)
 
 
@@ -42,15 +42,11 @@ class ProjectTables:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_project_messages(batch).persist()
-        try:
-            write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
-            valid = parsed.where(F.col("reject_reason").isNull())
-            accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
-            write_once(accepted.drop("value_text", "reject_reason"),
-                       _batch_path(self.out, "events", batch_id))
-        finally:
-            parsed.unpersist()
+        parsed = materialize(parse_project_messages(adaptive(batch)), "parsed")
+        write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
+        valid = parsed.where(F.col("reject_reason").isNull())
+        accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
+        write_once(accepted.drop("value_text", "reject_reason"), _batch_path(self.out, "events", batch_id))
         so_far = _read_batches(spark, self.out, "events").where(F.col("batch_id") <= batch_id)
         touched = spark.read.parquet(_batch_path(self.out, "events", batch_id)).select(
             "project_id").distinct()

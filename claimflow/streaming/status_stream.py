@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from claimflow.operators.dedup import DAY_SECONDS, ttl_accepted
-from claimflow.operators.materialize import exists, write_once
+from claimflow.operators.materialize import exists, materialize, write_once
 from claimflow.operators.upsert import read_current, upsert
 from claimflow.plans.attachments import attachment_inventory_rows, verify_transfers
 from claimflow.plans.defaults import AS_OF
@@ -57,6 +58,16 @@ def stage_in_order(df: DataFrame, path: str, order: list[str], files: int) -> st
     return path
 
 
+def adaptive(batch: DataFrame) -> DataFrame:
+    """The micro-batch, with adaptive execution for the jobs that process it.
+
+    Streams run in a session of their own without it, where every shuffle of a small batch would take
+    the full number of tasks and files.
+    """
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    return batch
+
+
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
@@ -117,15 +128,11 @@ class StatusTables:
         self.ttl_seconds = ttl_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_status_messages(batch).persist()
-        try:
-            write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
-            valid = parsed.where(F.col("reject_reason").isNull())
-            accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
-            write_once(flatten_status_events(accepted),
-                       _batch_path(self.out, "events", batch_id))
-        finally:
-            parsed.unpersist()
+        parsed = materialize(parse_status_messages(adaptive(batch)).drop("value"), "parsed")
+        write_once(dead_letters(parsed), _batch_path(self.out, "dead_letters", batch_id))
+        valid = parsed.where(F.col("reject_reason").isNull())
+        accepted = accept_against_ledger(valid, self.out, batch_id, self.ttl_seconds)
+        write_once(flatten_status_events(accepted), _batch_path(self.out, "events", batch_id))
 
 
 class AttemptTables:
@@ -140,37 +147,41 @@ class AttemptTables:
         from claimflow.plans.attachments import failed_attachment_rows
 
         spark = batch.sparkSession
-        outcomes = verify_transfers(batch.distinct()).persist()
-        try:
-            write_once(attachment_inventory_rows(outcomes, self.as_of),
-                       _batch_path(self.out, "inventory", batch_id), ["event_date"])
-            failed = failed_attachment_rows(outcomes, self.as_of)
-            newer = (F.struct(F.col("s.failed_at"), F.col("s.retry_count"))
-                     >= F.struct(F.col("t.failed_at"), F.col("t.retry_count")))
-            upsert(spark, f"{self.out}/failed", failed, ["media_id"], preserve=(),
-                   condition=newer)
-        finally:
-            outcomes.unpersist()
-
-
-def run_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1, ttl_seconds: int = DAY_SECONDS) -> None:
-    """Process every status-log file under ``source`` not yet processed, then stop."""
+        outcomes = materialize(verify_transfers(adaptive(batch).distinct()), "outcomes")
+        write_once(attachment_inventory_rows(outcomes, self.as_of),
+                   _batch_path(self.out, "inventory", batch_id), ["event_date"])
+        failed = failed_attachment_rows(outcomes, self.as_of)
+        newer = (F.struct(F.col("s.failed_at"), F.col("s.retry_count"))
+                 >= F.struct(F.col("t.failed_at"), F.col("t.retry_count")))
+        upsert(spark, f"{self.out}/failed", failed, ["media_id"], preserve=(), condition=newer)
+
+
+def start_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        files_per_batch: int = 1, ttl_seconds: int = DAY_SECONDS) -> StreamingQuery:
+    """Start to process every status-log file under ``source`` not yet processed."""
     stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    q = (stream.writeStream.foreachBatch(StatusTables(out, ttl_seconds))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (stream.writeStream.foreachBatch(StatusTables(out, ttl_seconds))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_attempt_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                       files_per_batch: int = 1, as_of=AS_OF) -> None:
-    """Process every download-result file under ``source`` not yet processed, then stop."""
+def run_status_stream(*args, **options) -> None:
+    """``start_status_stream``, and wait for its end."""
+    start_status_stream(*args, **options).awaitTermination()
+
+
+def start_attempt_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                         files_per_batch: int = 1, as_of=AS_OF) -> StreamingQuery:
+    """Start to process every download-result file under ``source`` not yet processed."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    q = (stream.writeStream.foreachBatch(AttemptTables(out, as_of))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (stream.writeStream.foreachBatch(AttemptTables(out, as_of))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def run_attempt_stream(*args, **options) -> None:
+    """``start_attempt_stream``, and wait for its end."""
+    start_attempt_stream(*args, **options).awaitTermination()
 
 
 def event_table(spark: SparkSession, out: str) -> DataFrame:
@@ -204,10 +215,16 @@ def status_stream_to_tables(spark: SparkSession, root: str, batches: int = 8,
     attempts = read_table(spark, root, "transfer_attempts")
     stage_in_order(log, f"{base}/source/status", ARRIVAL_ORDER, batches)
     stage_in_order(attempts, f"{base}/source/attempts", ATTEMPT_ORDER, batches)
-    run_status_stream(spark, f"{base}/source/status", f"{base}/tables",
-                      f"{base}/checkpoints/status")
-    run_attempt_stream(spark, f"{base}/source/attempts", attempts.schema, f"{base}/tables",
-                       f"{base}/checkpoints/attempts")
+    # The streams fill different tables, so they run side by side.
+    streams = [start_status_stream(spark, f"{base}/source/status", f"{base}/tables", f"{base}/checkpoints/status"),
+               start_attempt_stream(spark, f"{base}/source/attempts", attempts.schema, f"{base}/tables",
+                                    f"{base}/checkpoints/attempts")]
+    try:
+        for stream in streams:
+            stream.awaitTermination()
+    finally:
+        for stream in streams:
+            stream.stop()
     events = event_table(spark, f"{base}/tables")
     return events.select("trace_id", F.col("type").alias("event_type"), "assignment_id",
                          "ingested_at", "event_date")

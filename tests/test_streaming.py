@@ -72,3 +72,16 @@ def test_project_stream_equals_batch_job(spark, odd_root, scratch):
         assert counts[table] == batch[table].count()
         if streamed is not None:
             assert _same(streamed.select(*batch[table].columns), batch[table])
+
+
+def test_small_micro_batches_write_one_file(spark, scratch):
+    """The messages are made up."""
+    time = datetime(2024, 3, 1, 8)
+    rows = [("status", 0, i, time, None, bytearray(
+        b'{"type": "x.Done", "traceId": "t%d", "utcDateTime": "2024-03-01T08:00:00Z", "data": {"assignmentId": "A"}}' % i), [])
+        for i in range(40)]
+    stage_in_order(spark.createDataFrame(rows, LOG_SCHEMA), f"{scratch}/source", ARRIVAL_ORDER, 1)
+    run_status_stream(spark, f"{scratch}/source", f"{scratch}/tables", f"{scratch}/checkpoint")
+    events = event_table(spark, f"{scratch}/tables")
+    assert events.count() == 40
+    assert len(events.inputFiles()) == 1
