@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 from claimflow.plans import attachments, status_feed
-from claimflow.sources.messages import ARRIVAL_ORDER
+from claimflow.sources.messages import ARRIVAL_ORDER, LOG_SCHEMA
 from claimflow.sources.tables import read_table
 from claimflow.streaming import status_stream as S
 
@@ -80,8 +81,8 @@ def test_small_micro_batches_write_one_file(spark, scratch):
     rows = [("status", 0, i, time, None, bytearray(
         b'{"type": "x.Done", "traceId": "t%d", "utcDateTime": "2024-03-01T08:00:00Z", "data": {"assignmentId": "A"}}' % i), [])
         for i in range(40)]
-    stage_in_order(spark.createDataFrame(rows, LOG_SCHEMA), f"{scratch}/source", ARRIVAL_ORDER, 1)
-    run_status_stream(spark, f"{scratch}/source", f"{scratch}/tables", f"{scratch}/checkpoint")
-    events = event_table(spark, f"{scratch}/tables")
+    S.stage_in_order(spark.createDataFrame(rows, LOG_SCHEMA), f"{scratch}/source", ARRIVAL_ORDER, 1)
+    S.run_status_stream(spark, f"{scratch}/source", f"{scratch}/tables", f"{scratch}/checkpoint")
+    events = S.event_table(spark, f"{scratch}/tables")
     assert events.count() == 40
     assert len(events.inputFiles()) == 1
