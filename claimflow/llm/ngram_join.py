@@ -12,8 +12,10 @@ a shingle's level tells how far its counter is above what chance gives, and the
 frequent. That decides only where a shingle stands, so results do not depend on it.
 
 Equal sets count as one. In the list of an index entry every set is first compared with the least one
-only; then sets of different components in the list are compared with each other. What is already
-known to be connected is never paired, so most large groups of near copies cost few comparisons a copy.
+only, then with a few others that follow it in an order by chance, which differs from list to list; last,
+sets of different components in the list are compared with each other. What is already known to be
+connected is never paired, so large groups of near copies cost few comparisons a copy: a set with many
+links in its group meets one of them early, and one with few has few to compare.
 
 With each entry goes the most that its set can have in common with another one if the entry is the first
 they share: for a rare shingle what follows it, for frequent pairs all frequent shingles. Similar sets
@@ -51,6 +53,8 @@ COUNTER_BLOCKS = 32
 FREQUENT = 9
 # Bits of the parities that lists carry.
 SKETCH_BITS = 512
+# How many of those that follow it in a list a set is compared with before all are.
+REACH = 8
 # Set keys that a task remembers, so that it indexes copies that follow each other once.
 RECENT = 100_000
 
@@ -285,6 +289,34 @@ def _unsettled(lists: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame
     return materialize(rows.join(several, "entry", "left_semi").join(sets.select("key", "sketch"), "key"), "unsettled")
 
 
+def _neighbours(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys of different components that fit and follow each other closely in a list.
+
+    Each list has an order of its own. Pairs across the ends of batches are left out; comparing all
+    sets later finds what is missing here.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entry, key, n, left, component = (batch.column(i).to_numpy() for i in range(5))
+            sketch = batch.column(5).flatten().to_numpy().reshape(len(key), -1)
+            pairs = [np.zeros((2, 0), np.int64)]
+            for step in range(1, min(REACH, len(key) - 1) + 1):
+                one = np.flatnonzero((entry[step:] == entry[:-step]) & (component[step:] != component[:-step]))
+                two = one + step
+                most = (100 - SIMILARITY) * (n[one] + n[two])
+                fit = ((100 * np.minimum(n[one], n[two]) >= SIMILARITY * np.maximum(n[one], n[two]))
+                       & ((100 + SIMILARITY) * np.minimum(left[one], left[two]) >= SIMILARITY * (n[one] + n[two]))
+                       & ((100 + SIMILARITY) * np.bitwise_count((sketch[one] ^ sketch[two]).view(np.uint64))
+                          .sum(1, dtype=np.int64) <= most))
+                pairs.append(np.sort([key[one[fit]], key[two[fit]]], 0))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(pairs, 1)], names=["a", "b"])
+
+    place = F.xxhash64("key", "entry")
+    return (lists.select("entry", "key", "n", "left", "component", "sketch", place.alias("place"))
+            .repartitionByRange("entry", "place").sortWithinPartitions("entry", "place")
+            .mapInArrow(run, "a bigint, b bigint").distinct())
+
+
 def _pairs(sets: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs (a, b) of keys in one list that fit and are of different components."""
     def joined(sets: DataFrame, others: DataFrame) -> DataFrame:
@@ -297,6 +329,11 @@ def _pairs(sets: DataFrame, others: DataFrame) -> DataFrame:
             .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct())
 
 
+def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``known`` after adding ``links``."""
+    return components(links.unionByName(known.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+
+
 def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the set keys that are linked with others."""
     sets = materialize(described.where("id is not null and key != 0").groupBy("key").agg(
@@ -305,15 +342,16 @@ def similar_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     tried = materialize(lists.where("key != leader").where(_fits("", "leader_"))
                         .select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
     known = materialize(components(_links(tried, sets, texts)), "components")
-    lists = _unsettled(lists, known, sets)
+    unsettled = _unsettled(lists, known, sets)
+    near = materialize(_neighbours(unsettled).join(tried, ["a", "b"], "left_anti"), "pairs")
+    known = materialize(_joined(known, _links(near, sets, texts)), "components")
+    unsettled = _unsettled(unsettled, known, sets)
     # Of two components in a list, at least one is not the least.
-    least = lists.groupBy("entry").agg(F.min("component").alias("least"))
-    outside = materialize(lists.join(least, "entry").where("component != least"), "outside")
-    pairs = materialize(_pairs(lists, outside).join(tried, ["a", "b"], "left_anti"), "pairs")
-    if pairs.isEmpty():
-        return known
-    return components(_links(pairs, sets, texts).unionByName(
-        known.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+    least = unsettled.groupBy("entry").agg(F.min("component").alias("least"))
+    outside = materialize(unsettled.join(least, "entry").where("component != least"), "outside")
+    tried = tried.unionByName(near)
+    pairs = materialize(_pairs(unsettled, outside).join(tried, ["a", "b"], "left_anti"), "pairs")
+    return known if pairs.isEmpty() else _joined(known, _links(pairs, sets, texts))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

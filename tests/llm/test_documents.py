@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from claimflow.llm import ngram_join
 from claimflow.llm.components import components
 from claimflow.llm.decontaminate import find_passages, nearest
 from claimflow.llm.fingerprints import fingerprint_edits
@@ -54,6 +55,27 @@ def test_groups_equal_brute_force(spark):
     assert similar_groups(rows(spark, [(1, "a")]).limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    rng, compared = random.Random(8), []
+    words, texts = prose(rng, 230).split(), []
+    for i in range(500):  # most pairs of these copies are a little below the least similarity
+        copy = list(words)
+        for _ in range(3):
+            copy[rng.randrange(len(copy))] = f"edited{i}"
+        texts.append(" ".join(copy))
+    every_pair = ngram_join._pairs
+
+    def counted(*lists):
+        pairs = every_pair(*lists)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_pairs", counted)
+    found = [r["component_id"] for r in similar_groups(rows(spark, list(enumerate(texts)))).collect()]
+    assert set(found) == {0}
+    assert compared[0] < len(texts)
+
+
 def test_parities_never_exceed_the_difference():
     a, b = shingle_sets([" ".join(map(str, range(300))), " ".join(map(str, range(40, 420)))])
     assert least_difference(parities(a), parities(b)) <= len(set(a.tolist()) ^ set(b.tolist()))
