@@ -85,3 +85,10 @@ def test_accepted_messages_are_taken_once_without_sorting_them_by_position(spark
     assert offsets(taken) == [(0, 1), (0, 3)]
     plan = taken._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stored_events_are_compressed_closely(spark, small_root, scratch):
+    messages = read_messages(spark, small_root, STATUS_FEED.log)
+    event_store.ingest(STATUS_FEED, messages, f"{scratch}/t")
+    files = event_store.stored_events(spark, STATUS_FEED, f"{scratch}/t").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
