@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,16 +237,19 @@ class ProjectJob:
     def requests(self) -> DataFrame:
         return lookup_requests(self.dispatched)
 
-    @cached_property
-    def answered(self) -> DataFrame:
+    def _answers(self, body: Column) -> DataFrame:
         responses = None
         for kind, (_, key) in DOCUMENTS.items():
             part = self.docs[kind].select(F.lit(kind).alias("kind"),
                                           F.col(key).cast("bigint").alias("key"),
-                                          "fetched_at", "http_status", "body")
+                                          "fetched_at", "http_status", body.alias("body"))
             responses = part if responses is None else responses.unionByName(part)
         return answer_lookups(self.requests, responses)
 
+    @cached_property
+    def answered(self) -> DataFrame:
+        return self._answers(F.col("body"))
+
     @cached_property
     def media_items(self) -> DataFrame:
         return media_items(self.docs["media"])
@@ -254,9 +257,15 @@ class ProjectJob:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per-event outcomes, written once (one narrow row per event)."""
-        return materialize(
-            event_outcomes(self.dispatched, self.answered.drop("body"), self.media_items),
-            "event-outcomes")
+        # Whether there is a body decides; the documents themselves need not move.
+        answered = self._answers(F.when(F.col("body").isNotNull(), F.lit(""))).drop("body")
+        return materialize(event_outcomes(self.dispatched, answered, self.media_items), "event-outcomes")
+
+    def of_projects(self, projects: DataFrame) -> ProjectJob:
+        """This job for the events of ``projects`` (their ``project_id``) only, with the outcomes it has found."""
+        part = ProjectJob(self.spark, self.root, self.events.join(projects, "project_id", "left_semi"))
+        part.outcomes = materialize(self.outcomes.join(part.events, "trace_id", "left_semi"), "event-outcomes")
+        return part
 
     def _keys(self, handler: str, column: str) -> DataFrame:
         ok = self.outcomes.where((F.col("outcome") == "succeeded") & (F.col("handler") == handler))

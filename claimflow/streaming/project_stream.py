@@ -12,6 +12,9 @@ templates are shared across projects and are rebuilt from all accepted events so
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +53,22 @@ class ProjectTables:
         so_far = _read_batches(spark, self.out, "events").where(F.col("batch_id") <= batch_id)
         touched = spark.read.parquet(_batch_path(self.out, "events", batch_id)).select(
             "project_id").distinct()
-        events = so_far.join(touched, "project_id", "left_semi").drop("batch_id")
-        tables = ProjectJob(spark, self.root, events=events).entity_rows()
         # A task template is shared by tasks of many projects and its row depends on every
-        # task document naming it, so it is rebuilt from all accepted events so far.
-        task_events = so_far.drop("batch_id").where(handler_of(F.col("event_type")) == "task")
-        tables["task_templates"] = ProjectJob(
-            spark, self.root, events=task_events).entity_rows()["task_templates"]
-        for table, rows in tables.items():
-            upsert(spark, f"{self.out}/{table}", stamped(rows, AS_OF), ENTITY_KEYS[table], collapse=False)
+        # task document naming it, so it is rebuilt from all accepted task events so far.
+        is_task = handler_of(F.col("event_type")) == "task"
+        events = (so_far.drop("batch_id").join(touched.withColumn("_touched", F.lit(True)), "project_id", "left")
+                  .where(F.col("_touched") | is_task).drop("_touched"))
+        job = ProjectJob(spark, self.root, events=events)
+        tables = job.of_projects(touched).entity_rows()
+        tables["task_templates"] = job.entity_rows()["task_templates"]
+
+        def store(table: str) -> None:
+            upsert(spark, f"{self.out}/{table}", stamped(tables[table], AS_OF), ENTITY_KEYS[table], collapse=False)
+
+        # Each upsert is a row of small jobs that leave most of a cluster idle, so the tables are written side by side.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for done in [pool.submit(inheritable_thread_target(spark)(store), table) for table in tables]:
+                done.result()
 
 
 def run_project_stream(spark: SparkSession, source: str, root: str, out: str, checkpoint: str,

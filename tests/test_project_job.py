@@ -8,8 +8,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from claimflow.operators.upsert import read_current
+from claimflow.plans import project_job
 from claimflow.plans.project_job import ProjectJob
 from claimflow.sources.messages import LOG_SCHEMA
+from claimflow.streaming.project_stream import ProjectTables
 
 T0 = datetime(2024, 3, 1)
 LINKING = "PROJECT_AUTO_XA_LINKING_UNSUCCESSFUL"
@@ -52,3 +54,19 @@ def test_handlers_report_the_rows_of_their_own_events(spark, root):
     assert (found["project_update"]["events"], found["project_update"]["projects_rows"]) == (4, 3)
     assert found["task"]["tasks_rows"] == found["task"]["task_templates_rows"] == 1
     assert [found[h]["lookups"] for h in ("project", "project_update", "task", "skipped")] == [1, 2, 2, 0]
+
+
+def test_a_micro_batch_judges_its_events_once(spark, root, monkeypatch):
+    judged = []
+    judge = project_job.event_outcomes
+    monkeypatch.setattr(project_job, "event_outcomes", lambda *args: judged.append(1) or judge(*args))
+    ProjectTables(root, f"{root}/out")(spark.read.parquet(f"{root}/project_messages.parquet"), 0)
+    assert len(judged) == 1
+    rows = {table: read_current(spark, f"{root}/out/{table}").count() for table in ("projects", "tasks", "task_templates")}
+    assert rows == {"projects": 3, "tasks": 1, "task_templates": 1}
+
+
+def test_part_of_a_job_keeps_to_its_projects(spark, root):
+    part = ProjectJob(spark, root).of_projects(spark.createDataFrame([("1",)], "project_id string"))
+    assert [r["project_key"] for r in part.outcomes.collect()] == [1] * 4
+    assert [r["project_id"] for r in part.entity_rows()["projects"].collect()] == [1]
