@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators import event_store
-from claimflow.plans import audit
+from claimflow.plans import attachments, audit
 from claimflow.plans.project_feed import PROJECT_FEED, ingest_project
 from claimflow.plans.status_feed import STATUS_FEED, flatten_status_events, ingest_status
 from claimflow.sources.messages import LOG_SCHEMA, read_messages
@@ -87,8 +87,33 @@ def test_accepted_messages_are_taken_once_without_sorting_them_by_position(spark
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_acceptance_does_not_join_back_to_the_messages(spark):
+    messages = log(spark, [(0, 1, 0, "a"), (0, 2, 17, "a"), (0, 3, 24, "a"), (0, 3, 24, "a"), (1, 1, 1, "b")])
+    arrivals = event_store._arrivals(STATUS_FEED, messages)
+    ledger = spark.createDataFrame([("b", T0, 1, 0, T0.date())], "trace_id string, timestamp timestamp, "
+                                   "partition int, offset bigint, seen_date date")
+    assert offsets(event_store.accept_new(arrivals, None)) == [(0, 1), (0, 3), (1, 1)]
+    accepted = event_store.accept_new(arrivals, ledger)
+    assert sorted((r["topic"], r["offset"], r["copies"]) for r in accepted.collect()) == [("status", 1, 1), ("status", 3, 2)]
+    assert "Join" not in accepted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_events_are_compressed_closely(spark, small_root, scratch):
     messages = read_messages(spark, small_root, STATUS_FEED.log)
     event_store.ingest(STATUS_FEED, messages, f"{scratch}/t")
     files = event_store.stored_events(spark, STATUS_FEED, f"{scratch}/t").inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_attachment_and_media_links_move_once_to_become_distinct(spark, scratch):
+    # Made-up links; "b" occurs in both tables, "a" in two messages.
+    events = [json.dumps({"type": "x.Done", "traceId": f"t{i}", "data": {"attachments": links}})
+              for i, links in enumerate((["https://x.example/a", "https://x.example/b"], ["https://x.example/a", None]))]
+    log(spark, [(0, i, i, value) for i, value in enumerate(events)]).write.parquet(f"{scratch}/status_messages.parquet")
+    body = json.dumps([{"mediaID": i, "fullDownloadLink": f"https://x.example/{name}"} for i, name in enumerate("bc")])
+    (spark.createDataFrame([(1, T0, 200, body)], "project_id long, fetched_at timestamp, http_status int, body string")
+     .write.parquet(f"{scratch}/media_docs.parquet"))
+    links = attachments.link_expiry_audit(spark, scratch)
+    assert sorted(r["url"][-1] for r in links.collect()) == ["a", "b", "c"]
+    plan = attachments.link_expiry_audit(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(url#") == 1
